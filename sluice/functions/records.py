@@ -33,7 +33,7 @@ def text_to_long(raw: Column) -> Column:
 
 def text_to_date(raw: Column) -> Column:
     """The date written as ``yyyy-M-d`` in ``raw``, or NULL when it is not a real date."""
-    return F.when(raw.rlike(DATE_TEXT), F.try_to_date(raw, F.lit(DATE_PATTERN)))
+    return F.when(raw.rlike(DATE_TEXT), F.try_to_date(raw, DATE_PATTERN))
 
 
 def convert_text(raw: Column, data_type: DataType) -> Column:
