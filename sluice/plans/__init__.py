@@ -19,6 +19,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``name`` of ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a frame over the session's cores when its scan yields fewer splits than that.
+
+    CPU-heavy rows (long texts, JSON) in one large file or row group would otherwise be parsed
+    by a single task.  A big input already arrives in many splits and is returned unchanged,
+    so no shuffle is added where the data is large.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read the table ``name`` of ``data_dir``; ``spread`` applies :func:`ensure_parallelism`."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    return ensure_parallelism(df) if spread else df

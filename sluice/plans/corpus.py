@@ -18,13 +18,13 @@ FREQUENT_ERROR = 0.0005
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct words over all text lines (HyperLogLog++, 1% rsd)."""
-    return approx_distinct(words(table(spark, data_dir, "text_lines")), "word", 0.01, "distinct_words")
+    return approx_distinct(words(table(spark, data_dir, "text_lines", spread=True)), "word", 0.01, "distinct_words")
 
 
 def approx_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent words and their estimated counts, from one bounded pass."""
     found = frequent_items(
-        words(table(spark, data_dir, "text_lines")),
+        words(table(spark, data_dir, "text_lines", spread=True)),
         "word",
         FREQUENT_SUPPORT,
         FREQUENT_ERROR,

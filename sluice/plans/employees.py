@@ -53,13 +53,13 @@ def job_json_load(
 
 def employee_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered message parsed, with its error code."""
-    parsed = parse_messages(table(spark, data_dir, "employee_messages"))
+    parsed = parse_messages(table(spark, data_dir, "employee_messages", spread=True))
     return parsed.select("message_id", "publish_time", "Name", "Age", "error")
 
 
 def employee_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed message as a dead-letter row with the original body."""
-    failed = route_rows(parse_messages(table(spark, data_dir, "employee_messages")))[1]
+    failed = route_rows(parse_messages(table(spark, data_dir, "employee_messages", spread=True)))[1]
     return error_records(failed, ["value"], CANNED_RUN_AT)
 
 
@@ -67,5 +67,5 @@ def employee_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a new employee table from all retained messages; return the table."""
     target = fresh_dir(spark, "employee-table")
     errors = fresh_dir(spark, "employee-dead-letters")
-    job_json_load(table(spark, data_dir, "employee_messages"), target, errors, CANNED_RUN_AT)
+    job_json_load(table(spark, data_dir, "employee_messages", spread=True), target, errors, CANNED_RUN_AT)
     return read_table(spark, target, schemas.EMPLOYEE)

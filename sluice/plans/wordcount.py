@@ -49,7 +49,7 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def unicode_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence of every line, with its 1-based position in the line."""
-    lines = table(spark, data_dir, "text_lines").select("source_path", "line_no", "value")
+    lines = table(spark, data_dir, "text_lines", spread=True).select("source_path", "line_no", "value")
     return T.tokenize_unicode(lines).select(
         "source_path", "line_no", F.col("pos").cast("int").alias("pos"), "word"
     )
@@ -57,12 +57,12 @@ def unicode_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every distinct word over all text lines."""
-    return T.global_word_counts(table(spark, data_dir, "text_lines"))
+    return T.global_word_counts(table(spark, data_dir, "text_lines", spread=True))
 
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global word counts over the document corpus (whole texts; null text adds nothing)."""
-    return T.global_word_counts(table(spark, data_dir, "documents"), "text")
+    return T.global_word_counts(table(spark, data_dir, "documents", spread=True), "text")
 
 
 def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     Grouping on ``(source_path, word)`` spreads a very large file over many reducers, and the
     partial aggregate collapses its repeats before the shuffle.
     """
-    lines = table(spark, data_dir, "text_lines")
+    lines = table(spark, data_dir, "text_lines", spread=True)
     occ = lines.select("source_path", F.explode(T.unicode_words("value")).alias("word"))
     return occ.groupBy("source_path", "word").agg(F.count(F.lit(1)).alias("n"))
 
@@ -83,20 +83,20 @@ def word_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ascii_line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's ASCII-letter tokens, inner empty tokens kept."""
-    lines = table(spark, data_dir, "text_lines")
+    lines = table(spark, data_dir, "text_lines", spread=True)
     return T.tokenize_ascii(lines).select("source_path", "line_no", "tokens")
 
 
 def line_histogram_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line and distinct token with its count in that line; no shuffle."""
-    lines = table(spark, data_dir, "text_lines")
+    lines = table(spark, data_dir, "text_lines", spread=True)
     counted = T.line_word_histogram(lines)
     return counted.select("source_path", "line_no", F.inline("counts"))
 
 
 def line_word_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's token histogram rendered as ``{a=1, b=2}``."""
-    lines = table(spark, data_dir, "text_lines")
+    lines = table(spark, data_dir, "text_lines", spread=True)
     return T.format_histogram(T.line_word_histogram(lines)).select(
         "source_path", "line_no", "histogram"
     )
@@ -105,14 +105,14 @@ def line_word_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_folder_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every line value to a folder of text shards and return the lines read back."""
     out = fresh_dir(spark, "text-folder")
-    text_sink(table(spark, data_dir, "text_lines"), out)
+    text_sink(table(spark, data_dir, "text_lines", spread=True), out)
     return read_text_folder(spark, out).select("value")
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the two-output word-count job and return every line it wrote, tagged by output."""
     out = fresh_dir(spark, "word-count")
-    job_word_count(table(spark, data_dir, "text_lines"), out)
+    job_word_count(table(spark, data_dir, "text_lines", spread=True), out)
     return read_text_folder(spark, out).select("output", "value")
 
 
