@@ -5,6 +5,8 @@ then copied by the executors with ``pyarrow.fs``.  Each copy goes to a hidden te
 and is renamed into place, so a destination is either absent or complete; a rerun skips
 destinations that are already complete, which makes the whole step safe to repeat after a stop
 or a lost executor.  The returned manifest is read from its stored table, never recomputed.
+Sources are never deleted: removing landed originals is left to the storage's lifecycle rules,
+driven by the archive manifest.
 """
 
 from __future__ import annotations
@@ -34,8 +36,16 @@ def _filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def copy_one(src_uri: str, dest_uri: str, delete_source: bool) -> str:
-    """Copy one file to ``dest_uri`` unless a complete copy is there; then maybe delete the source."""
+def is_committed(folder: str) -> bool:
+    """True when a Spark write into ``folder`` committed (its ``_SUCCESS`` marker exists)."""
+    from pyarrow import fs
+
+    filesystem, path = _filesystem(folder)
+    return filesystem.get_file_info(posixpath.join(path, "_SUCCESS")).type == fs.FileType.File
+
+
+def copy_one(src_uri: str, dest_uri: str) -> str:
+    """Copy one file to ``dest_uri`` unless a complete copy is already there."""
     from pyarrow import fs
 
     sfs, src = _filesystem(src_uri)
@@ -59,27 +69,28 @@ def copy_one(src_uri: str, dest_uri: str, delete_source: bool) -> str:
         dfs.move(tmp, dst)
         if dfs.get_file_info(dst).size != s_info.size:
             raise OSError(f"incomplete copy of {src_uri}")
-    if delete_source and sfs.get_file_info(src).type == fs.FileType.File:
-        sfs.delete_file(src)
-    return "moved" if delete_source else "copied"
+    return "copied"
 
 
-def _copy_batches(delete_source: bool):
+def _copy_batches():
     def run(batches):
         for pdf in batches:
-            status = [copy_one(s, d, delete_source) for s, d in zip(pdf["uri"], pdf["dest_uri"])]
+            status = [copy_one(s, d) for s, d in zip(pdf["uri"], pdf["dest_uri"])]
             yield pd.DataFrame({"path": pdf["path"], "dest": pdf["dest"], "status": status})
 
     return run
 
 
-def copy_files(spark: SparkSession, plan: DataFrame, work_dir: str, delete_source: bool = False) -> DataFrame:
-    """Run a copy plan ``(uri, path, dest_uri, dest)``; return the manifest ``(path, dest, status)``."""
+def copy_files(spark: SparkSession, plan: DataFrame, work_dir: str) -> DataFrame:
+    """Run a copy plan ``(uri, path, dest_uri, dest)``; return the manifest ``(path, dest, status)``.
+
+    ``work_dir`` must be a new folder; the plan and the manifest are stored there.
+    """
     base = work_dir.rstrip("/")
-    plan.select("uri", "path", "dest_uri", "dest").write.mode("overwrite").parquet(f"{base}/plan")
+    plan.select("uri", "path", "dest_uri", "dest").write.parquet(f"{base}/plan")
     stored = spark.read.parquet(f"{base}/plan")
-    manifest = stored.mapInPandas(_copy_batches(delete_source), "path string, dest string, status string")
-    manifest.write.mode("overwrite").parquet(f"{base}/manifest")
+    manifest = stored.mapInPandas(_copy_batches(), "path string, dest string, status string")
+    manifest.write.parquet(f"{base}/manifest")
     return spark.read.parquet(f"{base}/manifest")
 
 
@@ -95,17 +106,15 @@ def quarantine_files(
     dest = F.regexp_replace(F.col("path"), r"/([^/]*)\z", f"/{stamp}_$1")
     plan = failed.select("uri", "path", dest.alias("dest"))
     plan = plan.withColumn("dest_uri", F.concat(F.lit(qualify(dest_root)), F.col("dest")))
-    return copy_files(failed.sparkSession, plan, work_dir, delete_source=False)
+    return copy_files(failed.sparkSession, plan, work_dir)
 
 
-def archive_files(
-    loaded: DataFrame, dest_root: str, work_dir: str, delete_source: bool = False
-) -> DataFrame:
+def archive_files(loaded: DataFrame, dest_root: str, work_dir: str) -> DataFrame:
     """Copy loaded files (``uri``, ``path``) to the same relative path below ``dest_root``.
 
-    Call it only after the table write has committed.  Sources are removed only with
-    ``delete_source`` and only once their copy is complete; compressed files stay compressed.
+    Call it only after the table write has committed.  Compressed files stay compressed and
+    the originals stay in place.
     """
     plan = loaded.select("uri", "path", F.col("path").alias("dest"))
     plan = plan.withColumn("dest_uri", F.concat(F.lit(qualify(dest_root)), F.col("dest")))
-    return copy_files(loaded.sparkSession, plan, work_dir, delete_source=delete_source)
+    return copy_files(loaded.sparkSession, plan, work_dir)

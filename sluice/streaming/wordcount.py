@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.operators import text as T
 from sluice.plans import table_path
 from sluice.session import fresh_dir
+from sluice.sinks.files import is_committed
 from sluice.sinks.streams import await_all, start_stream, stream_table_append
 from sluice.sinks.tables import read_table
 from sluice.sources.streams import parquet_stream
@@ -32,15 +33,18 @@ def running_word_counts(
     """Keep global word counts over arriving lines.
 
     The counts live in the checkpointed state store (shuffled by word); each micro-batch
-    writes the words it changed, with their new totals, to ``out/batch=<id>``, replacing that
-    folder if the batch is replayed after a restart.  :func:`current_word_counts` reads the
+    writes the words it changed, with their new totals, to ``out/batch=<id>``.  A batch that is
+    replayed after a restart recomputes the same rows from the same state, so a folder that was
+    already committed is kept and not written again.  :func:`current_word_counts` reads the
     latest total per word.
     """
     counts = T.global_word_counts(lines)
     root = out.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        target = f"{root}/batch={batch_id}"
+        if not is_committed(target):
+            batch.write.mode("append").parquet(target)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return start_stream(writer, trigger).start()
