@@ -42,10 +42,11 @@ def ascii_tokens(text: Column | str) -> Column:
 
 
 def render_histogram(counts: Column | str) -> Column:
-    """Render ``array<struct<token, n>>`` as ``{a=1, b=2}``; an empty array as ``{}``."""
+    """Render ``array<struct<token, n>>`` as ``{a=1, b=2}``; an empty or NULL array as ``{}``."""
     entries = F.transform(
         _col(counts), lambda e: F.concat(e["token"], F.lit("="), e["n"].cast("string"))
     )
+    entries = F.coalesce(entries, F.array().cast("array<string>"))
     return F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}"))
 
 

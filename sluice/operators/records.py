@@ -25,14 +25,14 @@ WEATHER_HEADER = "City,Temp,Month,Date"
 JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
 
-def drop_header(df: DataFrame, header: str = WEATHER_HEADER, column: str = "value") -> DataFrame:
-    """Drop every line that contains ``header`` anywhere (case-sensitive)."""
-    return df.where(~F.col(column).contains(header))
+def is_header(header: str = WEATHER_HEADER, column: str = "value"):
+    """True for lines that contain ``header`` anywhere (case-sensitive); false for NULL lines."""
+    return F.coalesce(F.col(column).contains(header), F.lit(False))
 
 
-def is_header(header: str = WEATHER_HEADER, column: str = "value"):
-    """True for lines that :func:`drop_header` drops."""
-    return F.col(column).contains(header)
+def drop_header(df: DataFrame, header: str = WEATHER_HEADER, column: str = "value") -> DataFrame:
+    """Drop every line that contains ``header`` anywhere; a NULL line is kept (and fails later)."""
+    return df.where(~is_header(header, column))
 
 
 def csv_to_rows(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,3 +63,25 @@ def fan_out(
         return [branch(shared) for branch in branches]
     finally:
         shared.unpersist()
+
+
+def _first_of_each_key(key: str):
+    def run(batches):
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            rows = table.append_column("__row", pa.array(range(table.num_rows), pa.int64()))
+            firsts = rows.group_by(key, use_threads=False).aggregate([("__row", "min")])
+            keep = pc.sort_indices(firsts.column("__row_min"))
+            yield from table.take(pc.take(firsts.column("__row_min"), keep)).to_batches()
+
+    return run
+
+
+def drop_repeats_in_batches(df: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each ``key`` within every Arrow batch of every task.
+
+    A cheap, shuffle-free pre-pass for deduplication: rows with the same key that sit in the
+    same batch are collapsed before any exchange, so a key with very many copies reaches its
+    reducer as at most one row per batch.  Works on batch and streaming frames.
+    """
+    return df.mapInArrow(_first_of_each_key(key), df.schema)

@@ -158,7 +158,7 @@ _TYPED_SQL = f"""
         FROM ({_FIELDS_SQL}))
 """
 
-_HEADER_TEST = "contains(value, 'City,Temp,Month,Date')"
+_HEADER_TEST = "coalesce(contains(value, 'City,Temp,Month,Date'), false)"
 
 CSV_HEADER_DROP_SQL = f"""
 SELECT source_path, line_no, value FROM weather_csv_lines WHERE NOT {_HEADER_TEST}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice import schemas
-from sluice.operators.routing import error_records, route_rows
+from sluice.operators.routing import drop_repeats_in_batches, error_records, route_rows
 from sluice.plans.employees import parse_messages
 from sluice.plans.weather import classify
 from sluice.plans import CANNED_RUN_AT, table_path
@@ -84,10 +84,12 @@ def job_message_dedup(
     """Load each accepted message once, whatever the broker redelivers.
 
     ``dropDuplicates`` keeps every seen ``key`` in the checkpointed state store, shuffled by key,
-    so a redelivery is dropped however late it comes and a restart loads nothing twice.  The
-    state grows with the number of distinct keys; a RocksDB state store keeps it off the heap.
+    so a redelivery is dropped however late it comes and a restart loads nothing twice.  Copies
+    that arrive together are first collapsed inside each task's Arrow batches, so a message
+    redelivered in bulk does not pile onto the one reducer that owns its key.  The state grows
+    with the number of distinct keys; a RocksDB state store keeps it off the heap.
     """
-    parsed = parse_messages(stream.dropDuplicates([key]))
+    parsed = parse_messages(drop_repeats_in_batches(stream, key).dropDuplicates([key]))
     accepted = route_rows(parsed)[0].select(key, "publish_time", "Name", "Age")
     return stream_table_append(accepted, target, None, checkpoint, trigger)
 

@@ -162,3 +162,14 @@ def test_canned_streams_equal_batch(spark, sf001):
     )
     dedup = L.employee_message_dedup(spark, sf001)
     assert dedup.count() == dedup.select("message_id").distinct().count()
+
+
+def test_batch_pre_dedup_keeps_one_row_per_key_and_all_keys(spark):
+    from sluice.operators.routing import drop_repeats_in_batches
+
+    rows = [("hot", i) for i in range(5000)] + [(f"k{i}", i) for i in range(300)] + [(None, 1), (None, 2)]
+    df = spark.createDataFrame(rows, "message_id string, n long").coalesce(1)
+    got = drop_repeats_in_batches(df, "message_id").collect()
+    ids = [r.message_id for r in got]
+    assert len(ids) == len(set(ids)) and set(ids) == {r[0] for r in rows}
+    assert [r.n for r in got if r.message_id == "hot"] == [0]

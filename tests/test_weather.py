@@ -128,3 +128,10 @@ def test_append_keeps_existing_rows(spark, sf001, tmp_dir):
 )
 def test_query_matches_reference(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001, json_columns=("element",))
+
+
+def test_null_line_is_kept_and_fails(spark):
+    df = spark.createDataFrame([("a.csv", 1, None), ("a.csv", 2, "City,Temp,Month,Date")], "source_path string, line_no long, value string")
+    got = {r.line_no: r.outcome for r in W.outcomes(df).collect()}
+    assert got == {1: "MISSING_REQUIRED", 2: "HEADER"}
+    assert W.classify(df).count() == 1
