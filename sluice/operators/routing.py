@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.records import MISSING_REQUIRED
 from sluice.session import run_time
 
 
@@ -43,9 +44,17 @@ def error_records(
     return stamp_ingestion_time(out, at)
 
 
-def kv_to_row(df: DataFrame, key: str, value: str, out: str = "row") -> DataFrame:
-    """A one-entry map ``{key: value}`` per row, so the schema does not grow per key."""
-    return df.select(F.create_map(F.col(key), F.col(value)).alias(out))
+def kv_to_row(df: DataFrame, key: str, value: str, out: str = "row", error: str = "error") -> DataFrame:
+    """A one-entry map ``{key: value}`` per row, so the schema does not grow per key.
+
+    A map cannot hold a NULL key, so such a row gets ``error = MISSING_REQUIRED`` and a NULL
+    map instead of failing the query; route it with :func:`route_rows`.
+    """
+    missing = F.col(key).isNull()
+    return df.select(
+        F.when(~missing, F.create_map(F.col(key), F.col(value))).alias(out),
+        F.when(missing, F.lit(MISSING_REQUIRED)).alias(error),
+    )
 
 
 def fan_out(
