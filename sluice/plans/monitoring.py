@@ -68,7 +68,7 @@ def weather_monthly_city_temps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# --- expected-result SQL (DuckDB) ---------------------------------------------------------------------
 
 LOG_DELIVERY_LATENESS_SQL = """
 SELECT resource.type AS resource_type, count(*) AS entries,

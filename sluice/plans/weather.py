@@ -132,7 +132,7 @@ def empty_table_write_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, target, schemas.WEATHER)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------------------------
+# --- expected-result SQL (DuckDB) -----------------------------------------------------------------
 
 _FIELDS_SQL = """
   SELECT source_path, line_no, value, len(parts) AS n,

@@ -116,7 +116,7 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_folder(spark, out).select("output", "value")
 
 
-# --- reference SQL (DuckDB, tables as views) ------------------------------------------------
+# --- expected-result SQL (DuckDB, tables as views) ------------------------------------------------
 
 GLOBAL_WORD_COUNTS_SQL = """
 SELECT word, count(*) AS n

@@ -86,5 +86,5 @@ def assert_same_rows(df, sql: str, data_dir: str, json_columns=()) -> None:
         only_s = [r for r in a if r not in sb][:5]
         only_d = [r for r in b if r not in sa][:5]
         raise AssertionError(
-            f"{len(a)} spark rows vs {len(b)} reference rows; only spark: {only_s}; only reference: {only_d}"
+            f"{len(a)} spark rows vs {len(b)} SQL rows; only spark: {only_s}; only SQL: {only_d}"
         )

@@ -1,4 +1,4 @@
-"""Employee messages: JSON parsing against a brute-force reference, batch and stream loads."""
+"""Employee messages: JSON parsing against a brute-force reading, batch and stream loads."""
 
 from __future__ import annotations
 

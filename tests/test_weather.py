@@ -1,4 +1,4 @@
-"""Weather CSV load: hand-built cases, reference SQL, laws and the empty-table guard."""
+"""Weather CSV load: hand-built cases, expected-result SQL, laws and the empty-table guard."""
 
 from __future__ import annotations
 
@@ -126,7 +126,7 @@ def test_append_keeps_existing_rows(spark, sf001, tmp_dir):
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
-def test_query_matches_reference(spark, sf001, query, sql):
+def test_query_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001, json_columns=("element",))
 
 
