@@ -86,3 +86,14 @@ def test_user_multi_output_accounts_for_every_file(spark, data_root, data):
         except Exception:
             want = FAILED
         assert [r.output for r in got if r.path == f.path] == [want]
+
+
+def test_flat_map_over_a_stream(spark, sf001, tmp_dir):
+    lines = parquet_stream(spark, f"{sf001}/text_lines.parquet").select("source_path", "line_no", "value")
+    mapped = udf_flat_map(lines, U.whitespace_fields, U.LINE_FIELDS)
+    q = mapped.writeStream.format("parquet").option("path", f"{tmp_dir}/out").option(
+        "checkpointLocation", f"{tmp_dir}/cp"
+    ).trigger(availableNow=True).start()
+    await_all([q])
+    got = Counter(map(tuple, read_table(spark, f"{tmp_dir}/out").collect()))
+    assert got == Counter(map(tuple, U.user_flat_map(spark, sf001).collect()))
