@@ -24,3 +24,35 @@ def test_word_count_and_csv_load_from_the_command_line(spark, tmp_dir):
     main(["csv-load", "--input", f"{tmp_dir}/csv", "--table", f"{tmp_dir}/t", "--dead-letters", f"{tmp_dir}/d"])
     assert [tuple(r)[:2] for r in read_table(spark, f"{tmp_dir}/t").collect()] == [("Oslo", -4)]
     assert [r.exception_type for r in read_table(spark, f"{tmp_dir}/d").collect()] == ["MISSING_REQUIRED"]
+
+
+def test_stream_file_and_log_jobs_from_the_command_line(spark, sf0001, tmp_dir):
+    topic = f"{tmp_dir}/topic"
+    spark.read.parquet(f"{sf0001}/employee_messages.parquet").write.parquet(topic)
+    main([
+        "json-stream-load", "--source", topic, "--table", f"{tmp_dir}/emp",
+        "--checkpoint", f"{tmp_dir}/cp", "--dead-letters", f"{tmp_dir}/dead",
+    ])
+    loaded, dead = read_table(spark, f"{tmp_dir}/emp").count(), read_table(spark, f"{tmp_dir}/dead").count()
+    assert loaded + dead == spark.read.parquet(topic).count()
+
+    os.makedirs(f"{tmp_dir}/landing/x")
+    with open(f"{tmp_dir}/landing/x/dump_01_01_2024.csv", "wb") as f:
+        f.write(b"'a','1'\n")
+    main([
+        "file-ingest", "--root", f"{tmp_dir}/landing", "--glob", "dump_*.csv*", "--table", f"{tmp_dir}/files",
+        "--dead-letters", f"{tmp_dir}/dead", "--archive", f"{tmp_dir}/archive",
+    ])
+    assert [list(r.row.keys()) for r in read_table(spark, f"{tmp_dir}/files").collect()] == [["/x/dump_01_01_2024.csv"]]
+    assert os.path.exists(f"{tmp_dir}/archive/x/dump_01_01_2024.csv")
+
+    entries = f"{tmp_dir}/entries"
+    spark.read.parquet(f"{sf0001}/log_entries.parquet").write.parquet(entries)
+    main([
+        "log-forward", "--entries", entries, "--topic", f"{tmp_dir}/logtopic", "--checkpoint", f"{tmp_dir}/logcp",
+        "--pull", f"pull={tmp_dir}/received", "--resource-type", "gce_instance",
+    ])
+    from sluice.operators.logs import log_filter
+
+    kept = log_filter(spark.read.parquet(entries), "gce_instance", "WARNING").count()
+    assert read_table(spark, f"{tmp_dir}/received").count() == kept
