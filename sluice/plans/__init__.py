@@ -24,10 +24,15 @@ def ensure_parallelism(df: DataFrame) -> DataFrame:
 
     CPU-heavy rows (long texts, JSON) in one large file or row group would otherwise be parsed
     by a single task.  A big input already arrives in many splits and is returned unchanged,
-    so no shuffle is added where the data is large.
+    so no shuffle is added where the data is large.  Sessions without RDD access (Spark
+    Connect) get the frame unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 

@@ -17,7 +17,13 @@ def shared_dir(spark: SparkSession) -> str:
     private temporary folder; a cluster session without one is a configuration error, because a
     machine-local folder would not be visible to other executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors") from None
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
