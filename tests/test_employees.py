@@ -58,8 +58,10 @@ def relaxed_json(text: str):
     return json.loads(t)
 
 
-def expected(body: str):
+def expected(body: str | None):
     """Brute-force reading of one message body: (Name, Age, error)."""
+    if body is None:
+        return (None, None, "MALFORMED_JSON")
     try:
         obj = relaxed_json(body)
     except ValueError:
@@ -87,9 +89,11 @@ def test_cases(spark):
         assert expected(body) == want, body
 
 
-def test_parse_matches_brute_force(spark, sf001):
-    got = E.employee_json_parse(spark, sf001).collect()
-    bodies = spark.read.parquet(f"{sf001}/employee_messages.parquet").select("message_id", "value").collect()
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_parse_matches_brute_force(spark, data_root, data):
+    d = f"{data_root}/{data}"
+    got = E.employee_json_parse(spark, d).collect()
+    bodies = spark.read.parquet(f"{d}/employee_messages.parquet").select("message_id", "value").collect()
     want = Counter((b.message_id, *expected(b.value)) for b in bodies)
     assert Counter((r.message_id, r.Name, r.Age, r.error) for r in got) == want
 
