@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +49,8 @@ def run_time(at: datetime | None = None) -> datetime:
     if at.tzinfo is None:
         return at.replace(tzinfo=timezone.utc)
     return at.astimezone(timezone.utc)
+
+
+def utc_from_micros(micros: int) -> datetime:
+    """An exact UTC datetime from epoch microseconds (no float rounding, no local time zone)."""
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
