@@ -61,12 +61,20 @@ def fan_out(
     df: DataFrame,
     branches: Sequence[Callable[[DataFrame], object]],
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    work_dir: str | None = None,
 ) -> list[object]:
     """Feed one frame to several transform-and-sink branches, computing it once.
 
-    The frame is persisted for the branches and released afterwards.  A lost executor only
-    costs a recomputation of its cached blocks.
+    By default the frame is persisted for the branches and released afterwards; a lost
+    executor only costs a recomputation of its cached blocks.  With ``work_dir`` (a new folder
+    in shared storage) the frame is written there once instead and every branch reads that
+    copy: nothing is held in executor memory or local disk, and the lineage is cut, which
+    suits inputs far larger than the cluster's memory.
     """
+    if work_dir is not None:
+        df.write.parquet(work_dir)
+        shared = df.sparkSession.read.parquet(work_dir)
+        return [branch(shared) for branch in branches]
     shared = df.persist(storage_level)
     try:
         return [branch(shared) for branch in branches]

@@ -27,11 +27,13 @@ def job_json_load(
     target: str,
     error_table: str | None = None,
     at: datetime | None = None,
+    work_dir: str | None = None,
 ) -> None:
     """Load message bodies into ``target`` (created if missing), failures to ``error_table``.
 
     Without an error table any failing message fails the job before anything is committed.
-    Redeliveries are not merged here; see the streaming dedup load for that.
+    Redeliveries are not merged here; see the streaming dedup load for that.  ``work_dir``
+    works as in :func:`sluice.plans.weather.job_csv_load`.
     """
     if error_table is None:
         table_append(parse_messages(messages, on_error="fail"), target, schemas.EMPLOYEE)
@@ -45,7 +47,7 @@ def job_json_load(
     def load_failed(df: DataFrame) -> None:
         dead_letter_sink(error_records(route_rows(df)[1], ["value"], at), error_table)
 
-    fan_out(parsed, [load_ok, load_failed])
+    fan_out(parsed, [load_ok, load_failed], work_dir=work_dir)
 
 
 # --- canned queries over employee_messages ---------------------------------------------------

@@ -46,12 +46,15 @@ def job_csv_load(
     target: str,
     error_table: str | None = None,
     at: datetime | None = None,
+    work_dir: str | None = None,
 ) -> None:
     """Load weather CSV lines (a ``value`` column) into ``target``, appending.
 
     The target is created with the weather schema if missing.  With ``error_table``, failed
     lines are appended there as dead-letter rows stamped with the run time ``at``; without it,
-    any failed line fails the job before anything is committed.
+    any failed line fails the job before anything is committed.  The classified lines feed both
+    writes from one computation: cached by default, or written once to ``work_dir`` (a new
+    folder in shared storage) for inputs larger than the cluster can cache.
     """
     if error_table is None:
         table_append(classify(lines, on_error="fail"), target, schemas.WEATHER)
@@ -65,7 +68,7 @@ def job_csv_load(
     def load_failed(df: DataFrame) -> None:
         dead_letter_sink(error_records(route_rows(df)[1], ["value"], at), error_table)
 
-    fan_out(typed, [load_ok, load_failed])
+    fan_out(typed, [load_ok, load_failed], work_dir=work_dir)
 
 
 # --- canned queries over weather_csv_lines ---------------------------------------------------

@@ -80,6 +80,8 @@ def job_message_dedup(
     checkpoint: str,
     key: str = "message_id",
     trigger: str | None = "available",
+    max_redelivery_delay: str | None = None,
+    event_time: str = "publish_time",
 ) -> StreamingQuery:
     """Load each accepted message once, whatever the broker redelivers.
 
@@ -88,8 +90,18 @@ def job_message_dedup(
     that arrive together are first collapsed inside each task's Arrow batches, so a message
     redelivered in bulk does not pile onto the one reducer that owns its key.  The state grows
     with the number of distinct keys; a RocksDB state store keeps it off the heap.
+
+    When redeliveries are known to come within ``max_redelivery_delay`` (say ``"2 days"``) of
+    the message's ``event_time``, the state is bounded instead: a watermark of that delay lets
+    ``dropDuplicatesWithinWatermark`` forget keys once no copy can follow.  Copies arriving later
+    than that would load again, so leave it unset when no bound is known.
     """
-    parsed = parse_messages(drop_repeats_in_batches(stream, key).dropDuplicates([key]))
+    pre = drop_repeats_in_batches(stream, key)
+    if max_redelivery_delay:
+        deduped = pre.withWatermark(event_time, max_redelivery_delay).dropDuplicatesWithinWatermark([key])
+    else:
+        deduped = pre.dropDuplicates([key])
+    parsed = parse_messages(deduped)
     accepted = route_rows(parsed)[0].select(key, "publish_time", "Name", "Age")
     return stream_table_append(accepted, target, None, checkpoint, trigger)
 

@@ -177,3 +177,21 @@ def test_batch_pre_dedup_keeps_one_row_per_key_and_all_keys(spark):
     ids = [r.message_id for r in got]
     assert len(ids) == len(set(ids)) and set(ids) == {r[0] for r in rows}
     assert [r.n for r in got if r.message_id == "hot"] == [0]
+
+
+def test_dedup_with_bounded_state(spark, sf001, tmp_dir):
+    landing, target, cp = (f"{tmp_dir}/{x}" for x in ("landing", "t", "cp"))
+    spark.read.parquet(f"{sf001}/employee_messages.parquet").write.parquet(landing)
+    await_all([L.job_message_dedup(parquet_stream(spark, landing), target, cp, max_redelivery_delay="7 days")])
+    ids = [r.message_id for r in read_table(spark, target).collect()]
+    assert len(ids) == len(set(ids))
+
+
+def test_weather_load_through_a_written_copy(spark, sf001, tmp_dir):
+    from sluice.plans import weather as W
+
+    lines = spark.read.parquet(f"{sf001}/weather_csv_lines.parquet")
+    W.job_csv_load(lines, f"{tmp_dir}/t", f"{tmp_dir}/e", AT, work_dir=f"{tmp_dir}/w")
+    assert sorted(map(repr, read_table(spark, f"{tmp_dir}/t").collect())) == sorted(
+        map(repr, W.weather_csv_load(spark, sf001).collect())
+    )

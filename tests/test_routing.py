@@ -42,3 +42,9 @@ def test_ensure_parallelism_spreads_only_small_split_counts(spark):
     assert ensure_parallelism(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
     assert ensure_parallelism(many) is many
+
+
+def test_fan_out_through_a_written_copy(spark, tmp_dir):
+    df = spark.createDataFrame([(i,) for i in range(10)], "i int")
+    a, b = fan_out(df, [lambda d: d.count(), lambda d: d.agg({"i": "sum"}).first()[0]], work_dir=f"{tmp_dir}/shared")
+    assert (a, b) == (10, 45)
