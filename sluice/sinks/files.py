@@ -27,7 +27,8 @@ QUARANTINE_TIME_FORMAT = "%Y_%m_%dT%H-%M-%S"
 COPY_CHUNK = 8 << 20
 
 
-def _filesystem(uri: str):
+def filesystem_for(uri: str):
+    """A ``pyarrow`` file system and the path on it for ``uri`` (local paths included)."""
     from pyarrow import fs
 
     local = local_path(uri)
@@ -40,7 +41,7 @@ def is_committed(folder: str) -> bool:
     """True when a Spark write into ``folder`` committed (its ``_SUCCESS`` marker exists)."""
     from pyarrow import fs
 
-    filesystem, path = _filesystem(folder)
+    filesystem, path = filesystem_for(folder)
     return filesystem.get_file_info(posixpath.join(path, "_SUCCESS")).type == fs.FileType.File
 
 
@@ -48,8 +49,8 @@ def copy_one(src_uri: str, dest_uri: str) -> str:
     """Copy one file to ``dest_uri`` unless a complete copy is already there."""
     from pyarrow import fs
 
-    sfs, src = _filesystem(src_uri)
-    dfs, dst = _filesystem(dest_uri)
+    sfs, src = filesystem_for(src_uri)
+    dfs, dst = filesystem_for(dest_uri)
     s_info, d_info = sfs.get_file_info(src), dfs.get_file_info(dst)
     done = d_info.type == fs.FileType.File and (
         s_info.type == fs.FileType.NotFound or s_info.size == d_info.size

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.operators import text as T
 from sluice.plans import table_path
 from sluice.session import fresh_dir
-from sluice.sinks.files import is_committed
+from sluice.sinks.files import filesystem_for, is_committed
 from sluice.sinks.streams import await_all, start_stream, stream_table_append
 from sluice.sinks.tables import read_table
 from sluice.sources.streams import parquet_stream
@@ -50,12 +50,61 @@ def running_word_counts(
     return start_stream(writer, trigger).start()
 
 
-def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count of every word written by :func:`running_word_counts`."""
+def _latest_snapshot(snapshots: str | None) -> int | None:
+    """The highest batch folded into a committed snapshot ``snapshots/upto=<batch>``."""
+    if snapshots is None:
+        return None
+    from pyarrow import fs
+
+    filesystem, root = filesystem_for(snapshots)
+    infos = filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))
+    done = [
+        int(i.base_name.split("=", 1)[1])
+        for i in infos
+        if i.type == fs.FileType.Directory
+        and i.base_name.startswith("upto=")
+        and is_committed(f"{snapshots.rstrip('/')}/{i.base_name}")
+    ]
+    return max(done) if done else None
+
+
+def _fold(spark: SparkSession, out: str, snapshots: str | None, last_batch: int | None = None) -> DataFrame:
+    """Latest count per word from the newest snapshot plus the update folders after it."""
     updates = spark.read.parquet(out)
+    if last_batch is not None:
+        updates = updates.where(F.col("batch") <= last_batch)
+    upto = _latest_snapshot(snapshots)
+    if upto is not None:
+        base = spark.read.parquet(f"{snapshots.rstrip('/')}/upto={upto}")
+        updates = base.select("word", "n", F.lit(upto).alias("batch")).unionByName(
+            updates.where(F.col("batch") > upto).select("word", "n", "batch")
+        )
     return updates.groupBy("word").agg(F.max_by("n", "batch").alias("n"))
 
 
+def current_word_counts(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
+    """The latest count of every word written by :func:`running_word_counts`.
+
+    With ``snapshots`` (see :func:`compact_word_counts`) only the newest snapshot and the
+    update folders after it are read: the filter on the ``batch`` partition column prunes the
+    older folders before any file is opened.
+    """
+    return _fold(spark, out, snapshots)
+
+
+def compact_word_counts(spark: SparkSession, out: str, snapshots: str) -> int | None:
+    """Fold the committed update folders into a new snapshot ``snapshots/upto=<batch>``.
+
+    Earlier snapshots and update folders stay in place; readers skip them.  Returns the batch
+    the new snapshot reaches, or None when nothing is newer than the last snapshot.
+    """
+    newest = spark.read.parquet(out).agg(F.max("batch")).first()[0]
+    if newest is None or newest == _latest_snapshot(snapshots):
+        return None
+    _fold(spark, out, snapshots, newest).write.parquet(f"{snapshots.rstrip('/')}/upto={newest}")
+    return newest
+
+
 # --- canned queries: text_lines streamed from its Parquet file --------------------------------
 
 

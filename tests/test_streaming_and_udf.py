@@ -97,3 +97,18 @@ def test_flat_map_over_a_stream(spark, sf001, tmp_dir):
     await_all([q])
     got = Counter(map(tuple, read_table(spark, f"{tmp_dir}/out").collect()))
     assert got == Counter(map(tuple, U.user_flat_map(spark, sf001).collect()))
+
+
+def test_compaction_keeps_counts_exact(spark, sf001, tmp_dir):
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    landing, out, cp, snaps = (f"{tmp_dir}/{x}" for x in ("in", "out", "cp", "snap"))
+    parts = lines.randomSplit([1.0, 1.0, 1.0], seed=2)
+    for i, part in enumerate(parts):
+        part.write.mode("append").parquet(landing)
+        await_all([S.running_word_counts(parquet_stream(spark, landing), out, cp)])
+        if i == 1:
+            assert S.compact_word_counts(spark, out, snaps) is not None
+            assert S.compact_word_counts(spark, out, snaps) is None
+    want = {r.word: r.n for r in T.global_word_counts(lines).collect()}
+    assert {r.word: r.n for r in S.current_word_counts(spark, out, snaps).collect()} == want
+    assert {r.word: r.n for r in S.current_word_counts(spark, out).collect()} == want
