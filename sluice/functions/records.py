@@ -67,9 +67,13 @@ def json_long(value: Column, type_name: Column) -> Column:
     )
 
 
-def convert_json(value: Column, data_type: DataType) -> Column:
-    """Convert a variant field to ``data_type``; NULL marks a value of the wrong kind."""
-    type_name = F.schema_of_variant(value)
+def convert_json(value: Column, data_type: DataType, type_name: Column | None = None) -> Column:
+    """Convert a variant field to ``data_type``; NULL marks a value of the wrong kind.
+
+    ``type_name`` is the field's ``schema_of_variant``; pass it when it is already computed.
+    """
+    if type_name is None:
+        type_name = F.schema_of_variant(value)
     if isinstance(data_type, StringType):
         return json_string(value, type_name)
     if isinstance(data_type, LongType):

@@ -121,12 +121,17 @@ def json_to_rows(
     json_schema += ", `_corrupt_record` STRING"
     with_json = df.withColumn(parsed, F.from_json(F.col(column), json_schema, JSON_OPTIONS))
     obj = F.col(parsed)
+    # The JSON type of each field, computed once per row and read by several checks.
+    type_cols = {f.name: f"__type_{i}" for i, f in enumerate(schema.fields)}
+    for f in schema.fields:
+        with_json = with_json.withColumn(type_cols[f.name], F.schema_of_variant(obj[keys[f.name]]))
     malformed = obj.isNull() | obj["_corrupt_record"].isNotNull()
     typed, missing, bad = {}, [], []
     for f in schema.fields:
         raw = obj[keys[f.name]]
-        absent = raw.isNull() | F.is_variant_null(raw)
-        value = convert_json(raw, f.dataType)
+        type_name = F.col(type_cols[f.name])
+        absent = raw.isNull() | (type_name == "VOID")
+        value = convert_json(raw, f.dataType, type_name)
         typed[f.name] = value
         if not f.nullable:
             missing.append(absent)
@@ -136,7 +141,7 @@ def json_to_rows(
         checks.append((_any(missing), MISSING_REQUIRED))
     checks.append((_any(bad), BAD_VALUE))
     out = _finish(with_json, schema, typed, first_error(*checks), error, on_error)
-    return out.drop(parsed)
+    return out.drop(parsed, *type_cols.values())
 
 
 def _any(conds):
