@@ -8,8 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import register_views  # noqa: F401  (re-exported for tests)
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:

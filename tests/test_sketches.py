@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from sluice.operators.sketches import frequent_items
 from sluice.operators.text import global_word_counts

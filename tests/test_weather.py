@@ -135,3 +135,20 @@ def test_null_line_is_kept_and_fails(spark):
     got = {r.line_no: r.outcome for r in W.outcomes(df).collect()}
     assert got == {1: "MISSING_REQUIRED", 2: "HEADER"}
     assert W.classify(df).count() == 1
+
+
+def test_stream_load_in_waves_equals_batch(spark, sf001, tmp_dir):
+    from sluice.sinks.streams import await_all
+    from sluice.sources.streams import parquet_stream
+    from sluice.streaming.loads import job_csv_stream_load
+
+    lines = spark.read.parquet(f"{sf001}/weather_csv_lines.parquet")
+    landing, target, dead, cp = (f"{tmp_dir}/{x}" for x in ("in", "t", "e", "cp"))
+    for part in lines.randomSplit([1.0, 1.0, 1.0], seed=9):
+        part.write.mode("append").parquet(landing)
+        await_all(job_csv_stream_load(parquet_stream(spark, landing), target, cp, dead, AT))
+    await_all(job_csv_stream_load(parquet_stream(spark, landing), target, cp, dead, AT))
+    batch_target = f"{tmp_dir}/bt"
+    W.job_csv_load(lines, batch_target, f"{tmp_dir}/be", AT)
+    assert sorted(map(repr, read_table(spark, target).collect())) == sorted(map(repr, read_table(spark, batch_target).collect()))
+    assert read_table(spark, dead).count() == read_table(spark, f"{tmp_dir}/be").count()
