@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.text import unicode_words
+from sluice.operators.logs import severity_rank
 from sluice.plans import table
 from sluice.plans.employees import parse_messages
 from sluice.plans.weather import outcomes
@@ -68,6 +70,39 @@ def weather_monthly_city_temps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def log_severity_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every severity spelling with its entry count, and whether the severity filter ranks it.
+
+    Spellings such as ``warning``, ``WARN`` or `` ERROR`` rank below every level, so the
+    exact-name filter never forwards them; ``canonical`` shows the level they were probably
+    meant as (trimmed, upper-cased, when that is a known level).
+    """
+    entries = table(spark, data_dir, "log_entries").select("severity")
+    counted = entries.groupBy("severity").agg(F.count(F.lit(1)).alias("entries"))
+    cleaned = F.upper(F.trim(F.col("severity")))
+    return counted.select(
+        "severity",
+        "entries",
+        (severity_rank("severity") > 0).alias("ranked"),
+        F.when(severity_rank(cleaned) > 0, cleaned).alias("canonical"),
+    )
+
+
+def text_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file of the word-count input: lines, empty lines, blank lines, lines without a
+    letter, words, and the longest line in characters."""
+    lines = table(spark, data_dir, "text_lines", spread=True)
+    value = F.col("value")
+    return lines.groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(value == "").alias("empty_lines"),
+        F.count_if((value != "") & (F.trim(value) == "")).alias("blank_lines"),
+        F.count_if(~value.rlike(r"\p{L}")).alias("lines_without_letters"),
+        F.sum(F.size(unicode_words(value))).alias("words"),
+        F.max(F.length(value)).alias("longest_line"),
+    )
+
+
 # --- expected-result SQL (DuckDB) ---------------------------------------------------------------------
 
 LOG_DELIVERY_LATENESS_SQL = """
@@ -88,3 +123,21 @@ SELECT City, CAST(date_trunc('month', Date) AS DATE) AS month, count(*) AS readi
 FROM weather_loaded WHERE Date IS NOT NULL
 GROUP BY City, CAST(date_trunc('month', Date) AS DATE)
 """
+
+LOG_SEVERITY_SPELLINGS_SQL = """
+SELECT severity, count(*) AS entries,
+       coalesce(severity IN ('DEFAULT', 'DEBUG', 'INFO', 'NOTICE', 'WARNING', 'ERROR', 'CRITICAL', 'ALERT', 'EMERGENCY'), NULL) AS ranked,
+       CASE WHEN upper(trim(severity)) IN ('DEFAULT', 'DEBUG', 'INFO', 'NOTICE', 'WARNING', 'ERROR', 'CRITICAL', 'ALERT', 'EMERGENCY')
+            THEN upper(trim(severity)) END AS canonical
+FROM log_entries GROUP BY severity
+"""
+
+TEXT_FILE_PROFILE_SQL = """
+SELECT source_path, count(*) AS lines,
+       count(*) FILTER (WHERE value = '') AS empty_lines,
+       count(*) FILTER (WHERE value <> '' AND trim(value) = '') AS blank_lines,
+       count(*) FILTER (WHERE NOT regexp_matches(value, '\\p{L}')) AS lines_without_letters,
+       sum(len(regexp_extract_all(value, '\\p{L}+'))) AS words,
+       max(length(value)) AS longest_line
+FROM text_lines GROUP BY source_path
+"""
