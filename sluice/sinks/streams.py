@@ -44,6 +44,20 @@ def stream_table_append(
     return start_stream(writer, trigger).start()
 
 
+def stream_append(
+    stream: DataFrame,
+    format: str,
+    checkpoint: str,
+    options: dict[str, str] | None = None,
+    trigger: str | None = "available",
+) -> StreamingQuery:
+    """Append a stream to any sink format (``kafka`` with its ``topic`` and server options, say)."""
+    writer = stream.writeStream.format(format).outputMode("append").option("checkpointLocation", checkpoint)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    return start_stream(writer, trigger).start()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for drain-and-stop queries to finish; raise the first failure."""
     for q in queries:
