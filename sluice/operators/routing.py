@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.records import MISSING_REQUIRED
-from sluice.session import run_time
+from sluice.session import run_time, ship_package
 
 
 def route_rows(df: DataFrame, error: str = "error") -> tuple[DataFrame, DataFrame]:
@@ -101,4 +101,5 @@ def drop_repeats_in_batches(df: DataFrame, key: str) -> DataFrame:
     same batch are collapsed before any exchange, so a key with very many copies reaches its
     reducer as at most one row per batch.  Works on batch and streaming frames.
     """
+    ship_package(df.sparkSession)
     return df.mapInArrow(_first_of_each_key(key), df.schema)

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import ship_package
+
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01, out: str = "distinct") -> DataFrame:
     """HyperLogLog++ estimate of the distinct values of ``column`` (relative std. dev. ``rsd``).
@@ -81,6 +83,7 @@ def frequent_items(
     ``support - error``, each within ``error * N`` of its count.  ``N`` is the number of
     non-null items.  Returns ``(item, est_n)``.
     """
+    ship_package(df.sparkSession)
     k = math.ceil(2.0 / error)
     summaries = df.select(F.col(column).cast("string")).mapInArrow(_summarise(k), "item string, n long")
     summaries.write.parquet(work_dir)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sluice.session import ship_package
+
 # Name of the output that receives rows whose function raised.
 FAILED = "failed"
 
@@ -50,6 +52,7 @@ def udf_flat_map(
     """
     if isinstance(fn, Column):
         return df.select(fn)
+    ship_package(df.sparkSession)
     names = schema.fieldNames()
     return df.mapInArrow(_flat_map(fn, names, to_arrow_schema(schema)), schema)
 
@@ -107,6 +110,7 @@ def udf_multi_output(
     written to ``work_dir`` when given (or cached otherwise) and each output is a filter of
     them.  Returns ``{tag: frame}`` for every tag and for ``failed``.
     """
+    ship_package(df.sparkSession)
     routed_schema = _routed_schema(schema)
     routed = df.mapInArrow(_route(fn, schema.fieldNames(), to_arrow_schema(routed_schema)), routed_schema)
     if work_dir is not None:

@@ -54,3 +54,47 @@ def run_time(at: datetime | None = None) -> datetime:
 def utc_from_micros(micros: int) -> datetime:
     """An exact UTC datetime from epoch microseconds (no float rounding, no local time zone)."""
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by executor-side Python, once per application.
+
+    Functions that run on executors (Arrow batch functions, file copies, senders) are pickled
+    with references to their modules, so executors must be able to import the package.  When
+    the package was not shipped with ``--py-files`` or installed on the workers, it is zipped
+    into the shared folder and added with ``addPyFile``.  ``package_dir`` defaults to sluice.
+    """
+    import io
+    import os
+    import zipfile
+
+    from sluice.sinks.files import filesystem_for
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    name = os.path.basename(package_dir)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
+    key = (sc.applicationId, name)
+    if key in _SHIPPED:
+        return
+    buf = io.BytesIO()
+    parent = os.path.dirname(package_dir)
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    target = f"{fresh_dir(spark, 'pyfiles')}/{name}.zip"
+    filesystem, path = filesystem_for(target)
+    filesystem.create_dir(os.path.dirname(path), recursive=True)
+    with filesystem.open_output_stream(path, compression=None) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.session import run_time
+from sluice.session import run_time, ship_package
 from sluice.sources.paths import local_path, qualify
 
 # Format of the run time in quarantined file names (UTC, no colons: they break globs).
@@ -87,6 +87,7 @@ def copy_files(spark: SparkSession, plan: DataFrame, work_dir: str) -> DataFrame
 
     ``work_dir`` must be a new folder; the plan and the manifest are stored there.
     """
+    ship_package(spark)
     base = work_dir.rstrip("/")
     plan.select("uri", "path", "dest_uri", "dest").write.parquet(f"{base}/plan")
     stored = spark.read.parquet(f"{base}/plan")
