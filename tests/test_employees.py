@@ -195,3 +195,21 @@ def test_weather_load_through_a_written_copy(spark, sf001, tmp_dir):
     assert sorted(map(repr, read_table(spark, f"{tmp_dir}/t").collect())) == sorted(
         map(repr, W.weather_csv_load(spark, sf001).collect())
     )
+
+
+def test_continuous_trigger_picks_up_new_files_until_stopped(spark, sf001, tmp_dir):
+    landing, target, dead, cp = (f"{tmp_dir}/{x}" for x in ("landing", "t", "e", "cp"))
+    first, second = spark.read.parquet(f"{sf001}/employee_messages.parquet").randomSplit([1.0, 1.0], seed=4)
+    first.write.parquet(landing)
+    queries = L.job_json_stream_load(parquet_stream(spark, landing), target, cp, dead, AT, trigger="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        second.write.mode("append").parquet(landing)
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    total = first.count() + second.count()
+    assert read_table(spark, target).count() + read_table(spark, dead).count() == total
