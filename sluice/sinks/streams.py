@@ -58,6 +58,33 @@ def stream_append(
     return start_stream(writer, trigger).start()
 
 
+def stream_fan_out(
+    stream: DataFrame,
+    branches: list,
+    checkpoint: str,
+    trigger: str | None = "available",
+) -> StreamingQuery:
+    """Feed every micro-batch of ``stream`` to several branches, computing it once.
+
+    Each branch is called as ``branch(batch, batch_id)`` on the cached batch.  A batch is
+    committed to ``checkpoint`` only after every branch returned, and a restart replays an
+    unfinished batch to all branches, so each branch must be idempotent for a batch id (write
+    to a folder named by it, or skip what it already committed).
+    """
+    from pyspark import StorageLevel
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        shared = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for branch in branches:
+                branch(shared, batch_id)
+        finally:
+            shared.unpersist()
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return start_stream(writer, trigger).start()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for drain-and-stop queries to finish; raise the first failure."""
     for q in queries:

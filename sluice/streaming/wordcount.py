@@ -105,6 +105,23 @@ def compact_word_counts(spark: SparkSession, out: str, snapshots: str) -> int |
     return newest
 
 
+def job_streaming_word_count(
+    lines: DataFrame,
+    histogram_out: str,
+    counts_out: str,
+    checkpoint_root: str,
+    keys: list[str] | None = None,
+    trigger: str | None = "available",
+) -> list[StreamingQuery]:
+    """Both word-count outputs over a stream of lines: rendered histograms appended per line,
+    and running global counts.  Each output is its own checkpointed query."""
+    root = checkpoint_root.rstrip("/")
+    return [
+        stream_line_histograms(lines, histogram_out, f"{root}/histograms", keys or [], trigger),
+        running_word_counts(lines, counts_out, f"{root}/counts", trigger),
+    ]
+
+
 # --- canned queries: text_lines streamed from its Parquet file --------------------------------
 
 

@@ -112,3 +112,33 @@ def test_compaction_keeps_counts_exact(spark, sf001, tmp_dir):
     want = {r.word: r.n for r in T.global_word_counts(lines).collect()}
     assert {r.word: r.n for r in S.current_word_counts(spark, out, snaps).collect()} == want
     assert {r.word: r.n for r in S.current_word_counts(spark, out).collect()} == want
+
+
+def test_stream_fan_out_feeds_every_branch_once_per_batch(spark, sf001, tmp_dir):
+    from sluice.sinks.files import is_committed
+    from sluice.sinks.streams import stream_fan_out
+
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    landing, cp = f"{tmp_dir}/in", f"{tmp_dir}/cp"
+
+    def writer(folder):
+        def branch(batch, batch_id):
+            target = f"{folder}/batch={batch_id}"
+            if not is_committed(target):
+                batch.select("value").write.parquet(target)
+
+        return branch
+
+    for part in lines.randomSplit([1.0, 1.0], seed=8):
+        part.write.mode("append").parquet(landing)
+        stream = parquet_stream(spark, landing)
+        await_all([stream_fan_out(stream, [writer(f"{tmp_dir}/a"), writer(f"{tmp_dir}/b")], cp)])
+    n = lines.count()
+    assert spark.read.parquet(f"{tmp_dir}/a").count() == n == spark.read.parquet(f"{tmp_dir}/b").count()
+
+
+def test_streaming_word_count_job_writes_both_outputs(spark, sf001, tmp_dir):
+    lines = parquet_stream(spark, f"{sf001}/text_lines.parquet")
+    await_all(S.job_streaming_word_count(lines, f"{tmp_dir}/h", f"{tmp_dir}/c", f"{tmp_dir}/cp", ["source_path", "line_no"]))
+    assert read_table(spark, f"{tmp_dir}/h").count() == spark.read.parquet(f"{sf001}/text_lines.parquet").count()
+    assert S.current_word_counts(spark, f"{tmp_dir}/c").count() == W.global_word_counts(spark, sf001).count()
