@@ -87,6 +87,18 @@ def ascii_line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.tokenize_ascii(lines).select("source_path", "line_no", "tokens")
 
 
+def nonempty_ascii_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each non-empty ASCII-letter token of every line with its 1-based place in the line's
+    token list (empty tokens are counted for the place but not returned)."""
+    lines = table(spark, data_dir, "text_lines", spread=True)
+    tokens = T.tokenize_ascii(lines).select(
+        "source_path", "line_no", F.posexplode("tokens").alias("pos", "token")
+    )
+    return T.drop_empty_tokens(tokens, "token").select(
+        "source_path", "line_no", (F.col("pos") + 1).cast("int").alias("pos"), "token"
+    )
+
+
 def line_histogram_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line and distinct token with its count in that line; no shuffle."""
     lines = table(spark, data_dir, "text_lines", spread=True)
@@ -158,6 +170,13 @@ SELECT source_path, line_no,
 FROM text_lines
 """
 
+NONEMPTY_ASCII_TOKENS_SQL = f"""
+SELECT source_path, line_no, CAST(pos AS INTEGER) AS pos, token
+FROM (SELECT source_path, line_no, unnest(tokens) AS token, unnest(range(1, len(tokens) + 1)) AS pos
+      FROM ({ASCII_LINE_TOKENS_SQL}))
+WHERE token <> ''
+"""
+
 LINE_HISTOGRAM_ENTRIES_SQL = f"""
 SELECT source_path, line_no, token, CAST(count(*) AS INTEGER) AS n
 FROM (SELECT source_path, line_no, unnest(tokens) AS token FROM ({ASCII_LINE_TOKENS_SQL}))
