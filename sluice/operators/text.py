@@ -56,6 +56,9 @@ def line_token_counts(df: DataFrame, tokens: str = "tokens", out: str = "counts"
     reads whole arrays, never an outer array from inside a lambda, so a line of thousands of
     tokens costs one sort rather than a quadratic scan.  Entries come sorted by token in
     code-point order, the empty token first.
+
+    Because no lambda reads another column, the optimizer may inline these steps anywhere (a
+    pushed-down filter, say) at a constant cost, never a per-element one.
     """
     s, ends = "__sorted", "__ends"
     sorted_df = df.withColumn(s, F.sort_array(F.col(tokens)))

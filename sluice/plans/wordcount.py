@@ -100,10 +100,15 @@ def nonempty_ascii_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_histogram_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per line and distinct token with its count in that line; no shuffle."""
+    """One row per line and distinct token with its count in that line; no shuffle.
+
+    ``inline_outer`` plus a NULL filter drops lines without tokens; a plain ``inline`` would
+    make the optimizer add a size filter that evaluates the whole histogram a second time.
+    """
     lines = table(spark, data_dir, "text_lines", spread=True)
     counted = T.line_word_histogram(lines)
-    return counted.select("source_path", "line_no", F.inline("counts"))
+    entries = counted.select("source_path", "line_no", F.inline_outer("counts"))
+    return entries.where(F.col("token").isNotNull())
 
 
 def line_word_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
