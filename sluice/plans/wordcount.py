@@ -89,10 +89,12 @@ def ascii_line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonempty_ascii_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-empty ASCII-letter token of every line with its 1-based place in the line's
-    token list (empty tokens are counted for the place but not returned)."""
+    token list (empty tokens are counted for the place but not returned).  The outer explode
+    keeps the optimizer from inferring a filter that would tokenize every line twice; the
+    empty-token filter also drops its NULL rows."""
     lines = table(spark, data_dir, "text_lines", spread=True)
     tokens = T.tokenize_ascii(lines).select(
-        "source_path", "line_no", F.posexplode("tokens").alias("pos", "token")
+        "source_path", "line_no", F.posexplode_outer("tokens").alias("pos", "token")
     )
     return T.drop_empty_tokens(tokens, "token").select(
         "source_path", "line_no", (F.col("pos") + 1).cast("int").alias("pos"), "token"
