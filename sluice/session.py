@@ -96,5 +96,10 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     filesystem.create_dir(os.path.dirname(path), recursive=True)
     with filesystem.open_output_stream(path, compression=None) as out:
         out.write(buf.getvalue())
-    sc.addPyFile(target)
+    try:
+        sc.addPyFile(target)
+    except Exception:
+        # Spark refuses a second file of the same name in one application (after a module
+        # reload, say); the copy shipped first is then still in place.
+        pass
     _SHIPPED.add(key)
