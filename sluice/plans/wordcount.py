@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import text as T
+from sluice.operators.routing import fan_out
 from sluice.plans import table
 from sluice.session import fresh_dir
 from sluice.sinks.text import text_sink
@@ -39,6 +40,22 @@ def job_word_count(lines: DataFrame, out_root: str, column: str = "value") -> di
     return {"histogram": f"{root}/output=histogram", "counts": f"{root}/output=counts"}
 
 
+def job_word_count_to(lines: DataFrame, histogram_out: str, counts_out: str, column: str = "value") -> None:
+    """The word-count outputs written to two separate text folders of the caller's choice.
+
+    The input is computed once and shared by both writes (:func:`fan_out`); unlike
+    :func:`job_word_count` the two folders are committed by two Spark jobs.
+    """
+
+    def histograms(df: DataFrame) -> None:
+        text_sink(T.format_histogram(T.line_word_histogram(df, column)).select(F.col("histogram").alias("value")), histogram_out)
+
+    def counts(df: DataFrame) -> None:
+        text_sink(T.format_counts(T.global_word_counts(df, column)), counts_out)
+
+    fan_out(lines.select(column), [histograms, counts])
+
+
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """The lines of every data file of a text folder (partition columns included)."""
     return spark.read.option("lineSep", "\n").text(path)
