@@ -26,11 +26,17 @@ def _session() -> SparkSession:
 
 
 def _word_count(args) -> None:
-    from sluice.plans.wordcount import job_word_count
+    from sluice.plans.wordcount import job_word_count, job_word_count_to
     from sluice.sources.text import text_scan
 
     spark = _session()
-    job_word_count(text_scan(spark, args.input, args.glob, recursive=True), args.output)
+    lines = text_scan(spark, args.input, args.glob, recursive=True)
+    if args.output:
+        job_word_count(lines, args.output)
+    elif args.histogram_out and args.counts_out:
+        job_word_count_to(lines, args.histogram_out, args.counts_out)
+    else:
+        raise SystemExit("word-count needs --output, or both --histogram-out and --counts-out")
 
 
 def _csv_load(args) -> None:
@@ -91,7 +97,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     p = jobs.add_parser("word-count", help="per-line histograms and global word counts")
     p.add_argument("--input", required=True)
     p.add_argument("--glob")
-    p.add_argument("--output", required=True)
+    p.add_argument("--output", help="one root for both outputs, written in a single job")
+    p.add_argument("--histogram-out", help="folder for the histograms (with --counts-out)")
+    p.add_argument("--counts-out", help="folder for the word counts (with --histogram-out)")
     p.set_defaults(run=_word_count)
 
     p = jobs.add_parser("csv-load", help="weather CSV lines into the typed weather table")

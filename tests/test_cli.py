@@ -17,6 +17,8 @@ def test_word_count_and_csv_load_from_the_command_line(spark, tmp_dir):
     assert counts == {"the: 2", "cat: 1", "Hi: 1", "hi: 1"}
     hist = sorted(r.value for r in spark.read.text(f"{tmp_dir}/wc/output=histogram").collect())
     assert hist == sorted(["{cat=1, the=2}", "{=1}", "{=1, Hi=1, hi=1}"])
+    main(["word-count", "--input", f"{tmp_dir}/in", "--histogram-out", f"{tmp_dir}/h", "--counts-out", f"{tmp_dir}/c"])
+    assert {r.value for r in spark.read.text(f"{tmp_dir}/c").collect()} == counts
 
     os.makedirs(f"{tmp_dir}/csv")
     with open(f"{tmp_dir}/csv/w.csv", "w") as f:
