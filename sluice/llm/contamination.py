@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.frames import table
 from sluice.llm.words import U, groups, mix
+from sluice.session import ship_package
 
 Q = 10
 EDITS_PERCENT = 8
@@ -178,6 +179,7 @@ def contaminated_passages(
     match nothing; repeated rows match on their own; other columns are ignored.  The benchmark is
     searched in blocks of BLOCK_CHARS, so what an executor holds does not grow with it.
     """
+    ship_package(docs.sparkSession)
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("binary").alias("text"))

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.session import fresh_dir, ship_package
+from sluice.session import fresh_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``data_dir``; executors get the package on the way."""
-    ship_package(spark)
+    """The Parquet table ``name`` of ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from sluice.llm.frames import table
 from sluice.llm.words import U, groups, mix
+from sluice.session import ship_package
 
-BITS = 15
-ROUNDS = 12
+BITS = 13
+#: Rounds from even proportions, and from the proportions found with one more language.
+ROUNDS, MORE_ROUNDS = 7, 3
 #: Texts handled together; each needs a row of 2**BITS counters.
-TEXTS = 128
+TEXTS = 512
 UNDETERMINED = "und"
 
 
@@ -36,8 +38,8 @@ def _letters() -> np.ndarray:
     return out
 
 
-def trigram_counts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, trigram, count) for each text's distinct trigrams, and whether a text has a letter.
+def trigrams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, trigram) of every letter trigram in order, and whether each text has a letter.
 
     Runs of other characters count as one blank; trigrams may span the blank between two words.
     """
@@ -48,15 +50,25 @@ def trigram_counts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, n
         parts = [(t or b"").decode("utf-8", "replace").replace("\x00", " ") for t in texts]
         code = np.frombuffer(("\x00".join(parts) + "\x00").encode("utf-32-le"), np.uint32)
         stop = code == 0
-    owner = np.cumsum(stop) - stop
     letter = _letters()[code]
-    keep = np.ones(len(letter), bool)
-    keep[1:] = (letter[1:] != 32) | (letter[:-1] != 32) | stop[:-1]
-    letter, owner = letter[keep].astype(np.uint64), owner[keep]
-    lettered = np.bincount(owner[letter != 32], minlength=len(texts)) > 0
+    blank = letter == 32
+    keep = ~blank
+    keep[1:] |= ~blank[:-1]
+    keep |= stop
+    place = np.flatnonzero(keep)
+    letter = letter[place].astype(np.uint64)
+    sizes = np.diff(np.searchsorted(place, np.flatnonzero(stop), "right"), prepend=0)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    lettered = np.bincount(owner, ~blank[place], len(texts)) > 0
     gram = (mix(letter[:-2] << U(42) | letter[1:-1] << U(21) | letter[2:]) >> U(64 - BITS)).astype(np.int64)
     same = owner[:-2] == owner[2:]
-    counts = np.bincount(owner[:-2][same] << BITS | gram[same], minlength=len(texts) << BITS)
+    return owner[:-2][same], gram[same], lettered
+
+
+def trigram_counts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, trigram, count) of each text's distinct trigrams, and whether each text has a letter."""
+    owner, gram, lettered = trigrams(texts)
+    counts = np.bincount(owner << BITS | gram, minlength=len(texts) << BITS)
     cell = np.flatnonzero(counts)
     return cell >> BITS, cell & ((1 << BITS) - 1), counts[cell], lettered
 
@@ -77,7 +89,8 @@ class MixtureModel:
         total = np.maximum(1, np.bincount(text, count, texts))
         chance = self.chance[gram]
         active = np.ones((texts, n), bool)
-        mixture, best = self._fit(chance, count, text, starts, used, total, active)
+        even = active / max(1, n)
+        mixture, best = self._fit(chance, count, text, starts, used, total, active, even, ROUNDS)
         for _ in range(n - 1):
             # Try without the weakest language of each text that has more than one left.
             weakest = np.where(active, mixture, 2).argmin(axis=1)
@@ -87,7 +100,7 @@ class MixtureModel:
             trial[~several] = active[~several]
             if not several.any():
                 break
-            less, value = self._fit(chance, count, text, starts, used, total, trial)
+            less, value = self._fit(chance, count, text, starts, used, total, trial, mixture, MORE_ROUNDS)
             accept = several & (best - value < np.log(total + 1) + 1)
             active[accept], mixture[accept], best[accept] = trial[accept], less[accept], value[accept]
             if not accept.any():
@@ -95,10 +108,11 @@ class MixtureModel:
         return mixture
 
     @staticmethod
-    def _fit(chance, count, text, starts, used, total, active):
-        mixture = active / active.sum(axis=1, keepdims=True)
+    def _fit(chance, count, text, starts, used, total, active, mixture, rounds):
+        """Proportions and log-likelihood after some rounds from ``mixture``, active languages only."""
+        mixture = np.where(active, np.maximum(mixture, 1e-3), 0)
         value = np.zeros(len(mixture))
-        for _ in range(ROUNDS):
+        for _ in range(rounds):
             joint = chance * mixture[text]
             evidence = joint.sum(axis=1)
             joint *= (count / evidence)[:, None]
@@ -118,18 +132,18 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mixt
         for batch in batches:
             texts, names = batch.column("text").to_pylist(), batch.column("lang").to_pylist()
             for low, high in groups(texts, rows=TEXTS):
-                text, gram, n, _ = trigram_counts(texts[low:high])
-                part = np.array(names[low:high], object)[text]
-                for name in set(part.tolist()):
-                    mine = part == name
-                    sums.setdefault(name, np.zeros(1 << BITS))
-                    sums[name] += np.bincount(gram[mine], n[mine], 1 << BITS)
+                text, gram, _ = trigrams(texts[low:high])
+                known, which = np.unique(np.array(names[low:high], object), return_inverse=True)
+                cells = np.bincount(which[text] << BITS | gram, minlength=len(known) << BITS)
+                for name, part in zip(known, cells.reshape(len(known), -1)):
+                    sums[name] = sums.get(name, 0) + part
         for name, total in sums.items():
             gram = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(gram)), pa.array(gram), pa.array(total[gram].astype(np.int64))], ["lang", "gram", "n"]
+                [pa.array([name] * len(gram)), pa.array(gram), pa.array(total[gram])], ["lang", "gram", "n"]
             )
 
+    ship_package(docs.sparkSession)
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("binary").alias("text"))
     rows = rows.where("lang IS NOT NULL AND text IS NOT NULL").mapInArrow(count, "lang string, gram long, n long")
     found = rows.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()  # at most languages x trigrams
@@ -146,6 +160,7 @@ def languages(docs: DataFrame, model: MixtureModel, *, id_col: str = "doc_id", t
     learnt, is ``und`` with score 0 and an empty mixture.  Of equal proportions the language first
     in the alphabet wins.  Repeated rows and null ids each get a row; other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

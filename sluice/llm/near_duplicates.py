@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.frames import connected_components, stored, table
 from sluice.llm.words import U, mix, shingle_sets
+from sluice.session import ship_package
 
 UNIVERSE_BITS = 20
 #: Chance that a pair exactly at the threshold shares no band.
@@ -68,6 +69,7 @@ def near_duplicates(
     repeated rows each get their row; a null id keeps a null component and is kept.  Other
     columns are ignored.
     """
+    ship_package(docs.sparkSession)
     bands, rows = banding(percent)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
 

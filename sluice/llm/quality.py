@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.frames import stored, table
 from sluice.llm.words import groups, word_hashes
+from sluice.session import ship_package
 
 #: Labelled rows used for fitting, chosen by a hash of their id; statistics of 32 bins need no more.
 TRAINING_ROWS = 60_000
@@ -214,6 +215,7 @@ def quality_scores(
     Labels other than 0 and 1 are ignored; without labels, or with only one kind, every text gets
     their mean (0.5 without any).  Repeated rows are scored alike; other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     measured = stored(text_features(docs, id_col=id_col, text_col=text_col), "features")
     model = docs.sparkSession.sparkContext.broadcast(fit(measured, labels, label_col, id_col))
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sluice.llm.frames import table
 from sluice.llm.pretokens import pieces, slices
 from sluice.llm.words import groups
+from sluice.session import ship_package
 
 #: Entries of each memory of a Python worker: encoded pieces, last tokens of prefixes, token pairs.
 KEPT = 600_000
@@ -200,15 +201,20 @@ def transducer(model: str) -> Transducer:
     return Transducer(model)
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_and_decode(
+    docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = False
+) -> DataFrame:
     """(id, ids, decoded) per row: packed token ids, and the text that they decode to.
 
+    ``keep_text`` adds the text itself, for comparison.
+
     ``vocabulary`` is the path of a byte-level BPE vocabulary in JSON; its text is sent to the
     executors.  ``ids`` holds little-endian unsigned 32-bit integers.  The vocabulary's special
     strings become their own ids wherever they occur.  A null text counts as empty and gives empty
     ids; invalid UTF-8 is read as replacement characters; ids may repeat or be null; other columns
     are ignored.
     """
+    ship_package(docs.sparkSession)
     with open(vocabulary, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -219,13 +225,18 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, *, id_col: str = "doc_id
             for low, high in groups(texts, 4 << 20):
                 ids = [coder.encode((t or b"").decode("utf-8", "replace")) for t in texts[low:high]]
                 decoded = [coder.decode(i) for i in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(low, high - low), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
-                    ["id", "ids", "decoded"],
-                )
+                columns = {
+                    "id": batch.column("id").slice(low, high - low),
+                    "ids": pa.array(ids, pa.binary()),
+                    "decoded": pa.array(decoded, pa.string()),
+                }
+                if keep_text:
+                    columns["text"] = batch.column("text").slice(low, high - low)
+                yield pa.RecordBatch.from_pydict(columns)
 
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    return docs.mapInArrow(run, "id long, ids binary, decoded string").withColumnRenamed("id", id_col)
+    found = docs.mapInArrow(run, "id long, ids binary, decoded string" + ", text binary" * keep_text)
+    return found.withColumnRenamed("id", id_col)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

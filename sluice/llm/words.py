@@ -46,7 +46,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, 2**bits of each."""
     inverse = pow(_BASE, -1, 1 << 64)
     out = []
@@ -64,7 +64,7 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """
     space, value = _tables()
     data = np.frombuffer(b"\n".join(t or b"" for t in texts) + b"\n", np.uint8)
-    power, inverse = _powers(max(21, (len(data) - 1).bit_length()))
+    power, inverse = powers(max(21, (len(data) - 1).bit_length()))
     blank = space[data]
     edge = np.flatnonzero(np.diff(blank, prepend=True))
     starts, ends = edge[::2], edge[1::2]
