@@ -133,7 +133,8 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
                 ["id", "cluster", "block", "blocks", "shingles"],
             )
 
-    rows = docs.join(clusters, "id").select("id", "cluster", "block", "blocks", "text")
+    # Clusters grow with the corpus, so they are never broadcast.
+    rows = docs.join(clusters.hint("merge"), "id").select("id", "cluster", "block", "blocks", "text")
     rows = rows.mapInArrow(sets, "id long, cluster long, block int, blocks int, shingles binary")
     # Every pair of blocks meets in one tile; a cluster of one block is a single tile.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
