@@ -12,29 +12,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.contamination import contaminated_passages
+from sluice.llm.contamination import without_passages
 from sluice.llm.frames import stored, table
 from sluice.llm.near_duplicates import near_duplicates
-from sluice.llm.quality import quality_scores
+from sluice.llm.quality import fit_to_texts, scored
 from sluice.llm.repeated_text import remove_repeats
 from sluice.llm.tokens import encode_and_decode
 
 #: Bytes from which a repeated passage is removed; fifty words have more.
 REPEATED_BYTES = 160
-#: Column of shortened texts, named so that no column of the documents is likely to clash.
-REST = "text without repeats"
+#: Working column, named so that no column of the documents is likely to clash.
+SCORE = "quality score of the text"
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model, fitted to the ``labels`` table, finds poor."""
-    scores = quality_scores(docs, table(spark, data_dir, "labels"))
-    return docs.join(scores.where("score < 0.5").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    model = fit_to_texts(docs, table(spark, data_dir, "labels"))
+    return scored(docs, model, SCORE).where(F.col(SCORE) >= 0.5).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of exact and near copies."""
     copies = near_duplicates(docs, words=5, percent=80).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,18 +42,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A character that a cut would split goes with the passage.
     """
-    cut = remove_repeats(docs, length=REPEATED_BYTES).where(F.size("spans") > 0)
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = cut.select("doc_id", text.alias(REST)).dropDuplicates(["doc_id"])
-    rest = docs.join(cut, "doc_id", "left").where(F.col(REST).isNull() | (F.trim(REST) != ""))
-    changed = {"text": F.coalesce(REST, "text"), "n_chars": F.coalesce(F.length(REST).cast("long"), "n_chars")}
-    return rest.select([changed[c].alias(c) if c in changed else c for c in docs.columns])
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
+    found = remove_repeats(docs, length=REPEATED_BYTES, carry=others)
+    whole = F.size("spans") == 0
+    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
+    found = found.withColumn("text", F.when(whole, F.col("kept").cast("string")).otherwise(rest)).where(whole | (F.trim("text") != ""))
+    changed = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select([changed.get(c, F.col("carried")[c]).alias(c) for c in docs.columns])
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table."""
-    leaks = contaminated_passages(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without_passages(docs, table(spark, data_dir, "benchmark"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

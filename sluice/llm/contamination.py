@@ -12,7 +12,9 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,6 +169,39 @@ class Passages:
                     yield text, k, int(a) + at, int(a) + at + int(self.length[k])
 
 
+def _indexes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[Broadcast]:
+    """The benchmark's index in blocks of about BLOCK_CHARS, sent to the executors one by one."""
+    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).cast("binary").alias("text"))
+    items = items.where("text IS NOT NULL")
+    blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(Passages([(r.item, bytes(r.text)) for r in rows]))
+
+
+def without_passages(
+    docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark passage, in one pass and no shuffle."""
+    ship_package(docs.sparkSession)
+    for index in _indexes(benchmark, item_col, item_text_col):
+        docs = docs.where(_is_clean(index)(F.col(text_col).cast("string").cast("binary")))
+    return docs
+
+
+def _is_clean(index: Broadcast):
+    """A column function: does a text hold none of the index's passages?"""
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        found, out = texts.tolist(), np.ones(len(texts), bool)
+        for low, high in groups(found):
+            out[[low + hit[0] for hit in index.value.search(found[low:high])]] = False
+        return pd.Series(out)
+
+    return clean
+
+
 def contaminated_passages(
     docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text",
@@ -180,15 +215,9 @@ def contaminated_passages(
     searched in blocks of BLOCK_CHARS, so what an executor holds does not grow with it.
     """
     ship_package(docs.sparkSession)
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("binary").alias("text"))
-    items = items.where("text IS NOT NULL")
-    blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
     found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(Passages([(r.item, bytes(r.text)) for r in rows]))
+    for index in _indexes(benchmark, item_col, item_text_col):
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,11 +198,37 @@ def text_features(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     return docs.mapInArrow(run, "id long, features array<float>")
 
 
+def scored(docs: DataFrame, model: AdditiveModel, column: str, *, text_col: str = "text") -> DataFrame:
+    """``docs`` with the model's score of every whole text as ``column``, in one pass and no shuffle."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        found = texts.tolist()
+        parts = [shared.value.score(features(found[low:high])) for low, high in groups(found)]
+        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+
+    return docs.withColumn(column, score(F.col(text_col).cast("string").cast("binary")))
+
+
+def fit_to_texts(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> AdditiveModel:
+    """A model from the labelled documents alone, measuring no other text."""
+    ship_package(docs.sparkSession)
+    sample = _sample(labels, label_col, id_col)
+    labelled = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample.select("id")), "id", "left_semi")
+    return fit(text_features(labelled, id_col="id"), labels, label_col, id_col)
+
+
+def _sample(labels: DataFrame, label_col: str, id_col: str) -> DataFrame:
+    """(id, label) of at most TRAINING_ROWS labelled rows in the order of an id hash."""
+    rows = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
+    return rows.where("id IS NOT NULL AND label IN (0, 1)").orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
+
+
 def fit(measured: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id") -> AdditiveModel:
-    """A model of a 0/1 label, from at most TRAINING_ROWS labelled rows in the order of an id hash."""
-    sample = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
-    sample = sample.where("id IS NOT NULL AND label IN (0, 1)").orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS)
-    rows = measured.join(F.broadcast(sample), "id").select("features", "label").orderBy("id").limit(2 * TRAINING_ROWS).toArrow()
+    """A model of a 0/1 label, from a bounded sample of labelled rows."""
+    rows = measured.join(F.broadcast(_sample(labels, label_col, id_col)), "id").select("features", "label").orderBy("id").limit(2 * TRAINING_ROWS).toArrow()
     x = np.array(rows.column("features").to_pylist(), np.float32).reshape(-1, len(FEATURES))
     return AdditiveModel(x, rows.column("label").to_numpy().astype(float))
 

@@ -64,24 +64,27 @@ def _segments(least: np.ndarray, wanted: np.ndarray, length: int) -> tuple[np.nd
     return head, np.minimum(tail, head + length - 1)
 
 
-def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
-    """(id, n_bytes, spans, kept) per row: the text without passages that a smaller id also has.
+def remove_repeats(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """(id, n_bytes, spans, kept, carried) per row: the text without passages that a smaller id also has.
 
     A byte goes if some ``length`` bytes around it also occur in a row with a smaller id; passages may
     overlap and are judged on the input.  ``spans`` are the removed (start, end) byte ranges, longest
     possible, and ``kept`` the remaining bytes.  Repeats inside one text stay.  Null, empty and shorter
     texts lose nothing; rows that share an id count as one document; a row with a null id is left
-    alone.  Other columns are ignored.
+    alone.  The columns named in ``carry`` are returned unchanged in the struct ``carried``, others are
+    ignored.
     """
     if length < 16:
         raise ValueError("passages need at least 16 bytes")
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"))
-    segments = stored(_repeated_segments(docs, length), "segments")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"), F.struct(F.lit(True).alias("is_row"), *carry).alias("carried"))
+    segments = stored(_repeated_segments(docs.select("id", "text"), length), "segments")
     distinct = segments.groupBy("mark", "hash").agg(F.min("id").alias("id"), F.first("data").alias("data"))
     firsts = _first_documents(stored(distinct, "distinct-segments"), length)
     # Passages of a segment that an earlier document has.
-    taken = segments.select("id", "start", "mark", "hash").join(firsts, ["mark", "hash"])
+    taken = segments.select("id", "start", "mark", "hash").join(firsts.hint("merge"), ["mark", "hash"])
     taken = taken.select("id", F.struct("start", F.transform("firsts", lambda f: f < F.col("id")).alias("taken")).alias("part"))
     taken = taken.where(F.exists("part.taken", lambda t: t)).groupBy("id").agg(F.collect_list("part").alias("parts"))
 
@@ -106,13 +109,16 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                 spans.append([{"start": a, "end": b} for a, b in zip(turn[::2], turn[1::2])])
                 kept.append(data[~gone].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(t) for t in texts], pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())],
-                ["id", "n_bytes", "spans", "kept"],
+                [batch.column("id"), pa.array([len(t) for t in texts], pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary()), batch.column("carried")],
+                ["id", "n_bytes", "spans", "kept", "carried"],
             )
 
     span = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    found = docs.join(taken, "id", "left").select("id", "text", "parts")
-    return found.mapInArrow(remove, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary").withColumnRenamed("id", id_col)
+    # What is taken grows with the corpus, so it is never broadcast.
+    found = docs.join(taken.hint("merge"), "id", "left").select("id", "text", "parts", "carried")
+    schema = "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary, carried "
+    found = found.mapInArrow(remove, schema + docs.schema["carried"].dataType.simpleString())
+    return found.withColumn("carried", F.col("carried").dropFields("is_row") if carry else F.lit(None)).withColumnRenamed("id", id_col)
 
 
 def _repeated_segments(docs: DataFrame, length: int) -> DataFrame:
@@ -147,8 +153,8 @@ def _repeated_segments(docs: DataFrame, length: int) -> DataFrame:
     docs = docs.where("id IS NOT NULL")
     marked = docs.mapInArrow(marks, "id long, mark long")
     shared = marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    wanted = marked.join(shared, "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
-    return docs.join(wanted, "id").select("id", "text", "marks").mapInArrow(cut, "mark long, hash long, id long, start long, data binary")
+    wanted = marked.join(shared.hint("merge"), "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
+    return docs.join(wanted.hint("merge"), "id").select("id", "text", "marks").mapInArrow(cut, "mark long, hash long, id long, start long, data binary")
 
 
 def _first_documents(segments: DataFrame, length: int) -> DataFrame:
