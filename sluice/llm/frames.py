@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sluice.session import fresh_dir
 
+#: Whether Spark removes a query's shuffle files when the query ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir``."""
@@ -17,11 +20,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
     Later steps then start from files that every executor can read, so a lost executor costs
-    a reread and not a recomputation.
+    a reread and not a recomputation.  The shuffle files behind it have served their purpose and are
+    removed at once, so a job of many steps needs the disk of its largest step.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -82,7 +82,7 @@ def remove_repeats(
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"), F.struct(F.lit(True).alias("is_row"), *carry).alias("carried"))
     segments = stored(_repeated_segments(docs.select("id", "text"), length), "segments")
     distinct = segments.groupBy("mark", "hash").agg(F.min("id").alias("id"), F.first("data").alias("data"))
-    firsts = _first_documents(stored(distinct, "distinct-segments"), length)
+    firsts = stored(_first_documents(distinct, length), "first-documents")
     # Passages of a segment that an earlier document has.
     taken = segments.select("id", "start", "mark", "hash").join(firsts.hint("merge"), ["mark", "hash"])
     taken = taken.select("id", F.struct("start", F.transform("firsts", lambda f: f < F.col("id")).alias("taken")).alias("part"))
@@ -114,6 +114,7 @@ def remove_repeats(
             )
 
     span = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    taken = stored(taken, "taken")
     # What is taken grows with the corpus, so it is never broadcast.
     found = docs.join(taken.hint("merge"), "id", "left").select("id", "text", "parts", "carried")
     schema = "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary, carried "
@@ -154,6 +155,7 @@ def _repeated_segments(docs: DataFrame, length: int) -> DataFrame:
     marked = docs.mapInArrow(marks, "id long, mark long")
     shared = marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
     wanted = marked.join(shared.hint("merge"), "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
+    wanted = stored(wanted, "marks")
     return docs.join(wanted.hint("merge"), "id").select("id", "text", "marks").mapInArrow(cut, "mark long, hash long, id long, start long, data binary")
 
 
