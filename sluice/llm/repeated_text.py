@@ -82,7 +82,7 @@ def remove_repeats(
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"), F.struct(F.lit(True).alias("is_row"), *carry).alias("carried"))
     segments = stored(_repeated_segments(docs.select("id", "text"), length), "segments")
     distinct = segments.groupBy("mark", "hash").agg(F.min("id").alias("id"), F.first("data").alias("data"))
-    firsts = stored(_first_documents(distinct, length), "first-documents")
+    firsts = stored(_first_documents(stored(distinct, "distinct-segments"), length), "first-documents")
     # Passages of a segment that an earlier document has.
     taken = segments.select("id", "start", "mark", "hash").join(firsts.hint("merge"), ["mark", "hash"])
     taken = taken.select("id", F.struct("start", F.transform("firsts", lambda f: f < F.col("id")).alias("taken")).alias("part"))
