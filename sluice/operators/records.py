@@ -117,15 +117,16 @@ def json_to_rows(
     """
     keys = dict(keys or {f.name: f.name.lower() for f in schema.fields})
     parsed = "__json"
-    json_schema = ", ".join(f"`{keys[f.name]}` VARIANT" for f in schema.fields)
-    json_schema += ", `_corrupt_record` STRING"
-    with_json = df.withColumn(parsed, F.from_json(F.col(column), json_schema, JSON_OPTIONS))
-    obj = F.col(parsed)
+    json_schema = ", ".join(f"`{keys[f.name]}`: VARIANT" for f in schema.fields)
+    # As the first of two array elements, an object followed by anything else breaks the array.
+    pair = F.from_json(F.concat(F.lit("["), F.col(column), F.lit(",{}]")), f"array<struct<{json_schema}>>", JSON_OPTIONS)
+    with_json = df.withColumn(parsed, pair)
+    obj = F.get(F.col(parsed), F.lit(0))
     # The JSON type of each field, computed once per row and read by several checks.
     type_cols = {f.name: f"__type_{i}" for i, f in enumerate(schema.fields)}
     for f in schema.fields:
         with_json = with_json.withColumn(type_cols[f.name], F.schema_of_variant(obj[keys[f.name]]))
-    malformed = obj.isNull() | obj["_corrupt_record"].isNotNull()
+    malformed = obj.isNull() | (F.size(parsed) != 2)
     typed, missing, bad = {}, [], []
     for f in schema.fields:
         raw = obj[keys[f.name]]

@@ -7,12 +7,11 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.records import MISSING_REQUIRED
-from sluice.session import run_time, ship_package
+from sluice.session import fresh_dir, run_time, ship_package
 
 
 def route_rows(df: DataFrame, error: str = "error") -> tuple[DataFrame, DataFrame]:
@@ -60,26 +59,18 @@ def kv_to_row(df: DataFrame, key: str, value: str, out: str = "row", error: str
 def fan_out(
     df: DataFrame,
     branches: Sequence[Callable[[DataFrame], object]],
-    storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
     work_dir: str | None = None,
 ) -> list[object]:
     """Feed one frame to several transform-and-sink branches, computing it once.
 
-    By default the frame is persisted for the branches and released afterwards; a lost
-    executor only costs a recomputation of its cached blocks.  With ``work_dir`` (a new folder
-    in shared storage) the frame is written there once instead and every branch reads that
-    copy: nothing is held in executor memory or local disk, and the lineage is cut, which
-    suits inputs far larger than the cluster's memory.
+    The frame is written once to ``work_dir``, a new folder in shared storage (by default below the
+    session's work folder), and every branch reads that copy.  Nothing is held in executor memory or
+    on local disks, and a lost executor costs a reread.
     """
-    if work_dir is not None:
-        df.write.parquet(work_dir)
-        shared = df.sparkSession.read.parquet(work_dir)
-        return [branch(shared) for branch in branches]
-    shared = df.persist(storage_level)
-    try:
-        return [branch(shared) for branch in branches]
-    finally:
-        shared.unpersist()
+    work_dir = work_dir or fresh_dir(df.sparkSession, "fan-out")
+    df.write.parquet(work_dir)
+    shared = df.sparkSession.read.schema(df.schema).parquet(work_dir)
+    return [branch(shared) for branch in branches]
 
 
 def _first_of_each_key(key: str):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sluice.session import ship_package
+from sluice.session import fresh_dir, ship_package
 
 # Name of the output that receives rows whose function raised.
 FAILED = "failed"
@@ -73,13 +73,19 @@ def _routed_schema(schema: StructType) -> StructType:
     return StructType(extra + list(schema.fields))
 
 
-def _route(fn, names, arrow_schema):
+class UndeclaredOutput(ValueError):
+    """A function chose an output that its caller did not declare."""
+
+
+def _route(fn, names, tags, arrow_schema):
     def run(batches):
         for batch in batches:
             out = []
             for row in batch.to_pylist():
                 try:
                     tag, item = fn(row)
+                    if tag not in tags:
+                        raise UndeclaredOutput(f"no output is called {tag!r}")
                     rec = _as_dict(item, names)
                     rec.update(output=tag, exception_type=None, element=None, message=None)
                 except Exception as exc:
@@ -105,19 +111,17 @@ def udf_multi_output(
 ) -> dict[str, DataFrame]:
     """Let ``fn`` pick a named output per row: it returns ``(tag, row)``.
 
-    A row whose call raises goes to the ``failed`` output with the exception class, the
+    A row whose call raises, or picks an output outside ``tags``, goes to the ``failed`` output with the exception class, the
     input row as JSON and the message.  The function runs once per row: the tagged rows are
-    written to ``work_dir`` when given (or cached otherwise) and each output is a filter of
+    written to ``work_dir``, by default a new shared work folder, and each output is a filter of
     them.  Returns ``{tag: frame}`` for every tag and for ``failed``.
     """
     ship_package(df.sparkSession)
     routed_schema = _routed_schema(schema)
-    routed = df.mapInArrow(_route(fn, schema.fieldNames(), to_arrow_schema(routed_schema)), routed_schema)
-    if work_dir is not None:
-        routed.write.parquet(work_dir)
-        routed = df.sparkSession.read.parquet(work_dir)
-    else:
-        routed = routed.persist()
+    routed = df.mapInArrow(_route(fn, schema.fieldNames(), frozenset(tags), to_arrow_schema(routed_schema)), routed_schema)
+    work_dir = work_dir or fresh_dir(df.sparkSession, "outputs")
+    routed.write.parquet(work_dir)
+    routed = df.sparkSession.read.parquet(work_dir)
     outputs = {t: routed.where(F.col("output") == t).select(*schema.fieldNames()) for t in tags}
     outputs[FAILED] = routed.where(F.col("output") == FAILED).select("exception_type", "element", "message")
     return outputs

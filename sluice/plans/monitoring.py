@@ -28,7 +28,7 @@ def load_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.lit("weather_csv").alias("load"), "error", "rows")
     )
     messages = (
-        parse_messages(table(spark, data_dir, "employee_messages", spread=True))
+        parse_messages(table(spark, data_dir, "employee_messages"))
         .where(F.col("error").isNotNull())
         .groupBy("error")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -75,15 +75,17 @@ def log_severity_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spellings such as ``warning``, ``WARN`` or `` ERROR`` rank below every level, so the
     exact-name filter never forwards them; ``canonical`` shows the level they were probably
-    meant as (trimmed, upper-cased, when that is a known level).
+    meant as (trimmed, upper-cased, ``WARN`` as WARNING and ``FATAL`` as CRITICAL, when that is a
+    known level).
     """
     entries = table(spark, data_dir, "log_entries").select("severity")
     counted = entries.groupBy("severity").agg(F.count(F.lit(1)).alias("entries"))
     cleaned = F.upper(F.trim(F.col("severity")))
+    cleaned = F.when(cleaned == "WARN", "WARNING").when(cleaned == "FATAL", "CRITICAL").otherwise(cleaned)
     return counted.select(
         "severity",
         "entries",
-        (severity_rank("severity") > 0).alias("ranked"),
+        F.coalesce(severity_rank("severity") > 0, F.lit(False)).alias("ranked"),
         F.when(severity_rank(cleaned) > 0, cleaned).alias("canonical"),
     )
 
@@ -91,12 +93,12 @@ def log_severity_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file of the word-count input: lines, empty lines, blank lines, lines without a
     letter, words, and the longest line in characters."""
-    lines = table(spark, data_dir, "text_lines", spread=True)
+    lines = table(spark, data_dir, "text_lines")
     value = F.col("value")
     return lines.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(value == "").alias("empty_lines"),
-        F.count_if((value != "") & (F.trim(value) == "")).alias("blank_lines"),
+        F.count_if((value != "") & value.rlike(r"^\s+\z")).alias("blank_lines"),
         F.count_if(~value.rlike(r"\p{L}")).alias("lines_without_letters"),
         F.sum(F.size(unicode_words(value))).alias("words"),
         F.max(F.length(value)).alias("longest_line"),
@@ -125,17 +127,19 @@ GROUP BY City, CAST(date_trunc('month', Date) AS DATE)
 """
 
 LOG_SEVERITY_SPELLINGS_SQL = """
-SELECT severity, count(*) AS entries,
-       coalesce(severity IN ('DEFAULT', 'DEBUG', 'INFO', 'NOTICE', 'WARNING', 'ERROR', 'CRITICAL', 'ALERT', 'EMERGENCY'), NULL) AS ranked,
-       CASE WHEN upper(trim(severity)) IN ('DEFAULT', 'DEBUG', 'INFO', 'NOTICE', 'WARNING', 'ERROR', 'CRITICAL', 'ALERT', 'EMERGENCY')
-            THEN upper(trim(severity)) END AS canonical
-FROM log_entries GROUP BY severity
+WITH levels AS (SELECT unnest(['DEFAULT', 'DEBUG', 'INFO', 'NOTICE', 'WARNING', 'ERROR', 'CRITICAL', 'ALERT', 'EMERGENCY']) AS level),
+meant AS (
+  SELECT severity, count(*) AS entries,
+         CASE upper(trim(severity)) WHEN 'WARN' THEN 'WARNING' WHEN 'FATAL' THEN 'CRITICAL' ELSE upper(trim(severity)) END AS cleaned
+  FROM log_entries GROUP BY severity)
+SELECT severity, entries, severity IS NOT NULL AND severity IN (SELECT level FROM levels) AS ranked, level AS canonical
+FROM meant LEFT JOIN levels ON cleaned = level
 """
 
 TEXT_FILE_PROFILE_SQL = """
 SELECT source_path, count(*) AS lines,
        count(*) FILTER (WHERE value = '') AS empty_lines,
-       count(*) FILTER (WHERE value <> '' AND trim(value) = '') AS blank_lines,
+       count(*) FILTER (WHERE regexp_full_match(value, '\\s+')) AS blank_lines,
        count(*) FILTER (WHERE NOT regexp_matches(value, '\\p{L}')) AS lines_without_letters,
        sum(len(regexp_extract_all(value, '\\p{L}+'))) AS words,
        max(length(value)) AS longest_line

@@ -12,7 +12,7 @@ from sluice.operators.records import WEATHER_HEADER, csv_to_rows, drop_header, e
 from sluice.operators.routing import error_records, fan_out, route_rows
 from sluice.plans import CANNED_RUN_AT, table
 from sluice.session import fresh_dir, run_time
-from sluice.sinks.tables import dead_letter_sink, read_table, table_append, table_write_empty
+from sluice.sinks.tables import TableNotEmptyError, dead_letter_sink, read_table, table_append, table_write_empty
 
 WEATHER_COLUMNS = [f.name for f in schemas.WEATHER.fields]
 
@@ -128,9 +128,21 @@ def weather_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_table_write_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the accepted rows into a new table through the empty-table guard; return it."""
-    target = fresh_dir(spark, "weather-guarded")
+    """Try the guarded write on a copy of the filled weather table, which must refuse it and stay as it
+    was, then write the accepted rows into a new table and return that."""
     accepted = route_rows(classify(_lines(spark, data_dir)))[0]
+    filled = fresh_dir(spark, "weather-filled")
+    table_append(table(spark, data_dir, "weather_loaded"), filled, schemas.WEATHER)
+    before = read_table(spark, filled, schemas.WEATHER).count()
+    try:
+        table_write_empty(accepted, filled, schemas.WEATHER)
+    except TableNotEmptyError:
+        pass
+    else:
+        raise AssertionError("the guard let a write into a filled table pass")
+    if read_table(spark, filled, schemas.WEATHER).count() != before:
+        raise AssertionError("a refused write changed the table")
+    target = fresh_dir(spark, "weather-guarded")
     table_write_empty(accepted, target, schemas.WEATHER)
     return read_table(spark, target, schemas.WEATHER)
 

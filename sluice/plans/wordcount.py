@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from sluice.operators import text as T
 from sluice.operators.routing import fan_out
 from sluice.plans import table
 from sluice.session import fresh_dir
+from sluice.sinks.files import filesystem_for
 from sluice.sinks.text import text_sink
 
 # --- jobs --------------------------------------------------------------------------------
@@ -20,22 +20,22 @@ def job_word_count(lines: DataFrame, out_root: str, column: str = "value") -> di
 
     ``out_root/output=histogram`` gets one rendered histogram per input line (ASCII tokens,
     counted per line) and ``out_root/output=counts`` one ``word: n`` line per distinct word
-    (Unicode words, counted over everything).  The input is read once: it is cached for the
-    two branches, which are written by a single partitioned write and commit together.
-    Returns the two folders.
+    (Unicode words, counted over everything).  The input is computed once, into the shared work
+    folder, and both outputs are written by a single partitioned write that commits together.
+    An empty input gives two empty folders.  Returns the two folders.
     """
-    shared = lines.select(column).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        histograms = T.format_histogram(T.line_word_histogram(shared, column)).select(
-            F.lit("histogram").alias("output"), F.col("histogram").alias("value")
-        )
-        counts = T.format_counts(T.global_word_counts(shared, column)).select(
-            F.lit("counts").alias("output"), "value"
-        )
-        both = histograms.unionByName(counts)
-        both.write.partitionBy("output").option("lineSep", "\n").text(out_root)
-    finally:
-        shared.unpersist()
+    spark = lines.sparkSession
+    copy = fresh_dir(spark, "word-count-input")
+    lines.select(column).write.parquet(copy)
+    shared = spark.read.schema(lines.select(column).schema).parquet(copy)
+    histograms = T.format_histogram(T.line_word_histogram(shared, column)).select(
+        F.lit("histogram").alias("output"), F.col("histogram").alias("value")
+    )
+    counts = T.format_counts(T.global_word_counts(shared, column)).select(F.lit("counts").alias("output"), "value")
+    histograms.unionByName(counts).write.partitionBy("output").option("lineSep", "\n").text(out_root)
+    files, path = filesystem_for(out_root)
+    for output in ("histogram", "counts"):
+        files.create_dir(f"{path.rstrip('/')}/output={output}", recursive=True)
     root = out_root.rstrip("/")
     return {"histogram": f"{root}/output=histogram", "counts": f"{root}/output=counts"}
 
@@ -66,7 +66,7 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def unicode_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence of every line, with its 1-based position in the line."""
-    lines = table(spark, data_dir, "text_lines", spread=True).select("source_path", "line_no", "value")
+    lines = table(spark, data_dir, "text_lines").select("source_path", "line_no", "value")
     return T.tokenize_unicode(lines).select(
         "source_path", "line_no", F.col("pos").cast("int").alias("pos"), "word"
     )
@@ -74,12 +74,12 @@ def unicode_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every distinct word over all text lines."""
-    return T.global_word_counts(table(spark, data_dir, "text_lines", spread=True))
+    return T.global_word_counts(table(spark, data_dir, "text_lines"))
 
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global word counts over the document corpus (whole texts; null text adds nothing)."""
-    return T.global_word_counts(table(spark, data_dir, "documents", spread=True), "text")
+    return T.global_word_counts(table(spark, data_dir, "documents"), "text")
 
 
 def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     Grouping on ``(source_path, word)`` spreads a very large file over many reducers, and the
     partial aggregate collapses its repeats before the shuffle.
     """
-    lines = table(spark, data_dir, "text_lines", spread=True)
+    lines = table(spark, data_dir, "text_lines")
     occ = lines.select("source_path", F.explode(T.unicode_words("value")).alias("word"))
     return occ.groupBy("source_path", "word").agg(F.count(F.lit(1)).alias("n"))
 
@@ -100,7 +100,7 @@ def word_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ascii_line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's ASCII-letter tokens, inner empty tokens kept."""
-    lines = table(spark, data_dir, "text_lines", spread=True)
+    lines = table(spark, data_dir, "text_lines")
     return T.tokenize_ascii(lines).select("source_path", "line_no", "tokens")
 
 
@@ -109,7 +109,7 @@ def nonempty_ascii_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     token list (empty tokens are counted for the place but not returned).  The outer explode
     keeps the optimizer from inferring a filter that would tokenize every line twice; the
     empty-token filter also drops its NULL rows."""
-    lines = table(spark, data_dir, "text_lines", spread=True)
+    lines = table(spark, data_dir, "text_lines")
     tokens = T.tokenize_ascii(lines).select(
         "source_path", "line_no", F.posexplode_outer("tokens").alias("pos", "token")
     )
@@ -124,7 +124,7 @@ def line_histogram_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     ``inline_outer`` plus a NULL filter drops lines without tokens; a plain ``inline`` would
     make the optimizer add a size filter that evaluates the whole histogram a second time.
     """
-    lines = table(spark, data_dir, "text_lines", spread=True)
+    lines = table(spark, data_dir, "text_lines")
     counted = T.line_word_histogram(lines)
     entries = counted.select("source_path", "line_no", F.inline_outer("counts"))
     return entries.where(F.col("token").isNotNull())
@@ -132,7 +132,7 @@ def line_histogram_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_word_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's token histogram rendered as ``{a=1, b=2}``."""
-    lines = table(spark, data_dir, "text_lines", spread=True)
+    lines = table(spark, data_dir, "text_lines")
     return T.format_histogram(T.line_word_histogram(lines)).select(
         "source_path", "line_no", "histogram"
     )
@@ -141,14 +141,14 @@ def line_word_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_folder_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every line value to a folder of text shards and return the lines read back."""
     out = fresh_dir(spark, "text-folder")
-    text_sink(table(spark, data_dir, "text_lines", spread=True), out)
+    text_sink(table(spark, data_dir, "text_lines"), out)
     return read_text_folder(spark, out).select("value")
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the two-output word-count job and return every line it wrote, tagged by output."""
     out = fresh_dir(spark, "word-count")
-    job_word_count(table(spark, data_dir, "text_lines", spread=True), out)
+    job_word_count(table(spark, data_dir, "text_lines"), out)
     return read_text_folder(spark, out).select("output", "value")
 
 

@@ -98,8 +98,9 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
         out.write(buf.getvalue())
     try:
         sc.addPyFile(target)
-    except Exception:
+    except Exception as error:
         # Spark refuses a second file of the same name in one application (after a module
         # reload, say); the copy shipped first is then still in place.
-        pass
+        if "already" not in str(error):
+            raise
     _SHIPPED.add(key)

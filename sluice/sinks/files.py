@@ -45,15 +45,31 @@ def is_committed(folder: str) -> bool:
     return filesystem.get_file_info(posixpath.join(path, "_SUCCESS")).type == fs.FileType.File
 
 
+def committed_attempt(folder: str, result: str = "") -> str | None:
+    """The subfolder of ``folder`` in which a Spark write (of ``result`` below it) has committed, if any.
+
+    A step that writes to a new subfolder per attempt can thus be repeated after a stop without
+    removing what an unfinished attempt left behind.
+    """
+    from pyarrow import fs
+
+    filesystem, path = filesystem_for(folder)
+    for info in sorted(filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True)), key=lambda i: i.path):
+        attempt = f"{folder.rstrip('/')}/{info.base_name}"
+        if info.type == fs.FileType.Directory and is_committed(f"{attempt}/{result}".rstrip("/")):
+            return attempt
+    return None
+
+
 def copy_one(src_uri: str, dest_uri: str) -> str:
-    """Copy one file to ``dest_uri`` unless a complete copy is already there."""
+    """Copy one file to ``dest_uri`` unless its very bytes are already there."""
     from pyarrow import fs
 
     sfs, src = filesystem_for(src_uri)
     dfs, dst = filesystem_for(dest_uri)
     s_info, d_info = sfs.get_file_info(src), dfs.get_file_info(dst)
     done = d_info.type == fs.FileType.File and (
-        s_info.type == fs.FileType.NotFound or s_info.size == d_info.size
+        s_info.type == fs.FileType.NotFound or s_info.size == d_info.size and _same_bytes(sfs, src, dfs, dst)
     )
     if not done:
         if s_info.type != fs.FileType.File:
@@ -73,6 +89,14 @@ def copy_one(src_uri: str, dest_uri: str) -> str:
     return "copied"
 
 
+def _same_bytes(sfs, src: str, dfs, dst: str) -> bool:
+    with sfs.open_input_stream(src, compression=None) as a, dfs.open_input_stream(dst, compression=None) as b:
+        while True:
+            x, y = a.read(COPY_CHUNK), b.read(COPY_CHUNK)
+            if x != y or not x:
+                return x == y
+
+
 def _copy_batches():
     def run(batches):
         for pdf in batches:

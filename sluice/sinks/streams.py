@@ -1,12 +1,17 @@
-"""Streaming sinks: exactly-once appends to file tables."""
+"""Streaming sinks: exactly-once appends to file tables that batch loads share."""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sluice.sinks.tables import conform
+from sluice.session import fresh_dir
+from sluice.sinks.files import committed_attempt, filesystem_for
+from sluice.sinks.tables import conform, is_path
 
 
 def start_stream(writer, trigger: str | None):
@@ -16,6 +21,38 @@ def start_stream(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def append_once(batch: DataFrame, table: str, name: str, format: str = "parquet") -> None:
+    """Append ``batch`` to the folder ``table`` unless the batch called ``name`` is there already.
+
+    The batch is first written to a hidden folder of its own and, once that write is committed, its
+    files are renamed into the table.  A replay of the batch finds the committed folder and renames
+    what is left in it, so rows are neither lost nor doubled.  The table stays a plain folder that
+    batch writers append to and that any reader lists as it is.
+    """
+    from pyarrow import fs
+
+    steps = f"{table.rstrip('/')}/_staged/{name}"
+    attempt = committed_attempt(steps)
+    if attempt is None:
+        attempt = f"{steps}/{uuid.uuid4().hex}"
+        batch.write.format(format).save(attempt)
+    files, root = filesystem_for(table)
+    for info in files.get_file_info(fs.FileSelector(filesystem_for(attempt)[1])):
+        if info.base_name.startswith("part-"):
+            files.move(info.path, f"{root.rstrip('/')}/{info.base_name}")
+
+
+def stream_name(checkpoint: str) -> str:
+    """A name for the stream that keeps its progress in ``checkpoint``, the same after a restart."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
+def require_folder(table: str) -> None:
+    """Refuse catalog names: a stream appends to the folder that holds a table's files."""
+    if not is_path(table):
+        raise ValueError(f"a stream appends to a folder; pass the location of {table!r} instead of its name")
+
+
 def stream_table_append(
     stream: DataFrame,
     table: str,
@@ -27,18 +64,18 @@ def stream_table_append(
 ) -> StreamingQuery:
     """Continuously append a stream to the file table at ``table`` with a checkpoint.
 
-    The file sink records each committed micro-batch in the table's ``_spark_metadata`` log,
-    so a restart from ``checkpoint`` neither duplicates nor loses rows, and batch readers see
-    only committed files.  The table is created on the first batch.  The folder belongs to the
-    stream: batch appends into it would be invisible to readers of the log.
+    Every micro-batch is appended once (:func:`append_once`), also after a restart.  The folder may
+    hold rows already, and batch loads may go on appending to it.  The table is created on the
+    first batch.  Catalog names are refused.
     """
+    require_folder(table)
     out = conform(stream, schema) if schema is not None else stream
-    writer = (
-        out.writeStream.format(format)
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table)
-    )
+    name = stream_name(checkpoint)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch, table, f"{name}-{batch_id}", format)
+
+    writer = out.writeStream.foreachBatch(append).outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     return start_stream(writer, trigger).start()
@@ -66,26 +103,30 @@ def stream_fan_out(
 ) -> StreamingQuery:
     """Feed every micro-batch of ``stream`` to several branches, computing it once.
 
-    Each branch is called as ``branch(batch, batch_id)`` on the cached batch.  A batch is
-    committed to ``checkpoint`` only after every branch returned, and a restart replays an
-    unfinished batch to all branches, so each branch must be idempotent for a batch id (write
-    to a folder named by it, or skip what it already committed).
+    Each branch is called as ``branch(batch, batch_id)`` on a copy of the batch in the shared work
+    folder.  A batch is committed to ``checkpoint`` only after every branch returned, and a restart
+    replays an unfinished batch to all branches, so each branch must be idempotent for a batch id
+    (as :func:`append_once` is).
     """
-    from pyspark import StorageLevel
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        shared = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for branch in branches:
-                branch(shared, batch_id)
-        finally:
-            shared.unpersist()
+        path = fresh_dir(batch.sparkSession, f"batch-{batch_id}")
+        batch.write.parquet(path)
+        shared = batch.sparkSession.read.schema(batch.schema).parquet(path)
+        for branch in branches:
+            branch(shared, batch_id)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return start_stream(writer, trigger).start()
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for drain-and-stop queries to finish; raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
+    """Wait until all queries have ended; when one fails, stop the others and raise its error."""
+    left = list(queries)
+    try:
+        while left:
+            left = [q for q in left if not q.awaitTermination(1)]
+    except Exception:
+        for q in left:
+            q.stop()
+        raise

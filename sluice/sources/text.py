@@ -15,7 +15,6 @@ def text_scan(
     paths: str | Sequence[str],
     glob: str | None = None,
     recursive: bool = False,
-    ignore_corrupt: bool = False,
 ) -> DataFrame:
     """``(path, value)``: one row per line of every file, terminators removed.
 
@@ -29,8 +28,6 @@ def text_scan(
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if ignore_corrupt:
-        reader = reader.option("ignoreCorruptFiles", "true")
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = reader.text(paths)
     return df.select(
@@ -47,9 +44,7 @@ def compressed_scan(
 ) -> DataFrame:
     """Read gzip (or other Hadoop-codec) text files as lines, choosing the codec by extension.
 
-    A damaged archive is skipped from the point where it breaks instead of failing the scan;
-    the file routing reports such files, and readers that need whole files only join against
-    its list of complete ones.
+    A damaged archive fails the scan; the file routing reports such files beforehand.
     """
-    df = text_scan(spark, paths, glob, recursive, ignore_corrupt=True)
+    df = text_scan(spark, paths, glob, recursive)
     return df.withColumn("value", F.make_valid_utf8("value"))

@@ -1,9 +1,8 @@
 """Continuous loads of message and CSV streams into typed tables, with dead letters.
 
-Each load runs two checkpointed queries over the same source, one appending accepted rows to
-the target and one appending failures to the dead-letter table, so both sinks are
-exactly-once.  Error rows of a micro-batch carry that batch's processing time unless a fixed
-run time is given.
+Each load is one checkpointed query: a micro-batch is read and parsed once, and its accepted rows
+and its failures are each appended once, to tables that batch loads may share.  Error rows of a
+micro-batch carry that batch's processing time unless a fixed run time is given.
 """
 
 from __future__ import annotations
@@ -19,8 +18,8 @@ from sluice.plans.employees import parse_messages
 from sluice.plans.weather import classify
 from sluice.plans import CANNED_RUN_AT, table_path
 from sluice.session import fresh_dir
-from sluice.sinks.streams import await_all, stream_table_append
-from sluice.sinks.tables import read_table
+from sluice.sinks.streams import append_once, await_all, require_folder, stream_fan_out, stream_name, stream_table_append
+from sluice.sinks.tables import conform, read_table
 from sluice.sources.streams import parquet_stream
 
 
@@ -33,13 +32,20 @@ def _load(
     at: datetime | None,
     trigger: str | None,
 ) -> list[StreamingQuery]:
-    ok, failed = route_rows(typed)
-    cp = checkpoint.rstrip("/")
-    queries = [stream_table_append(ok, target, schema, f"{cp}/rows", trigger)]
-    if error_table is not None:
-        errors = error_records(failed, ["value"], at)
-        queries.append(stream_table_append(errors, error_table, schemas.ERROR, f"{cp}/errors", trigger))
-    return queries
+    if error_table is None:
+        return [stream_table_append(route_rows(typed)[0], target, schema, checkpoint, trigger)]
+    require_folder(target)
+    require_folder(error_table)
+    name = stream_name(checkpoint)
+
+    def rows(batch: DataFrame, batch_id: int) -> None:
+        append_once(conform(route_rows(batch)[0], schema), target, f"{name}-{batch_id}")
+
+    def errors(batch: DataFrame, batch_id: int) -> None:
+        failed = error_records(route_rows(batch)[1], ["value"], at)
+        append_once(conform(failed, schemas.ERROR), error_table, f"{name}-{batch_id}-errors")
+
+    return [stream_fan_out(typed, [rows, errors], checkpoint, trigger)]
 
 
 def job_json_stream_load(
@@ -80,30 +86,19 @@ def job_message_dedup(
     checkpoint: str,
     key: str = "message_id",
     trigger: str | None = "available",
-    max_redelivery_delay: str | None = None,
-    event_time: str = "publish_time",
 ) -> StreamingQuery:
     """Load each accepted message once, whatever the broker redelivers.
 
-    ``dropDuplicates`` keeps every seen ``key`` in the checkpointed state store, shuffled by key,
-    so a redelivery is dropped however late it comes and a restart loads nothing twice.  Copies
-    that arrive together are first collapsed inside each task's Arrow batches, so a message
-    redelivered in bulk does not pile onto the one reducer that owns its key.  The state grows
+    Messages are parsed and filtered first, which narrows them to their typed fields; copies are
+    identical, so it does not matter which one stays.  ``dropDuplicates`` keeps every seen ``key`` in
+    the checkpointed state store, shuffled by key, so a redelivery is dropped however late it comes and
+    a restart loads nothing twice.  Copies that arrive together are collapsed inside each task, so a
+    message redelivered in bulk does not pile onto the one reducer that owns its key.  The state grows
     with the number of distinct keys; a RocksDB state store keeps it off the heap.
-
-    When redeliveries are known to come within ``max_redelivery_delay`` (say ``"2 days"``) of
-    the message's ``event_time``, the state is bounded instead: a watermark of that delay lets
-    ``dropDuplicatesWithinWatermark`` forget keys once no copy can follow.  Copies arriving later
-    than that would load again, so leave it unset when no bound is known.
     """
-    pre = drop_repeats_in_batches(stream, key)
-    if max_redelivery_delay:
-        deduped = pre.withWatermark(event_time, max_redelivery_delay).dropDuplicatesWithinWatermark([key])
-    else:
-        deduped = pre.dropDuplicates([key])
-    parsed = parse_messages(deduped)
-    accepted = route_rows(parsed)[0].select(key, "publish_time", "Name", "Age")
-    return stream_table_append(accepted, target, None, checkpoint, trigger)
+    accepted = route_rows(parse_messages(stream))[0].select(key, "publish_time", "Name", "Age")
+    deduped = drop_repeats_in_batches(accepted, key).dropDuplicates([key])
+    return stream_table_append(deduped, target, None, checkpoint, trigger)
 
 
 # --- canned queries: the tables streamed from their Parquet files ------------------------------

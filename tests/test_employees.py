@@ -179,12 +179,55 @@ def test_batch_pre_dedup_keeps_one_row_per_key_and_all_keys(spark):
     assert [r.n for r in got if r.message_id == "hot"] == [0]
 
 
-def test_dedup_with_bounded_state(spark, sf001, tmp_dir):
-    landing, target, cp = (f"{tmp_dir}/{x}" for x in ("landing", "t", "cp"))
-    spark.read.parquet(f"{sf001}/employee_messages.parquet").write.parquet(landing)
-    await_all([L.job_message_dedup(parquet_stream(spark, landing), target, cp, max_redelivery_delay="7 days")])
-    ids = [r.message_id for r in read_table(spark, target).collect()]
-    assert len(ids) == len(set(ids))
+def test_dedup_loads_exactly_the_accepted_messages(spark, sf001, tmp_dir):
+    target = f"{tmp_dir}/t"
+    messages = spark.read.parquet(f"{sf001}/employee_messages.parquet")
+    await_all([L.job_message_dedup(parquet_stream(spark, f"{sf001}/employee_messages.parquet"), target, f"{tmp_dir}/cp")])
+    accepted = E.parse_messages(messages).where("error IS NULL").select("message_id").distinct()
+    got = sorted(r.message_id for r in read_table(spark, target).collect())
+    assert got == sorted(r.message_id for r in accepted.collect()) and got
+
+
+@pytest.mark.parametrize("order", ["batch first", "stream first"])
+def test_batch_and_stream_share_tables(spark, tmp_dir, order):
+    """Rows of both writers stay visible, each once, also after a restart of the stream."""
+    target, dead, landing, cp = (f"{tmp_dir}/{x}" for x in ("t", "d", "in", "cp"))
+
+    def batch():
+        E.job_json_load(spark.createDataFrame([('{"name":"Ada","age":1}',), ("junk",)], "value string"), target, dead, AT)
+
+    def stream():
+        await_all(L.job_json_stream_load(parquet_stream(spark, landing), target, cp, dead, AT))
+
+    spark.createDataFrame([('{"name":"Bo","age":2}',), ("[]",)], "value string").write.parquet(landing)
+    for step in (batch, stream) if order == "batch first" else (stream, batch):
+        step()
+    stream()
+    assert sorted(r.Name for r in spark.read.parquet(target).collect()) == ["Ada", "Bo"]
+    assert sorted(json.loads(r.element)["value"] for r in read_table(spark, dead).collect()) == ["[]", "junk"]
+
+
+def test_replayed_batch_is_appended_once(spark, tmp_dir):
+    from sluice.sinks.streams import append_once
+
+    for _ in range(2):
+        append_once(spark.range(5), f"{tmp_dir}/t", "s-0")
+    append_once(spark.range(2), f"{tmp_dir}/t", "s-1")
+    assert read_table(spark, f"{tmp_dir}/t").count() == 7
+
+
+def test_stream_refuses_catalog_names(spark, sf001, tmp_dir):
+    stream = parquet_stream(spark, f"{sf001}/employee_messages.parquet")
+    with pytest.raises(ValueError, match="appends to a folder"):
+        L.job_json_stream_load(stream, "employees", f"{tmp_dir}/cp", "dead_letters", AT)
+
+
+# Deliberately damaged bodies, made up for this test.
+@pytest.mark.parametrize("tail", [" junk", '{"name":"B","age":2}', "}", "]", ",", ',{"name":"B","age":2}', "],[{}"])
+def test_text_after_the_object_is_malformed(spark, tail):
+    rows = [('{"name":"A","age":1}' + tail,), (' {"name":"A","age":1} ',)]
+    got = E.parse_messages(spark.createDataFrame(rows, "value string")).collect()
+    assert [r.error for r in got] == ["MALFORMED_JSON", None]
 
 
 def test_weather_load_through_a_written_copy(spark, sf001, tmp_dir):

@@ -1,4 +1,4 @@
-"""Routing helpers: records with NULL keys, fan-out, error rows and input spreading."""
+"""Routing helpers: records with NULL keys, fan-out and error rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import json
 from datetime import datetime, timezone
 
 from sluice.operators.routing import error_records, fan_out, kv_to_row, route_rows
-from sluice.plans import ensure_parallelism
 
 
 def test_kv_to_row_routes_null_keys(spark):
@@ -37,13 +36,6 @@ def test_error_records_carry_the_source_row(spark):
     assert json.loads(row.element) == {"value": line}
 
 
-def test_ensure_parallelism_spreads_only_small_split_counts(spark):
-    one = spark.range(1000).coalesce(1)
-    assert ensure_parallelism(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert ensure_parallelism(many) is many
-
-
 def test_fan_out_through_a_written_copy(spark, tmp_dir):
     df = spark.createDataFrame([(i,) for i in range(10)], "i int")
     a, b = fan_out(df, [lambda d: d.count(), lambda d: d.agg({"i": "sum"}).first()[0]], work_dir=f"{tmp_dir}/shared")

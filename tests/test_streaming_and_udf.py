@@ -74,6 +74,13 @@ def test_multi_output_routes_exceptions(spark, tmp_dir):
     assert len(failed) == 1 and failed[0].exception_type == "ValueError"
 
 
+def test_undeclared_output_counts_as_failed(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,)], "id int")
+    outs = udf_multi_output(df, lambda r: ("a" if r["id"] == 1 else "b", r), df.schema, ["a"])
+    assert [r.id for r in outs["a"].collect()] == [1]
+    assert [r.exception_type for r in outs[FAILED].collect()] == ["UndeclaredOutput"] * 2
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_user_multi_output_accounts_for_every_file(spark, data_root, data):
     d = f"{data_root}/{data}"
