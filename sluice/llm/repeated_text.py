@@ -33,7 +33,7 @@ def least_hashes(texts: list[bytes | None], length: int) -> Iterator[np.ndarray]
     gram = max(8, length // 3)
     value = mix(np.arange(1, 257, dtype=np.uint64) * U(0xD6E8FEB86659FD93))
     data = np.frombuffer(b"".join(t or b"" for t in texts), np.uint8)
-    power, inverse = powers(max(21, len(data).bit_length()))
+    power, inverse = powers(max(20, len(data).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(value[data] * power[: len(data)], out=total[1:])
     hashes = mix((total[gram:] - total[:-gram]) * inverse[: max(0, len(data) - gram + 1)]) if len(data) >= gram else total[:0]

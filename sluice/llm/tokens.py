@@ -25,7 +25,7 @@ from sluice.llm.words import groups
 from sluice.session import ship_package
 
 #: Entries of each memory of a Python worker: encoded pieces, last tokens of prefixes, token pairs.
-KEPT = 600_000
+KEPT = 200_000
 #: Longer pieces and prefixes are not remembered.
 KEPT_BYTES = 40
 

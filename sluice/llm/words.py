@@ -8,7 +8,7 @@ from functools import cache
 import numpy as np
 
 #: Bytes hashed at once; a longer text is a group of its own.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 20
 
 U = np.uint64
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -64,7 +64,7 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """
     space, value = _tables()
     data = np.frombuffer(b"\n".join(t or b"" for t in texts) + b"\n", np.uint8)
-    power, inverse = powers(max(21, (len(data) - 1).bit_length()))
+    power, inverse = powers(max(20, (len(data) - 1).bit_length()))
     blank = space[data]
     edge = np.flatnonzero(np.diff(blank, prepend=True))
     starts, ends = edge[::2], edge[1::2]
