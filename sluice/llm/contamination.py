@@ -44,7 +44,7 @@ def folded(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     Every text ends with a zero byte, which no q-gram may cross.
     """
     raw = np.frombuffer(b"\x00".join(t or b"" for t in texts) + b"\x00", np.uint8)
-    ends = np.cumsum([len(t or b"") + 1 for t in texts]) - 1
+    ends = np.cumsum(np.array([len(t or b"") + 1 for t in texts], np.int64)) - 1
     data = _folding()[raw]
     # Capitals of the Latin-1 letters: the second byte after 0xC3.
     data[1:][(raw[:-1] == 0xC3) & (raw[1:] >= 0x80) & (raw[1:] < 0x9F) & (raw[1:] != 0x97)] += 32

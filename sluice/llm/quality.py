@@ -128,6 +128,8 @@ class AdditiveModel:
     """Lookup tables per feature and per pair of features, fitted by cyclic boosting."""
 
     def __init__(self, x: np.ndarray, y: np.ndarray, rounds: int = 120, rate: float = 0.2):
+        if not len(y):
+            x = np.zeros((1, x.shape[1]), np.float32)
         self.cuts = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1])) for c in x.T]
         self.coarse = [np.unique(np.quantile(c, np.linspace(0, 1, PAIR_BINS + 1)[1:-1])) for c in x.T]
         self.tables = np.zeros((x.shape[1], BINS))
