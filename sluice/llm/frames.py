@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.session import fresh_dir
+from sluice.sinks.files import filesystem_for
 
 #: Whether Spark removes a query's shuffle files when the query ends.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,15 +17,15 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
+def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """``df`` written to a new folder (by default in the shared work folder) and read back.
 
     Later steps then start from files that every executor can read, so a lost executor costs
     a reread and not a recomputation.  The shuffle files behind it have served their purpose and are
     removed at once, so a job of many steps needs the disk of its largest step.
     """
     spark = df.sparkSession
-    path = fresh_dir(spark, name)
+    path = path or fresh_dir(spark, name)
     before = spark.conf.get(CLEANUP)
     spark.conf.set(CLEANUP, "true")
     try:
@@ -34,6 +35,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Stored tables of one job that are removed when the step after them is stored."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.root = fresh_dir(spark, name)
+        self.made: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        found = stored(df, name, f"{self.root}/{name}")
+        self.made.add(name)
+        return found
+
+    def discard(self, name: str) -> None:
+        """Remove a table that this object has written and that nothing reads any more."""
+        if name in self.made:
+            self.made.remove(name)
+            files, path = filesystem_for(f"{self.root}/{name}")
+            files.delete_dir(path)
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) of every node that has an edge; component is its smallest reachable node.
 

@@ -9,6 +9,7 @@ compares neighbours to find the first document of every passage.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.frames import stored, table
+from sluice.llm.frames import Scratch, table
 from sluice.llm.suffixes import equal_prefixes, suffix_order
 from sluice.llm.words import U, powers, groups, mix
 from sluice.session import ship_package
@@ -80,9 +81,14 @@ def remove_repeats(
         raise ValueError("passages need at least 16 bytes")
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"), F.struct(F.lit(True).alias("is_row"), *carry).alias("carried"))
-    segments = stored(_repeated_segments(docs.select("id", "text"), length), "segments")
+    scratch = Scratch(docs.sparkSession, "repeated-text")
+    texts = docs.select("id", "text").where("id IS NOT NULL")
+    marks = scratch.store(_shared_marks(texts, length), "marks")
+    segments = scratch.store(_segments_around(texts, marks, length), "segments")
+    scratch.discard("marks")
     distinct = segments.groupBy("mark", "hash").agg(F.min("id").alias("id"), F.first("data").alias("data"))
-    firsts = stored(_first_documents(stored(distinct, "distinct-segments"), length), "first-documents")
+    firsts = scratch.store(_first_documents(scratch.store(distinct, "distinct"), length), "firsts")
+    scratch.discard("distinct")
     # Passages of a segment that an earlier document has.
     taken = segments.select("id", "start", "mark", "hash").join(firsts.hint("merge"), ["mark", "hash"])
     taken = taken.select("id", F.struct("start", F.transform("firsts", lambda f: f < F.col("id")).alias("taken")).alias("part"))
@@ -114,7 +120,9 @@ def remove_repeats(
             )
 
     span = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    taken = stored(taken, "taken")
+    taken = scratch.store(taken, "taken")
+    scratch.discard("segments")
+    scratch.discard("firsts")
     # What is taken grows with the corpus, so it is never broadcast.
     found = docs.join(taken.hint("merge"), "id", "left").select("id", "text", "parts", "carried")
     schema = "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary, carried "
@@ -122,8 +130,8 @@ def remove_repeats(
     return found.withColumn("carried", F.col("carried").dropFields("is_row") if carry else F.lit(None)).withColumnRenamed("id", id_col)
 
 
-def _repeated_segments(docs: DataFrame, length: int) -> DataFrame:
-    """(mark, hash, id, start, data): text around fingerprints that more than one row has."""
+def _shared_marks(docs: DataFrame, length: int) -> DataFrame:
+    """(id, marks): the fingerprints of each text that more than one row has."""
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,6 +143,14 @@ def _repeated_segments(docs: DataFrame, length: int) -> DataFrame:
                     [pa.array(np.repeat(np.array(ids[low:high], np.int64), sizes)), pa.array(np.concatenate(found).view(np.int64))], ["id", "mark"]
                 )
 
+    marked = docs.mapInArrow(marks, "id long, mark long")
+    shared = marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    return marked.join(shared.hint("merge"), "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
+
+
+def _segments_around(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame:
+    """(mark, hash, id, start, data): the text around each of a row's shared fingerprints."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts, marks = (batch.column(c) for c in ("id", "text", "marks"))
@@ -151,12 +167,7 @@ def _repeated_segments(docs: DataFrame, length: int) -> DataFrame:
                     [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())], ["mark", "hash", "id", "start", "data"]
                 )
 
-    docs = docs.where("id IS NOT NULL")
-    marked = docs.mapInArrow(marks, "id long, mark long")
-    shared = marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    wanted = marked.join(shared.hint("merge"), "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
-    wanted = stored(wanted, "marks")
-    return docs.join(wanted.hint("merge"), "id").select("id", "text", "marks").mapInArrow(cut, "mark long, hash long, id long, start long, data binary")
+    return docs.join(marks.hint("merge"), "id").select("id", "text", "marks").mapInArrow(cut, "mark long, hash long, id long, start long, data binary")
 
 
 def _first_documents(segments: DataFrame, length: int) -> DataFrame:
@@ -172,7 +183,14 @@ def _first_documents(segments: DataFrame, length: int) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _chunks(batches):
-            firsts = first_ids([r[3] for r in rows], np.array([r[2] for r in rows], np.int64), length)
+            # A segment alone with its fingerprint has no other to be compared with.
+            firsts = [np.full(len(r[3]) - length + 1, r[2], np.int64) for r in rows]
+            alone = Counter(r[0] for r in rows)
+            several = [k for k, r in enumerate(rows) if alone[r[0]] > 1]
+            if several:
+                found = first_ids([rows[k][3] for k in several], np.array([rows[k][2] for k in several], np.int64), length)
+                for k, least in zip(several, found):
+                    firsts[k] = least
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
                 ["mark", "hash", "firsts"],
