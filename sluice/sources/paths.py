@@ -19,15 +19,6 @@ def qualify(path: str) -> str:
     return "file:" + os.path.abspath(path)
 
 
-def hadoop_form(uri: str) -> str:
-    """Turn a URL-encoded file URI (``file:///a%20b``) into Spark's plain ``file:/a b`` form."""
-    parts = urlsplit(uri)
-    path = unquote(parts.path)
-    if parts.netloc:
-        return f"{parts.scheme}://{parts.netloc}{path}"
-    return f"{parts.scheme}:{path}"
-
-
 def decoded_file_path() -> Column:
     """The plain path of the row's file: ``_metadata.file_path`` is URL-encoded.
 
