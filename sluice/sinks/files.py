@@ -28,13 +28,16 @@ COPY_CHUNK = 8 << 20
 
 
 def filesystem_for(uri: str):
-    """A ``pyarrow`` file system and the path on it for ``uri`` (local paths included)."""
+    """A ``pyarrow`` file system and the path on it for ``uri`` (local paths included).
+
+    Spark's ``s3a:`` is the store that ``pyarrow`` calls ``s3:``.
+    """
     from pyarrow import fs
 
     local = local_path(uri)
     if local is not None:
         return fs.LocalFileSystem(), local
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri("s3" + uri[3:] if uri.startswith("s3a:") else uri)
 
 
 def is_committed(folder: str) -> bool:
