@@ -43,20 +43,33 @@ NAMES = set(
     "signup login share sharing social related recommended comment comments discussion replies respond disqus toolbar pagination pager".split()
 )
 MAIN = set("article main".split())
+#: Classes and ids of these describe the page or the article ("has-sidebar", "comments-open").
+NEVER_NAMED = set("html body".split()) | MAIN
 #: Opening one of these closes an open paragraph; a list item or cell closes its like.
 CLOSES = {"li": "li", "tr": "tr", "td": "td", "th": "td", "dt": "dd", "dd": "dt", "option": "option"}
 
 
-@dataclass
+@dataclass(slots=True)
 class Node:
-    """An element with its path, whether its markup names it as furniture, and its parts in order."""
+    """An element with its path and its parts in order.
+
+    It is furniture by element or role, or else ``named`` so by class or id, which does not count if it
+    ``holds`` an article or main element.  ``main`` is 0 outside those, 1 inside one that lies in a
+    named element, else 2; ``grade`` is what ``main`` becomes for an article opened here.
+    """
 
     tag: str
     path: str
     furniture: bool = False
-    main: bool = False
+    named: bool = False
+    main: int = 0
+    grade: int = 2
+    holds: bool = False
     parts: list = field(default_factory=list)
 
+    def dropped(self) -> bool:
+        return self.furniture or self.named and not self.holds
+
 
 def parse(page: str) -> Node:
     """The element tree of a page; forgiving about unclosed, misnested and cut-off markup."""
@@ -85,6 +98,11 @@ def parse(page: str) -> Node:
                     break
         node = _element(tag, rest or "", stack[-1])
         stack[-1].parts.append(node)
+        if tag in MAIN:
+            for outer in reversed(stack):
+                if outer.holds:
+                    break
+                outer.holds = True
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>|$", re.I).search(page, at)
             at = end.end()
@@ -96,27 +114,29 @@ def parse(page: str) -> Node:
 
 
 def _element(tag: str, rest: str, parent: Node) -> Node:
-    marks, furniture = "", tag in FURNITURE
+    # A header inside the article is its headline, elsewhere it is the site's.
+    headline = tag == "header" and parent.main
+    marks, named, furniture = "", False, tag in FURNITURE or (tag == "header" and not headline)
     if "=" in rest:
         values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(rest)}
-        names = f"{values.get('class', '')} {values.get('id', '')}".lower()
-        marks = " ".join(sorted(set(WORD.findall(names))))
-        furniture = furniture or not NAMES.isdisjoint(marks.split()) or values.get("role", "").lower() in ROLES
-        furniture = furniture or values.get("aria-hidden") == "true"
-    inside = parent.main or tag in MAIN
-    # A header inside the article is its headline, elsewhere it is the site's.
-    furniture = furniture or (tag == "header" and not inside)
-    return Node(tag, parent.path if tag in INLINE else f"{parent.path}/{tag}.{marks}", furniture or parent.furniture, inside)
-
-
-def blocks(node: Node, removed: set[int], main_only: bool) -> list[str]:
-    """Texts of the blocks outside removed branches, white space folded, in page order."""
-    out: list[str] = []
+        words = set(WORD.findall(f"{values.get('class', '')} {values.get('id', '')}".lower()))
+        marks = " ".join(sorted(words))
+        if not headline and tag not in NEVER_NAMED:
+            found = words & NAMES
+            named = bool(found - {"header"} if parent.main else found)
+        furniture = furniture or values.get("role", "").lower() in ROLES or values.get("aria-hidden") == "true"
+    path = parent.path if tag in INLINE else f"{parent.path}/{tag}.{marks}"
+    return Node(tag, path, furniture, named, parent.main or (parent.grade if tag in MAIN else 0), 1 if named else parent.grade)
+
+
+def blocks(node: Node, removed: set[int]) -> list[tuple[int, str]]:
+    """(main, text) of the blocks outside removed branches, white space folded, in page order."""
+    out: list[tuple[int, str]] = []
     text: list[str] = []
 
-    def flush() -> None:
+    def flush(main: int) -> None:
         if line := " ".join(html.unescape("".join(text)).split()):
-            out.append(line)
+            out.append((main, line))
         text.clear()
 
     stack = [iter(node.parts)]
@@ -125,22 +145,36 @@ def blocks(node: Node, removed: set[int], main_only: bool) -> list[str]:
         part = next(stack[-1], None)
         if part is None:
             stack.pop()
-            if nodes.pop().tag not in INLINE:
-                flush()
+            last = nodes.pop()
+            if last.tag not in INLINE:
+                flush(last.main)
         elif isinstance(part, str):
-            if nodes[-1].main or not main_only:
-                text.append(part)
+            text.append(part)
         else:
             if part.tag not in INLINE:
-                flush()
+                flush(nodes[-1].main)
             elif part.tag == "br":
                 text.append(" ")
-            if not part.furniture and not (removed and digest(part.path) in removed):
+            if not part.dropped() and not (removed and digest(part.path) in removed):
                 stack.append(iter(part.parts))
                 nodes.append(part)
     return out
 
 
+def main_text(page: str, removed: set[int]) -> str:
+    """The text of a page's article and main elements, or else of the whole page, a line per block.
+
+    Articles that all lie in elements named as furniture may be teasers beside the text: they must
+    hold at least half of the page's text to stand for it.
+    """
+    found = blocks(parse(page), removed)
+    main = [line for grade, line in found if grade]
+    sure = any(grade == 2 for grade, _ in found)
+    if main and (sure or 2 * sum(map(len, main)) >= sum(len(line) for _, line in found)):
+        return "\n".join(main)
+    return "\n".join(line for _, line in found)
+
+
 def digest(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
@@ -152,7 +186,7 @@ def branches(root: Node) -> list[tuple[int, int, int]]:
     while stack:
         node = stack.pop()
         order.append(node)
-        stack.extend(p for p in node.parts if not isinstance(p, str) and not p.furniture)
+        stack.extend(p for p in node.parts if not isinstance(p, str) and not p.dropped())
     content: dict[int, str] = {}
     for node in reversed(order):
         texts = [p if isinstance(p, str) else content.get(id(p), "") for p in node.parts]
@@ -187,7 +221,8 @@ def main_texts(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url
     """(id, url, text) per row: the page's main text, one line per block.
 
     Character references are decoded and white space inside a block is one blank.  Where a page has an
-    article or main element with text, only that counts.  A null or empty page, or one of furniture
+    article or main element with text, only that counts, unless class or id name what is around it as
+    furniture and most text is elsewhere.  A null or empty page, or one of furniture
     only, has an empty text.  Pages without a host are compared with each other.  Repeated rows each
     get their row; other columns are ignored.
     """
@@ -216,10 +251,8 @@ def main_texts(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for page, removed in zip(batch.column("html").to_pylist(), batch.column("removed").to_pylist()):
-                root, gone = parse(page or ""), set(removed or ())
-                texts.append("\n".join(blocks(root, gone, True) or blocks(root, gone, False)))
+            pages = zip(batch.column("html").to_pylist(), batch.column("removed").to_pylist())
+            texts = [main_text(page or "", set(removed or ())) for page, removed in pages]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
     return pages.join(low, "host", "left").select("id", "url", "html", "removed").mapInArrow(extract, "id long, url string, text string").withColumnRenamed("id", id_col)

@@ -36,6 +36,20 @@ def test_main_text_of_odd_pages(spark):
     assert {r.page_id: r.text for r in got} == {i: text for i, (_, text) in pages.items()}
 
 
+def test_names_of_the_layout_do_not_drop_the_article(spark):
+    pages = {
+        1: ("<html class=no-sidebar><body class='right-sidebar'><p>a</p><div class=sidebar>s</div></body></html>", "a"),
+        2: ("<p>o</p><article class='post comments-open'><header class='entry-header'><h1>T</h1></header><p>a</p></article>", "T\na"),
+        3: ("<div id=page class=has-sidebar><p>o</p><article><div class=entry-header>T</div>a<p class=share>s</p></article></div>", "T\na"),
+        4: ("<div class=with-menu><div class=menu>m</div><main id=comments-off>a</main></div>", "a"),
+        5: ("<p>the text of this page</p><div class=related><article>teaser</article></div>", "the text of this page\nteaser"),
+        6: ("<header class=top><p>site</p></header><aside><article>x</article></aside><p>a</p>", "a"),
+    }
+    rows = [(i, f"http://{i}/", html) for i, (html, _) in pages.items()]
+    got = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: text for i, (_, text) in pages.items()}
+
+
 def test_archives_round_trip(spark, tmp_dir):
     long, other = "<p>é</p>" * 40, "z" * 100
     rows = [(5, "http://a/ b", long), (3, None, long), (9, "u", long), (4, "u", None), (6, "u", ""), (7, "u", "short"), (8, "u", "short"), (1, "u", other)]
