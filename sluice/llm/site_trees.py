@@ -4,7 +4,8 @@ The elements of all pages of a host are merged by their path of tags, classes an
 matters as far as its pages differ: in presentation (the sequence of child elements) and, weighing
 more, in content.  Menus, notices and other furniture repeat over a site and have low entropy.
 Branches of low importance are removed from every page, as are branches whose markup names them as
-furniture, which also covers sites with too few pages to compare.
+furniture, which also covers sites with too few pages to compare.  What an article repeats, such as
+a subheading, is still its text: nothing in or around an article or main element goes for its entropy.
 """
 
 from __future__ import annotations
@@ -155,7 +156,8 @@ def blocks(node: Node, removed: set[int]) -> list[tuple[int, str]]:
                 flush(nodes[-1].main)
             elif part.tag == "br":
                 text.append(" ")
-            if not part.dropped() and not (removed and digest(part.path) in removed):
+            repeats = removed and not part.main and not part.holds and digest(part.path) in removed
+            if not part.dropped() and not repeats:
                 stack.append(iter(part.parts))
                 nodes.append(part)
     return out
@@ -180,7 +182,10 @@ def digest(text: str) -> int:
 
 
 def branches(root: Node) -> list[tuple[int, int, int]]:
-    """(path, presentation, content) hashes of every block element that has text, outside known furniture."""
+    """(path, presentation, content) hashes of every block element that has text, outside known furniture.
+
+    Articles are hashed as a whole, as nothing is removed from them.
+    """
     out = []
     order, stack = [], [root]
     while stack:
@@ -193,7 +198,7 @@ def branches(root: Node) -> list[tuple[int, int, int]]:
         joined = "".join(texts)
         # Large branches are passed upwards as digests, so that depth does not multiply their size.
         content[id(node)] = joined if node.tag in INLINE or len(joined) < 64 else f" {digest(joined)} "
-        if node.path and node.tag not in INLINE and joined.strip():
+        if node.path and node.tag not in INLINE and (not node.main or node.tag in MAIN) and joined.strip():
             shape = " ".join(p.path for p in node.parts if not isinstance(p, str))
             out.append((digest(node.path), digest(shape), digest(" ".join(joined.split()))))
     return out

@@ -50,6 +50,14 @@ def test_names_of_the_layout_do_not_drop_the_article(spark):
     assert {r.page_id: r.text for r in got} == {i: text for i, (_, text) in pages.items()}
 
 
+def test_what_articles_of_a_site_repeat_stays(spark):
+    pages = [(i, "http://a/", f"<div class=top>Call us</div><article><h2>Background</h2><p>text {i}</p></article>") for i in range(10)]
+    # One article on every page, in an element that repeats as well.
+    pages += [(i, "http://b/", f"<div class=page><main><p>terms</p></main></div><p>page {i}</p>") for i in range(10, 20)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Background\ntext {i}" if i < 10 else "terms" for i in range(20)}
+
+
 def test_archives_round_trip(spark, tmp_dir):
     long, other = "<p>é</p>" * 40, "z" * 100
     rows = [(5, "http://a/ b", long), (3, None, long), (9, "u", long), (4, "u", None), (6, "u", ""), (7, "u", "short"), (8, "u", "short"), (1, "u", other)]
