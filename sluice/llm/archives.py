@@ -80,8 +80,8 @@ def write_archives(
     narrow = pages.select("id", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("size"))
     narrow = narrow.where(F.col("size") >= REVISIT_BYTES)
     firsts = narrow.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = narrow.join(firsts, "digest").where("id != first").select("id", F.col("first").alias("refers_to")).distinct()
-    # A page's revisit mark travels beside it and sorts before it, so payloads are moved only once.
+    revisits = narrow.join(firsts, "digest").where("id != first").select("id", F.col("first").alias("refers_to"), "digest").distinct()
+    # A page's revisit marks travel beside it and sort before it, so payloads are moved only once.
     rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
     rows = rows.withColumn("shard", shard(F.col("id"))).repartitionById(max(1, len(bounds) + 1), "shard")
     rows = rows.sortWithinPartitions("shard", "id", F.col("refers_to").asc_nulls_last(), "url", "payload")
@@ -89,15 +89,20 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = filesystem_for(folder)
         files.create_dir(path, recursive=True)
-        out, mark = None, (None, None)
+        out, marked, marks = None, None, {}
         for batch in batches:
-            for page, url, payload, refers_to, shard in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "payload", "refers_to", "shard"))):
+            columns = (batch.column(c).to_pylist() for c in ("id", "url", "payload", "refers_to", "digest", "shard"))
+            for page, url, payload, refers_to, digest, shard in zip(*columns):
+                if page != marked:
+                    marked, marks = page, {}
                 if refers_to is not None:
-                    mark = (page, refers_to)
+                    marks[digest] = refers_to
                     continue
+                # Rows that share an id may differ in payload; a mark is for one payload.
+                first = marks.get(hashlib.sha256(payload).hexdigest()) if marks else None
                 if out is None:
                     out = ShardFile(files, path, f"pages-{shard:06d}-{page:020d}.warc.gz")
-                out.add(page, warc_record(page, url, payload, mark[1] if mark[0] == page else None, date))
+                out.add(page, warc_record(page, url, payload, first, date))
                 if out.size >= roll_bytes:
                     yield out.commit()
                     out = None

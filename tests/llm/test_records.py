@@ -74,6 +74,14 @@ def test_archives_round_trip(spark, tmp_dir):
     assert read_archives(write_archives(pages.limit(0), f"{tmp_dir}/none"), f"{tmp_dir}/none").count() == 0
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_dir):
+    rows = [(1, "u", "a" * 100), (2, "u", "a" * 100), (2, "u", "b" * 100), (2, "u", "c" * 100), (3, "u", "b" * 100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = read_archives(write_archives(pages, f"{tmp_dir}/a"), f"{tmp_dir}/a").collect()
+    found = sorted((r.id, r.refers_to or 0, bytes(r.payload or b"")[:1]) for r in got)
+    assert found == [(1, 0, b"a"), (2, 0, b"b"), (2, 0, b"c"), (2, 1, b""), (3, 2, b"")]
+
+
 def test_only_the_longest_snapshot_is_rendered(spark, monkeypatch):
     monkeypatch.setattr("sluice.llm.chats.BLOCK_TURNS", 2)
     # Made-up chats: 1 and 2 begin 3, 4 equals 3, 5 differs in its first turn.
