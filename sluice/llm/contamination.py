@@ -1,6 +1,7 @@
 """Benchmark passages in documents, found by the q-gram lemma and confirmed by banded alignment.
 
-Text and passages are compared as lower-case letters and digits with single blanks between them.
+Text and passages are compared in lower case, with single blanks for punctuation and white space of
+any script, as UTF-8 bytes.
 An occurrence of a passage of m characters with at most e edits keeps at least m - q + 1 - q * e of
 the passage's q-grams, all within e diagonals of each other.  Shared q-grams are counted in
 overlapping bands of diagonals; only regions that reach the bound are aligned.
@@ -8,6 +9,7 @@ overlapping bands of diagonals; only regions that reach the bound are aligned.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
@@ -26,6 +28,8 @@ Q = 10
 EDITS_PERCENT = 8
 #: Passages are searched in blocks of about this many characters, each sent to the executors alone.
 BLOCK_CHARS = 1 << 23
+#: Code points from here on have neither case nor punctuation.
+CASELESS = 0x20000
 
 
 @cache
@@ -38,6 +42,46 @@ def _folding() -> np.ndarray:
     return table
 
 
+@cache
+def _forms() -> np.ndarray:
+    """Per code point below CASELESS the UTF-8 bytes of its compared form, filled up with zeros.
+
+    No form is longer than the character itself.  Invisible format characters have none.
+    """
+    points = [chr(i) for i in range(CASELESS)]
+    forms = {}
+    for c in points:
+        kind = unicodedata.category(c)
+        if kind[0] in "PZ" or kind in ("Cc", "Sk"):
+            forms[c] = " "
+        elif kind == "Cf":
+            forms[c] = ""
+        elif kind != "Cs":
+            lower = c.casefold() if len(c.casefold()) == 1 else c.lower()[0]
+            if len(lower.encode()) > len(c.encode()):
+                forms[lower] = c
+            elif lower != c:
+                forms.setdefault(c, lower)
+    encoded = b"".join(forms.get(c, c).encode("utf-8", "surrogatepass").ljust(4, b"\0") for c in points)
+    return np.frombuffer(encoded, np.uint8).reshape(-1, 4)
+
+
+def _fold_characters(raw: np.ndarray, data: np.ndarray) -> None:
+    """Put the compared form of every character beyond ASCII into ``data``, zeros where it is shorter."""
+    follows = np.concatenate((raw & 0xC0 == 0x80, np.zeros(3, bool)))
+    for size, low, high in ((2, 0xC2, 0xE0), (3, 0xE0, 0xF0), (4, 0xF0, 0xF5)):
+        at = np.flatnonzero((raw >= low) & (raw < high))
+        for k in range(1, size):
+            at = at[follows[at + k]]
+        code = raw[at].astype(np.int32) & (0x7F >> size)
+        for k in range(1, size):
+            code = code << 6 | raw[at + k] & 0x3F
+        at, code = at[code < CASELESS], code[code < CASELESS]
+        form = _forms()[code]
+        for k in range(size):
+            data[at + k] = form[:, k]
+
+
 def folded(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts in compared form, where each byte came from, and the bounds of each text.
 
@@ -46,13 +90,17 @@ def folded(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     raw = np.frombuffer(b"\x00".join(t or b"" for t in texts) + b"\x00", np.uint8)
     ends = np.cumsum(np.array([len(t or b"") + 1 for t in texts], np.int64)) - 1
     data = _folding()[raw]
-    # Capitals of the Latin-1 letters: the second byte after 0xC3.
-    data[1:][(raw[:-1] == 0xC3) & (raw[1:] >= 0x80) & (raw[1:] < 0x9F) & (raw[1:] != 0x97)] += 32
+    place = np.arange(len(raw))
+    if len(raw) and raw.max() > 127:
+        _fold_characters(raw, data)
+        data[ends] = 1
+        place = np.flatnonzero(data)
     data[ends] = 0
+    data = data[place]
     keep = np.ones(len(data), bool)
     keep[1:] = (data[1:] != 32) | (data[:-1] != 32)
-    place = np.flatnonzero(keep)
-    return data[place], place, np.searchsorted(place, np.concatenate(([0], ends + 1)))
+    place = place[keep]
+    return data[keep], place, np.searchsorted(place, np.concatenate(([0], ends + 1)))
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -131,6 +179,9 @@ class Passages:
                 last = low + end - 1
                 first = max(low, last + 1 - int(self.length[k]))
                 start, stop = place[first] - lengths[text], place[last] + 1 - lengths[text]
+                # A compared form may be shorter than its character, which belongs to the passage as a whole.
+                while stop < len(texts[text]) and texts[text][stop] & 0xC0 == 0x80:
+                    stop += 1
                 best[text, k] = min(best.get((text, k), (n, start, stop)), (n, start, stop))
         for (text, k), (n, start, stop) in best.items():
             yield text, self.items[k][0], int(start), int(stop), n

@@ -115,6 +115,19 @@ def test_benchmark_passages_with_few_edits_are_found(spark, docs):
     assert without_passages(docs, items.limit(0)).count() == docs.count()
 
 
+def test_passages_in_other_type_and_capitals_are_found(spark):
+    quoted = '"Well", she said - "it\'s the \'old\' mill", and "that\'s" all: "no more", "no less".'
+    curly = "“Well”, she\u00a0said — “it’s the ‘old’ mill”, and “that’s” all: “no more”, “no\u2003less”."
+    russian, greek = "Старая мельница стояла у реки, и никто не помнил её хозяина.", "Ο παλιός μύλος δίπλα στον ποταμό είναι κλειστός"
+    items = [(1, quoted), (2, russian), (3, greek)]
+    rows = [(1, f"é… {curly} end"), (2, f"«{russian.upper()}» 漢字"), (3, f"x {greek.swapcase()}"), (4, "“”—… 漢字 🙂")]
+    found = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = contaminated_passages(found, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [(1, 1, 0), (2, 2, 0), (3, 3, 0)]
+    spans = {r.doc_id: rows[r.doc_id - 1][1].encode()[r.start : r.end].decode() for r in got}
+    assert spans == {1: curly[1:-2], 2: russian.upper()[:-1], 3: greek.swapcase()}
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     d = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{d}/labels.parquet")
