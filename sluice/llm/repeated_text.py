@@ -25,7 +25,8 @@ from sluice.session import ship_package
 
 #: Bytes of segments sorted together.
 SORTED_BYTES = 1 << 20
-#: A fingerprint with more different segments would fill a task; its passages are grouped by their bytes.
+#: A fingerprint with more different segments, or with SORTED_BYTES of them, would fill a task; its
+#: passages are grouped by their bytes.  A chunk so stays below twice SORTED_BYTES, which can be sorted.
 CROWDED = 4096
 
 
@@ -172,7 +173,8 @@ def _segments_around(docs: DataFrame, marks: DataFrame, length: int) -> DataFram
 
 def _first_documents(segments: DataFrame, length: int) -> DataFrame:
     """(mark, hash, firsts): per passage of each segment the smallest id that has it."""
-    crowded = segments.groupBy("mark").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("mark", F.lit(True).alias("crowded"))
+    sizes = segments.groupBy("mark").agg(F.count("*").alias("n"), F.sum(F.length("data") + 1).alias("size"))
+    crowded = sizes.where((F.col("n") > CROWDED) | (F.col("size") >= SORTED_BYTES)).select("mark", F.lit(True).alias("crowded"))
     rows = segments.join(crowded, "mark", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
     # One row per passage of a crowded fingerprint, reduced to the smallest id before it is moved.
     places = F.sequence(F.lit(0), F.length("data") - length)

@@ -15,7 +15,7 @@ from sluice.llm.frames import connected_components
 from sluice.llm.languages import fit, languages
 from sluice.llm.near_duplicates import near_duplicates
 from sluice.llm.quality import quality_scores
-from sluice.llm.repeated_text import remove_repeats
+from sluice.llm.repeated_text import _first_documents, remove_repeats
 from sluice.llm.suffixes import suffix_order
 from sluice.llm.tokens import Transducer, encode_and_decode
 
@@ -102,6 +102,14 @@ def test_repeats_equal_brute_force(docs, texts, monkeypatch, crowded):
         assert r.n_bytes - len(r.kept) == sum(s.end - s.start for s in r.spans)
 
 
+def test_a_fingerprint_with_many_long_segments(spark):
+    random_bytes = random.Random(5).randbytes
+    rows = [(1, i, i, random_bytes(599)) for i in range(3600)]
+    rows.append((1, 3600, 3600, rows[7][3][:595]))
+    got = _first_documents(spark.createDataFrame(rows, "mark long, hash long, id long, data binary"), 590).collect()
+    assert {r.hash: r.firsts for r in got} == {i: [i] * 10 for i in range(3600)} | {3600: [7] * 6}
+
+
 def test_benchmark_passages_with_few_edits_are_found(spark, docs):
     item = "The quick accordion player, Élodie, crossed nine bridges before the market opened at dawn."
     near = item.upper().replace("NINE", "NIN").replace(",", " ")
