@@ -38,11 +38,12 @@ def least_hashes(texts: list[bytes | None], length: int) -> Iterator[np.ndarray]
     power, inverse = powers(max(20, len(data).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(value[data] * power[: len(data)], out=total[1:])
-    hashes = mix((total[gram:] - total[:-gram]) * inverse[: max(0, len(data) - gram + 1)]) if len(data) >= gram else total[:0]
+    # With fewer bytes than a passage there is no fingerprint at all.
+    hashes = mix((total[gram:] - total[:-gram]) * inverse[: len(data) - gram + 1]) if len(data) >= length else total[:0]
     width, have = length - gram + 1, 1
-    while have < width:
+    while have < width and len(hashes):
         step = min(have, width - have)
-        hashes = np.minimum(hashes[: len(hashes) - step], hashes[step:])
+        hashes = np.minimum(hashes[:-step], hashes[step:])
         have += step
     at = 0
     for text in texts:

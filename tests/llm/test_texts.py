@@ -15,7 +15,7 @@ from sluice.llm.frames import connected_components
 from sluice.llm.languages import fit, languages
 from sluice.llm.near_duplicates import near_duplicates
 from sluice.llm.quality import quality_scores
-from sluice.llm.repeated_text import _first_documents, remove_repeats
+from sluice.llm.repeated_text import _first_documents, least_hashes, remove_repeats
 from sluice.llm.suffixes import suffix_order
 from sluice.llm.tokens import Transducer, encode_and_decode
 
@@ -80,6 +80,17 @@ def test_suffix_order(size):
         assert suffix_order(s).tolist() == sorted(range(n), key=lambda i: s[i:].tolist())
 
 
+@pytest.mark.parametrize("length", [16, 50, 160])
+def test_fingerprints_of_texts_of_every_length(length):
+    data = random.Random(length).randbytes(2 * length)
+    whole = list(least_hashes([data], length))[0]
+    for n in range(2 * length + 1):
+        for parts in ([data[:n]], [data[: n // 3], None, data[n // 3 : n]]):
+            found = list(least_hashes(parts, length))
+            assert [len(f) for f in found] == [max(0, len(p or b"") - length + 1) for p in parts]
+        assert (list(least_hashes([data[:n]], length))[0] == whole[: max(0, n - length + 1)]).all()
+
+
 @pytest.mark.parametrize("crowded", [4096, 0])
 def test_repeats_equal_brute_force(docs, texts, monkeypatch, crowded):
     monkeypatch.setattr("sluice.llm.repeated_text.CROWDED", crowded)
