@@ -24,6 +24,9 @@ WEATHER_HEADER = "City,Temp,Month,Date"
 # JSON options: unquoted keys and single-quoted strings are accepted.
 JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
+# Key of the object that is put behind a text to find out where the text ends.
+SEAL = "__hash of the text before"
+
 
 def is_header(header: str = WEATHER_HEADER, column: str = "value"):
     """True for lines that contain ``header`` anywhere (case-sensitive); false for NULL lines."""
@@ -118,15 +121,18 @@ def json_to_rows(
     keys = dict(keys or {f.name: f.name.lower() for f in schema.fields})
     parsed = "__json"
     json_schema = ", ".join(f"`{keys[f.name]}`: VARIANT" for f in schema.fields)
-    # As the first of two array elements, an object followed by anything else breaks the array.
-    pair = F.from_json(F.concat(F.lit("["), F.col(column), F.lit(",{}]")), f"array<struct<{json_schema}>>", JSON_OPTIONS)
+    # The text becomes the first of two array elements, and its hash the second.  An object followed by
+    # anything else breaks the array or moves the hash, which no text can supply for itself.
+    seal = F.xxhash64(column).cast("string")
+    sealed = F.concat(F.lit("["), F.col(column), F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
+    pair = F.from_json(sealed, f"array<struct<{json_schema}, `{SEAL}`: STRING>>", JSON_OPTIONS)
     with_json = df.withColumn(parsed, pair)
     obj = F.get(F.col(parsed), F.lit(0))
     # The JSON type of each field, computed once per row and read by several checks.
     type_cols = {f.name: f"__type_{i}" for i, f in enumerate(schema.fields)}
     for f in schema.fields:
         with_json = with_json.withColumn(type_cols[f.name], F.schema_of_variant(obj[keys[f.name]]))
-    malformed = obj.isNull() | (F.size(parsed) != 2)
+    malformed = obj.isNull() | ~F.get(F.col(parsed), F.lit(1))[SEAL].eqNullSafe(seal)
     typed, missing, bad = {}, [], []
     for f in schema.fields:
         raw = obj[keys[f.name]]

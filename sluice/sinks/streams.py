@@ -5,13 +5,16 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sluice.session import fresh_dir
+from sluice.session import fresh_dir, ship_package
 from sluice.sinks.files import committed_attempt, filesystem_for
-from sluice.sinks.tables import conform, is_path
+from sluice.sinks.tables import conform, is_path, table_folder
+
+# So few files are renamed at once; more are dealt out to the executors.
+FEW_FILES = 4
 
 
 def start_stream(writer, trigger: str | None):
@@ -21,25 +24,56 @@ def start_stream(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
-def append_once(batch: DataFrame, table: str, name: str, format: str = "parquet") -> None:
-    """Append ``batch`` to the folder ``table`` unless the batch called ``name`` is there already.
+def append_once(batch: DataFrame, table: str, name: str, format: str = "parquet", session: SparkSession | None = None) -> None:
+    """Append ``batch`` to ``table`` unless the batch called ``name`` is there already.
 
     The batch is first written to a hidden folder of its own and, once that write is committed, its
-    files are renamed into the table.  A replay of the batch finds the committed folder and renames
-    what is left in it, so rows are neither lost nor doubled.  The table stays a plain folder that
+    files are renamed into the table's folder.  A replay of the batch finds the committed folder and
+    renames what is left in it, so rows are neither lost nor doubled.  The table stays a plain folder that
     batch writers append to and that any reader lists as it is.
+
+    A catalog table is created if it is missing, and ``batch`` takes its column types.  ``session`` is the one
+    whose cached file list of that table is dropped; streams pass the session that started them.
     """
     from pyarrow import fs
 
-    steps = f"{table.rstrip('/')}/_staged/{name}"
+    spark = session or batch.sparkSession
+    if not is_path(table):
+        if not spark.catalog.tableExists(table):
+            batch.limit(0).write.format(format).mode("append").saveAsTable(table)
+        batch = conform(batch, spark.table(table).schema)
+    folder = table_folder(spark, table, format)
+    steps = f"{folder.rstrip('/')}/_staged/{name}"
     attempt = committed_attempt(steps)
     if attempt is None:
         attempt = f"{steps}/{uuid.uuid4().hex}"
         batch.write.format(format).save(attempt)
-    files, root = filesystem_for(table)
-    for info in files.get_file_info(fs.FileSelector(filesystem_for(attempt)[1])):
-        if info.base_name.startswith("part-"):
-            files.move(info.path, f"{root.rstrip('/')}/{info.base_name}")
+    files, root = filesystem_for(folder)
+    staged = files.get_file_info(fs.FileSelector(filesystem_for(attempt)[1]))
+    _move_all(spark, folder, [(i.path, f"{root.rstrip('/')}/{i.base_name}") for i in staged if i.base_name.startswith("part-")])
+    if not is_path(table):
+        spark.catalog.refreshTable(table)
+
+
+def _move_all(spark: SparkSession, folder: str, moves: list[tuple[str, str]]) -> None:
+    """Rename files in the storage of ``folder``, many at a time on the executors.
+
+    A rename may be a copy in an object store.  A repeated task skips what has been moved.
+    """
+    from pyarrow import fs
+
+    def move(rows) -> None:
+        files, _ = filesystem_for(folder)
+        for source, target in rows:
+            if files.get_file_info(source).type != fs.FileType.NotFound:
+                files.move(source, target)
+
+    if len(moves) <= FEW_FILES:
+        move(moves)
+        return
+    ship_package(spark)
+    tasks = min(len(moves), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark.createDataFrame(moves, "source string, target string").repartition(tasks, "source").foreachPartition(move)
 
 
 def stream_name(checkpoint: str) -> str:
@@ -47,12 +81,6 @@ def stream_name(checkpoint: str) -> str:
     return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
 
-def require_folder(table: str) -> None:
-    """Refuse catalog names: a stream appends to the folder that holds a table's files."""
-    if not is_path(table):
-        raise ValueError(f"a stream appends to a folder; pass the location of {table!r} instead of its name")
-
-
 def stream_table_append(
     stream: DataFrame,
     table: str,
@@ -62,18 +90,17 @@ def stream_table_append(
     format: str = "parquet",
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Continuously append a stream to the file table at ``table`` with a checkpoint.
+    """Continuously append a stream to ``table``, a folder or a catalog name, with a checkpoint.
 
-    Every micro-batch is appended once (:func:`append_once`), also after a restart.  The folder may
-    hold rows already, and batch loads may go on appending to it.  The table is created on the
-    first batch.  Catalog names are refused.
+    Every micro-batch is appended once (:func:`append_once`), also after a restart.  The table may
+    hold rows already, and batch loads may go on appending to it.  It is created on the first batch.
     """
-    require_folder(table)
+    session = stream.sparkSession
     out = conform(stream, schema) if schema is not None else stream
     name = stream_name(checkpoint)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_once(batch, table, f"{name}-{batch_id}", format)
+        append_once(batch, table, f"{name}-{batch_id}", format, session)
 
     writer = out.writeStream.foreachBatch(append).outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:

@@ -6,6 +6,8 @@ default); anything else is a name in the session catalog.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +44,20 @@ def table_exists(spark: SparkSession, table: str, format: str = "parquet") -> bo
         return False
 
 
+def table_folder(spark: SparkSession, table: str, format: str = "parquet") -> str:
+    """The folder that holds the files of an existing table, given by path or by name.
+
+    Only plain tables of ``format`` have such a folder: a partitioned table, a view or a table of another
+    format is refused.
+    """
+    if is_path(table):
+        return table
+    about = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    if about.get("provider", "").lower() != format or about.get("partition_columns") or "location" not in about:
+        raise ValueError(f"{table} is not an unpartitioned {format} table")
+    return about["location"]
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the fields of ``schema`` by name, cast them, and check the required ones.
 

@@ -18,7 +18,7 @@ from sluice.plans.employees import parse_messages
 from sluice.plans.weather import classify
 from sluice.plans import CANNED_RUN_AT, table_path
 from sluice.session import fresh_dir
-from sluice.sinks.streams import append_once, await_all, require_folder, stream_fan_out, stream_name, stream_table_append
+from sluice.sinks.streams import append_once, await_all, stream_fan_out, stream_name, stream_table_append
 from sluice.sinks.tables import conform, read_table
 from sluice.sources.streams import parquet_stream
 
@@ -34,16 +34,14 @@ def _load(
 ) -> list[StreamingQuery]:
     if error_table is None:
         return [stream_table_append(route_rows(typed)[0], target, schema, checkpoint, trigger)]
-    require_folder(target)
-    require_folder(error_table)
-    name = stream_name(checkpoint)
+    name, session = stream_name(checkpoint), typed.sparkSession
 
     def rows(batch: DataFrame, batch_id: int) -> None:
-        append_once(conform(route_rows(batch)[0], schema), target, f"{name}-{batch_id}")
+        append_once(conform(route_rows(batch)[0], schema), target, f"{name}-{batch_id}", session=session)
 
     def errors(batch: DataFrame, batch_id: int) -> None:
         failed = error_records(route_rows(batch)[1], ["value"], at)
-        append_once(conform(failed, schemas.ERROR), error_table, f"{name}-{batch_id}-errors")
+        append_once(conform(failed, schemas.ERROR), error_table, f"{name}-{batch_id}-errors", session=session)
 
     return [stream_fan_out(typed, [rows, errors], checkpoint, trigger)]
 
@@ -74,7 +72,8 @@ def job_csv_stream_load(
 ) -> list[StreamingQuery]:
     """Continuously load weather CSV lines (``value``) into ``target``.
 
-    A header line is recognised wherever it arrives, because every line is tested on its own.
+    A header line is recognised wherever it arrives, because every line is tested on its own.  The tables
+    are folders or catalog names and may hold rows of batch loads, which can go on appending.
     """
     typed = classify(stream, on_error="route" if error_table else "fail")
     return _load(typed, schemas.WEATHER, target, checkpoint, error_table, at, trigger)

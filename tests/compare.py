@@ -16,6 +16,8 @@ TABLES = [
     "employee_messages",
     "dump_files",
     "log_entries",
+    "dead_letters",
+    "message_deliveries",
     "subscriptions",
     "documents",
 ]

@@ -216,14 +216,8 @@ def test_replayed_batch_is_appended_once(spark, tmp_dir):
     assert read_table(spark, f"{tmp_dir}/t").count() == 7
 
 
-def test_stream_refuses_catalog_names(spark, sf001, tmp_dir):
-    stream = parquet_stream(spark, f"{sf001}/employee_messages.parquet")
-    with pytest.raises(ValueError, match="appends to a folder"):
-        L.job_json_stream_load(stream, "employees", f"{tmp_dir}/cp", "dead_letters", AT)
-
-
 # Deliberately damaged bodies, made up for this test.
-@pytest.mark.parametrize("tail", [" junk", '{"name":"B","age":2}', "}", "]", ",", ',{"name":"B","age":2}', "],[{}"])
+@pytest.mark.parametrize("tail", [" junk", '{"name":"B","age":2}', "}", "]", ",", ',{"name":"B","age":2}', "],[{}", ",{}] junk", ",null]"])
 def test_text_after_the_object_is_malformed(spark, tail):
     rows = [('{"name":"A","age":1}' + tail,), (' {"name":"A","age":1} ',)]
     got = E.parse_messages(spark.createDataFrame(rows, "value string")).collect()
