@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DateType, LongType, StringType
 UNREADABLE_FILE = "UNREADABLE_FILE"
 INVALID_UTF8 = "INVALID_UTF8"
 MALFORMED_JSON = "MALFORMED_JSON"
+MALFORMED_LINE = "MALFORMED_LINE"
 TOO_MANY_FIELDS = "TOO_MANY_FIELDS"
 MISSING_REQUIRED = "MISSING_REQUIRED"
 BAD_VALUE = "BAD_VALUE"

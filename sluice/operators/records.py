@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructType
 from sluice.functions.records import (
     BAD_VALUE,
     MALFORMED_JSON,
+    MALFORMED_LINE,
     MISSING_REQUIRED,
     TOO_MANY_FIELDS,
     convert_json,
@@ -63,6 +64,29 @@ def csv_to_rows(
     )
 
 
+def quoted_records(df: DataFrame, columns: list[str], column: str = "value", out: str = "records", error: str = "error") -> DataFrame:
+    """Parse lines that list several records of single-quoted values one after another.
+
+    ``out`` is an array of structs with one text field per name in ``columns``.  Commas separate all values,
+    and one more after the last is allowed; values hold no comma and no single quote.  A line of any other
+    form gets ``error = MALFORMED_LINE`` and a NULL array.  Other columns are kept.
+    """
+    parts = F.split(F.regexp_replace(F.col(column), r",\z", ""), ",", -1)
+    quoted = F.forall("__parts", lambda p: p.rlike(r"^'[^']*'\z"))
+    fits = F.coalesce(quoted & (F.size("__parts") % len(columns) == 0), F.lit(False))
+
+    def field(at: int):
+        """The values of one field; whole arrays are read, so that long lines take linear time."""
+        own = F.filter("__parts", lambda _, i: i % len(columns) == at)
+        return F.transform(own, lambda p: F.substring(p, F.lit(2), F.length(p) - 2)).alias(columns[at])
+
+    staged = df.withColumn("__parts", parts).withColumn("__fits", fits)
+    keep = [c for c in df.columns if c not in (out, error)]
+    zipped = F.arrays_zip(*[field(i) for i in range(len(columns))])
+    kind = "array<struct<" + ", ".join(f"`{c}`: string" for c in columns) + ">>"
+    return staged.select(*keep, F.when(F.col("__fits"), zipped).cast(kind).alias(out), F.when(~F.col("__fits"), MALFORMED_LINE).alias(error))
+
+
 def enforce_schema(
     df: DataFrame,
     schema: StructType,

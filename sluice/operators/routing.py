@@ -73,7 +73,7 @@ def fan_out(
     return [branch(shared) for branch in branches]
 
 
-def _first_of_each_key(key: str):
+def _first_of_each_key(key: str | list[str]):
     def run(batches):
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -85,8 +85,8 @@ def _first_of_each_key(key: str):
     return run
 
 
-def drop_repeats_in_batches(df: DataFrame, key: str) -> DataFrame:
-    """Keep the first row of each ``key`` within every Arrow batch of every task.
+def drop_repeats_in_batches(df: DataFrame, key: str | list[str]) -> DataFrame:
+    """Keep the first row of each ``key`` (one column or several) within every Arrow batch of every task.
 
     A cheap, shuffle-free pre-pass for deduplication: rows with the same key that sit in the
     same batch are collapsed before any exchange, so a key with very many copies reaches its

@@ -12,7 +12,7 @@ from sluice.operators.records import WEATHER_HEADER, csv_to_rows, drop_header, e
 from sluice.operators.routing import error_records, fan_out, route_rows
 from sluice.plans import CANNED_RUN_AT, table
 from sluice.session import fresh_dir, run_time
-from sluice.sinks.tables import TableNotEmptyError, dead_letter_sink, read_table, table_append, table_write_empty
+from sluice.sinks.tables import TableNotEmptyError, dead_letter_sink, read_table, table_append, table_exists, table_write_empty
 
 WEATHER_COLUMNS = [f.name for f in schemas.WEATHER.fields]
 
@@ -71,6 +71,43 @@ def job_csv_load(
     fan_out(typed, [load_ok, load_failed], work_dir=work_dir)
 
 
+def rows_not_in(rows: DataFrame, existing: DataFrame) -> DataFrame:
+    """The weather ``rows`` that equal no row of ``existing``; NULL equals NULL, and repeats stay.
+
+    Only the dates that occur in ``rows`` are read from ``existing``.
+    """
+    day = F.col("Date")
+    first, last, undated = rows.agg(F.min(day), F.max(day), F.count_if(day.isNull())).first()
+    dated = day.between(F.lit(first), F.lit(last)) if first else F.lit(False)
+    known = existing.where(dated | day.isNull() if undated else dated)
+    known = known.select([F.col(c).alias(f"known_{c}") for c in WEATHER_COLUMNS]).distinct()
+    return rows.join(known, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in WEATHER_COLUMNS], "left_anti")
+
+
+def job_csv_rerun_load(lines: DataFrame, target: str, error_table: str, at: datetime | None = None) -> DataFrame:
+    """Load weather CSV lines, skipping rows that ``target`` holds already; return the appended rows.
+
+    A line counts as loaded if an equal row was in the table before, so a second load of the same lines adds no
+    rows; lines that repeat within the input are all appended.  Failed lines become dead letters of each run.
+    The new rows are stored before they are appended, since appending changes what counts as new.
+    """
+    spark, at = lines.sparkSession, run_time(at)
+    appended = fresh_dir(spark, "new-weather-rows")
+
+    def load_new(df: DataFrame) -> None:
+        rows = route_rows(df)[0].select(WEATHER_COLUMNS)
+        if table_exists(spark, target):
+            rows = rows_not_in(rows, read_table(spark, target))
+        rows.write.parquet(appended)
+        table_append(spark.read.schema(schemas.WEATHER).parquet(appended), target, schemas.WEATHER)
+
+    def load_failed(df: DataFrame) -> None:
+        dead_letter_sink(error_records(route_rows(df)[1], ["value"], at), error_table)
+
+    fan_out(classify(lines), [load_new, load_failed])
+    return spark.read.schema(schemas.WEATHER).parquet(appended)
+
+
 # --- canned queries over weather_csv_lines ---------------------------------------------------
 
 
@@ -230,3 +267,10 @@ SELECT City, Temp, Month, Date FROM weather_loaded
 UNION ALL
 {WEATHER_ACCEPTED_SQL}
 """
+
+WEATHER_NEW_ROWS_SQL = f"""
+SELECT * FROM ({WEATHER_ACCEPTED_SQL}) a
+WHERE NOT EXISTS (SELECT 1 FROM weather_loaded w
+                  WHERE w.City = a.City AND w.Temp = a.Temp
+                    AND w.Month IS NOT DISTINCT FROM a.Month AND w.Date IS NOT DISTINCT FROM a.Date)
+"""

@@ -32,6 +32,30 @@ EMPLOYEE = StructType(
     ]
 )
 
+# People listed in the daily dump files.
+PERSON = StructType(
+    [
+        StructField("path", StringType(), False),
+        StructField("name", StringType(), False),
+        StructField("phone", StringType(), False),
+        StructField("age", LongType(), False),
+        StructField("sex", StringType(), False),
+    ]
+)
+
+# An exported log entry.
+LOG_ENTRY = StructType(
+    [
+        StructField("insert_id", StringType(), True),
+        StructField("timestamp", TimestampType(), True),
+        StructField("receive_timestamp", TimestampType(), True),
+        StructField("severity", StringType(), True),
+        StructField("resource", StructType([StructField(c, StringType(), True) for c in ("type", "instance_id", "zone")]), True),
+        StructField("log_name", StringType(), True),
+        StructField("payload", StringType(), True),
+    ]
+)
+
 # One dead-letter schema shared by every load.
 ERROR = StructType(
     [

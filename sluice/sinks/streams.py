@@ -6,11 +6,12 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sluice.session import fresh_dir, ship_package
-from sluice.sinks.files import committed_attempt, filesystem_for
+from sluice.sinks.files import committed_attempt, filesystem_for, is_committed
 from sluice.sinks.tables import conform, is_path, table_folder
 
 # So few files are renamed at once; more are dealt out to the executors.
@@ -108,6 +109,31 @@ def stream_table_append(
     return start_stream(writer, trigger).start()
 
 
+def stream_totals(totals: DataFrame, out: str, checkpoint: str, trigger: str | None = "available") -> StreamingQuery:
+    """Keep the running totals of a streaming aggregate in ``out``; :func:`latest_totals` reads them.
+
+    Each micro-batch writes the groups it changed, with their new totals, to ``out/batch=<id>``.  A batch that
+    is replayed after a restart recomputes the same rows from the same state, so a folder that was already
+    committed is kept and not written again.
+    """
+    root = out.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{root}/batch={batch_id}"
+        if not is_committed(target):
+            batch.write.mode("append").parquet(target)
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return start_stream(writer, trigger).start()
+
+
+def latest_totals(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest totals of every group among the rows that :func:`stream_totals` wrote."""
+    values = [c for c in updates.columns if c not in (*keys, "batch")]
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("__newest"))
+    return newest.select(*keys, "__newest.*")
+
+
 def stream_append(
     stream: DataFrame,
     format: str,

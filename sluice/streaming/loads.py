@@ -23,7 +23,7 @@ from sluice.sinks.tables import conform, read_table
 from sluice.sources.streams import parquet_stream
 
 
-def _load(
+def stream_load(
     typed: DataFrame,
     schema,
     target: str,
@@ -32,6 +32,7 @@ def _load(
     at: datetime | None,
     trigger: str | None,
 ) -> list[StreamingQuery]:
+    """Append typed rows to ``target`` and, with ``error_table``, those with an ``error`` to that."""
     if error_table is None:
         return [stream_table_append(route_rows(typed)[0], target, schema, checkpoint, trigger)]
     name, session = stream_name(checkpoint), typed.sparkSession
@@ -59,7 +60,7 @@ def job_json_stream_load(
     Without ``error_table`` the first failing message stops the stream with an error.
     """
     typed = parse_messages(stream, on_error="route" if error_table else "fail")
-    return _load(typed, schemas.EMPLOYEE, target, checkpoint, error_table, at, trigger)
+    return stream_load(typed, schemas.EMPLOYEE, target, checkpoint, error_table, at, trigger)
 
 
 def job_csv_stream_load(
@@ -76,7 +77,7 @@ def job_csv_stream_load(
     are folders or catalog names and may hold rows of batch loads, which can go on appending.
     """
     typed = classify(stream, on_error="route" if error_table else "fail")
-    return _load(typed, schemas.WEATHER, target, checkpoint, error_table, at, trigger)
+    return stream_load(typed, schemas.WEATHER, target, checkpoint, error_table, at, trigger)
 
 
 def job_message_dedup(

@@ -10,7 +10,7 @@ from sluice.operators import text as T
 from sluice.plans import table_path
 from sluice.session import fresh_dir
 from sluice.sinks.files import filesystem_for, is_committed
-from sluice.sinks.streams import await_all, start_stream, stream_table_append
+from sluice.sinks.streams import await_all, latest_totals, stream_table_append, stream_totals
 from sluice.sinks.tables import read_table
 from sluice.sources.streams import parquet_stream
 
@@ -32,22 +32,11 @@ def running_word_counts(
 ) -> StreamingQuery:
     """Keep global word counts over arriving lines.
 
-    The counts live in the checkpointed state store (shuffled by word); each micro-batch
-    writes the words it changed, with their new totals, to ``out/batch=<id>``.  A batch that is
-    replayed after a restart recomputes the same rows from the same state, so a folder that was
-    already committed is kept and not written again.  :func:`current_word_counts` reads the
-    latest total per word.
+    The counts live in the checkpointed state store (shuffled by word); each micro-batch writes the
+    words it changed, with their new totals (:func:`sluice.sinks.streams.stream_totals`).
+    :func:`current_word_counts` reads the latest total per word.
     """
-    counts = T.global_word_counts(lines)
-    root = out.rstrip("/")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{root}/batch={batch_id}"
-        if not is_committed(target):
-            batch.write.mode("append").parquet(target)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return start_stream(writer, trigger).start()
+    return stream_totals(T.global_word_counts(lines), out, checkpoint, trigger)
 
 
 def _latest_snapshot(snapshots: str | None) -> int | None:
@@ -79,7 +68,7 @@ def _fold(spark: SparkSession, out: str, snapshots: str | None, last_batch: int
         updates = base.select("word", "n", F.lit(upto).alias("batch")).unionByName(
             updates.where(F.col("batch") > upto).select("word", "n", "batch")
         )
-    return updates.groupBy("word").agg(F.max_by("n", "batch").alias("n"))
+    return latest_totals(updates, ["word"])
 
 
 def current_word_counts(spark: SparkSession, out: str, snapshots: str | None = None) -> DataFrame:
