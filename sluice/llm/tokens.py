@@ -24,9 +24,13 @@ from sluice.llm.pretokens import pieces, slices
 from sluice.llm.words import groups
 from sluice.session import ship_package
 
-#: Entries of each memory of a Python worker: encoded pieces, last tokens of prefixes, token pairs.
-KEPT = 200_000
-#: Longer pieces and prefixes are not remembered.
+#: Token pairs that a Python worker remembers.
+PAIRS = 500_000
+#: Bytes that a Python worker uses for each of two generations of encoded pieces, about; an entry's
+#: objects and its place in the table take ENTRY_BYTES.
+MEMORY_BYTES = 128 << 20
+ENTRY_BYTES = 160
+#: Longer pieces are not remembered.
 KEPT_BYTES = 40
 
 
@@ -64,9 +68,18 @@ class Transducer:
         self.apart: dict[int, bool] = {}
         self.token_of = {t: i for t, i in vocab.items() if i in self.made and self._reachable(i)}
         self.longest = max(map(len, self.token_of))
+        #: Lengths of the tokens that end with three given bytes, longest first; those of one and two bytes may
+        #: end any text.
+        lengths: dict[bytes, set[int]] = {}
+        for text in self.token_of:
+            if len(text) > 2:
+                lengths.setdefault(text[-3:], {1, 2}).add(len(text))
+        self.lengths = {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}
         self.lookahead = self._sufficient_lookahead()
+        #: Encoded pieces of the current and the previous generation.
         self.kept: dict[bytes, bytes] = {}
-        self.last: dict[bytes, int] = {}
+        self.before: dict[bytes, bytes] = {}
+        self.used = 0
 
     def _reachable(self, token: int) -> bool:
         """Whether the token's own text encodes to it: no earlier merge breaks the last one."""
@@ -114,66 +127,70 @@ class Transducer:
             most = max(most, here)
         return most
 
-    def _fits(self, before: int, token: int) -> bool:
-        """Whether ``token`` can follow ``before``, remembered."""
-        pair = before << 32 | token
-        fits = self.apart.get(pair)
-        if fits is None:
-            if len(self.apart) >= KEPT:
-                self.apart.clear()
-            fits = self.apart[pair] = self._boundary_holds(before, token)
+    def _fits(self, pair: int) -> bool:
+        """Whether the second token of a pair can follow the first, remembered."""
+        if len(self.apart) >= PAIRS:
+            self.apart.clear()
+        fits = self.apart[pair] = self._boundary_holds(pair >> 32, pair & 0xFFFFFFFF)
         return fits
 
-    def _last_token(self, data: bytes, at: int, ends: dict[int, tuple[int, int]]) -> tuple[int, int]:
-        """The one token that ends the encoding of ``data[:at]``, and where it starts."""
-        find, fits = self.token_of.get, self._fits
-        for start in range(max(0, at - self.longest), at):
-            token = find(data[start:at])
-            if token is not None and start in ends and (start == 0 or fits(ends[start][0], token)):
-                return token, start
-        raise ValueError("the vocabulary lacks some bytes")
-
     def stream(self, data: bytes) -> Iterator[list[int]]:
-        """Token ids of one piece, written in lists as they become stable."""
-        last, text_of = self.last, self.text_of
-        ends = {0: (-1, 0)}  # position -> (token that ends there, its start)
+        """Token ids of one piece, written in lists as they become stable.
+
+        Every prefix has exactly one token that can end it; ``tokens`` and ``starts`` hold it and where it
+        starts, for the positions from ``done`` on.
+        """
+        find, known, fits, lengths = self.token_of.get, self.apart.get, self._fits, self.lengths.get
+        tokens, starts = [-1], [0]
         done, step = 0, 2 * (self.lookahead + self.longest)
         for at in range(1, len(data) + 1):
-            if at > KEPT_BYTES:
-                ends[at] = self._last_token(data, at, ends)
-            elif (token := last.get(prefix := data[:at])) is not None:
-                ends[at] = (token, at - len(text_of[token]))
+            room = at - done
+            for size in lengths(data[at - 3 : at], (2, 1)) if at > 2 else (2, 1):
+                if size > room or (token := find(data[at - size : at])) is None:
+                    continue
+                before = tokens[room - size]
+                if before < 0:
+                    break
+                pair = before << 32 | token
+                apart = known(pair)
+                if fits(pair) if apart is None else apart:
+                    break
             else:
-                if len(last) >= KEPT:
-                    last.clear()
-                ends[at] = found = self._last_token(data, at, ends)
-                last[prefix] = found[0]
-            if at - done >= step and at < len(data):
+                raise ValueError("the vocabulary lacks some bytes")
+            tokens.append(token)
+            starts.append(at - size)
+            if room >= step and at < len(data):
                 live = set(range(at - self.longest + 1, at + 1))
                 while len(live) > 1:
-                    live.add(ends[latest := max(live)][1])
+                    live.add(starts[(latest := max(live)) - done])
                     live.remove(latest)
                 stable = live.pop()
-                yield self._path(ends, stable, done)
-                ends = {p: e for p, e in ends.items() if p >= stable}
+                yield self._path(tokens, starts, stable, done)
+                tokens, starts = tokens[stable - done :], starts[stable - done :]
                 done = stable
-        yield self._path(ends, len(data), done)
+        yield self._path(tokens, starts, len(data), done)
 
     @staticmethod
-    def _path(ends: dict[int, tuple[int, int]], at: int, stop: int) -> list[int]:
+    def _path(tokens: list[int], starts: list[int], at: int, done: int) -> list[int]:
+        """The tokens from ``done`` up to ``at``."""
         out = []
-        while at > stop:
-            token, at = ends[at]
-            out.append(token)
+        while at > done:
+            out.append(tokens[at - done])
+            at = starts[at - done]
         return out[::-1]
 
     def _packed(self, piece: bytes) -> bytes:
         """The piece's ids as little-endian 32-bit integers, remembered when it is short."""
-        found = b"".join(b"".join(i.to_bytes(4, "little") for i in ids) for ids in self.stream(piece))
-        if len(piece) <= KEPT_BYTES:
-            if len(self.kept) >= KEPT:
-                self.kept.clear()
-            self.kept[piece] = found
+        if len(piece) > KEPT_BYTES:
+            return b"".join(np.array(ids, "<u4").tobytes() for ids in self.stream(piece))
+        found = self.before.get(piece) or self.kept.get(piece)
+        if found is None:
+            (ids,) = self.stream(piece)
+            found = b"".join([i.to_bytes(4, "little") for i in ids])
+        if self.used >= MEMORY_BYTES:
+            self.before, self.kept, self.used = self.kept, {}, 0
+        self.kept[piece] = found
+        self.used += ENTRY_BYTES + len(piece) + len(found)
         return found
 
     def encode(self, text: str) -> bytes:
@@ -182,9 +199,10 @@ class Transducer:
             if content in text:
                 between = token.to_bytes(4, "little")
                 return between.join(self.encode(part) for part in text.split(content))
-        out, get, make = [], self.kept.get, self._packed
+        out, make = [], self._packed
         for part in slices(text):
-            out.append(b"".join([get(p) or make(p) for p in pieces(part)]))
+            kept = self.kept
+            out.append(b"".join([kept.get(p) or make(p) for p in pieces(part)]))
         return b"".join(out)
 
     def decode(self, ids: bytes, chunk: int = 1 << 18) -> str:
