@@ -1,26 +1,24 @@
 """Removing passages that an earlier document already has, byte for byte.
 
 Every passage of the least length holds a fingerprint, the smallest hash of its short substrings, so
-two equal passages hold the same one.  Fingerprints found in one document only are dismissed.  The
-text around the others is cut into short segments; equal segments are kept once; segments with equal
-fingerprints meet in one task, which sorts their suffixes by the difference-cover method and
-compares neighbours to find the first document of every passage.
+two equal passages hold the same one.  Neighbouring passages with one fingerprint form a segment.  Of equal
+segments all but the first document's are repeats as a whole, which their hashes tell.  Only where
+different segments share a fingerprint is text compared: they meet in one task, which sorts their
+suffixes by the difference-cover method and compares neighbours to find the first document of every passage.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.frames import Scratch, table
 from sluice.llm.suffixes import equal_prefixes, suffix_order
-from sluice.llm.words import U, powers, groups, mix
+from sluice.llm.words import U, groups, mix, powers
 from sluice.session import ship_package
 
 #: Bytes of segments sorted together.
@@ -30,41 +28,51 @@ SORTED_BYTES = 1 << 20
 CROWDED = 4096
 
 
-def least_hashes(texts: list[bytes | None], length: int) -> Iterator[np.ndarray]:
-    """Per text the fingerprint of every passage of ``length`` bytes, by its start."""
-    gram = max(8, length // 3)
-    value = mix(np.arange(1, 257, dtype=np.uint64) * U(0xD6E8FEB86659FD93))
-    data = np.frombuffer(b"".join(t or b"" for t in texts), np.uint8)
+def _sums(data: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of the bytes' random values times powers of a base, and the powers of its inverse."""
+    value = mix(np.arange(1, 257, dtype=np.uint64) * U(seed))
     power, inverse = powers(max(20, len(data).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(value[data] * power[: len(data)], out=total[1:])
-    # With fewer bytes than a passage there is no fingerprint at all.
-    hashes = mix((total[gram:] - total[:-gram]) * inverse[: len(data) - gram + 1]) if len(data) >= length else total[:0]
+    return total, inverse
+
+
+def fingerprints(data: np.ndarray, length: int) -> np.ndarray:
+    """The fingerprint of every passage of ``length`` bytes, by its start."""
+    if len(data) < length:
+        return np.zeros(0, np.uint64)
+    gram = max(8, length // 3)
+    total, inverse = _sums(data, 0xD6E8FEB86659FD93)
+    hashes = mix((total[gram:] - total[:-gram]) * inverse[: len(data) - gram + 1])
     width, have = length - gram + 1, 1
-    while have < width and len(hashes):
+    while have < width:
         step = min(have, width - have)
         hashes = np.minimum(hashes[:-step], hashes[step:])
         have += step
-    at = 0
-    for text in texts:
-        size = len(text or b"")
-        yield hashes[at : at + max(0, size - length + 1)]
-        at += size
-
-
-def _segments(least: np.ndarray, wanted: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(first, last) passage start of every run with one wanted fingerprint, at most ``length`` long."""
-    if not len(least) or not len(wanted):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    head = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    tail = np.concatenate((head[1:], [len(least)])) - 1
-    place = np.minimum(np.searchsorted(wanted, least[head]), len(wanted) - 1)
-    found = wanted[place] == least[head]
-    head, tail = head[found], tail[found]
+    return hashes
+
+
+def segments(texts: list[bytes | None], length: int) -> tuple[np.ndarray, ...]:
+    """(text, start, passages, fingerprint, hash) of every segment: at most ``length`` neighbouring passages of one
+    text with the same fingerprint, and a hash of all their bytes."""
+    data = np.frombuffer(b"".join(t or b"" for t in texts), np.uint8)
+    sizes = np.array([len(t or b"") for t in texts], np.int64)
+    ends = np.cumsum(sizes)
+    least = fingerprints(data, length)
+    owner = np.repeat(np.arange(len(texts)), sizes)[: len(least)]
+    # A passage lies within one text; as it is longer than one byte, gaps separate those of different texts.
+    inside = np.arange(length, length + len(least)) <= ends[owner]
+    same = inside[1:] & inside[:-1] & (least[1:] == least[:-1])
+    head = np.flatnonzero(inside & ~np.concatenate(([False], same))[: len(least)])
+    tail = np.flatnonzero(inside & ~np.concatenate((same, [False]))[: len(least)])
     pieces = (tail - head) // length + 1
     step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     head, tail = np.repeat(head, pieces) + step * length, np.repeat(tail, pieces)
-    return head, np.minimum(tail, head + length - 1)
+    count = np.minimum(tail - head, length - 1) + 1
+    total, inverse = _sums(data, 0x9FB21C651E98DF25)
+    hashes = mix((total[head + count - 1 + length] - total[head]) * inverse[head] + count.astype(np.uint64))
+    text = owner[head]
+    return text, head - (ends - sizes)[text], count, least[head], hashes
 
 
 def remove_repeats(
@@ -85,34 +93,28 @@ def remove_repeats(
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"), F.struct(F.lit(True).alias("is_row"), *carry).alias("carried"))
     scratch = Scratch(docs.sparkSession, "repeated-text")
     texts = docs.select("id", "text").where("id IS NOT NULL")
-    marks = scratch.store(_shared_marks(texts, length), "marks")
-    segments = scratch.store(_segments_around(texts, marks, length), "segments")
-    scratch.discard("marks")
-    distinct = segments.groupBy("mark", "hash").agg(F.min("id").alias("id"), F.first("data").alias("data"))
-    firsts = scratch.store(_first_documents(scratch.store(distinct, "distinct"), length), "firsts")
-    scratch.discard("distinct")
-    # Passages of a segment that an earlier document has.
-    taken = segments.select("id", "start", "mark", "hash").join(firsts.hint("merge"), ["mark", "hash"])
-    taken = taken.select("id", F.struct("start", F.transform("firsts", lambda f: f < F.col("id")).alias("taken")).alias("part"))
-    taken = taken.where(F.exists("part.taken", lambda t: t)).groupBy("id").agg(F.collect_list("part").alias("parts"))
+    found = scratch.store(_repeated_segments(texts, length), "found")
+    compared = scratch.store(_earlier_passages(_with_text(texts, found.where("mark IS NOT NULL"), length), length), "compared")
+    # Runs of passages that an earlier document has; they grow with the corpus, so they are never broadcast.
+    taken = found.where("mark IS NULL").select("id", "start", "n").unionByName(compared)
+    taken = taken.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             spans, kept = [], []
-            for text, parts in zip(texts, batch.column("parts")):
+            for text, starts, counts in zip(texts, batch.column("starts"), batch.column("counts")):
+                if not starts.is_valid:
+                    spans.append([])
+                    kept.append(text)
+                    continue
                 data = np.frombuffer(text, np.uint8)
-                edge = np.zeros(len(data) + 1, np.int64)
-                if parts.is_valid:
-                    starts = parts.values.field("start").to_numpy()
-                    flags = parts.values.field("taken")
-                    sizes = flags.value_lengths().to_numpy()
-                    at = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-                    at = np.unique(at[flags.flatten().to_numpy(zero_copy_only=False)])
-                    at = at[at + length <= len(data)]
-                    edge[at] += 1
-                    edge[at + length] -= 1
-                gone = np.cumsum(edge[:-1]) > 0
+                first = starts.values.to_numpy()
+                last = first + counts.values.to_numpy() - 1 + length
+                # Rows that share an id may differ in length.
+                here = last <= len(data)
+                change = np.bincount(first[here], minlength=len(data) + 1) - np.bincount(last[here], minlength=len(data) + 1)
+                gone = np.cumsum(change[:-1]) > 0
                 turn = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])))).tolist()
                 spans.append([{"start": a, "end": b} for a, b in zip(turn[::2], turn[1::2])])
                 kept.append(data[~gone].tobytes())
@@ -122,94 +124,132 @@ def remove_repeats(
             )
 
     span = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    taken = scratch.store(taken, "taken")
-    scratch.discard("segments")
-    scratch.discard("firsts")
-    # What is taken grows with the corpus, so it is never broadcast.
-    found = docs.join(taken.hint("merge"), "id", "left").select("id", "text", "parts", "carried")
+    found = docs.join(taken.hint("merge"), "id", "left").select("id", "text", "starts", "counts", "carried")
     schema = "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary, carried "
     found = found.mapInArrow(remove, schema + docs.schema["carried"].dataType.simpleString())
     return found.withColumn("carried", F.col("carried").dropFields("is_row") if carry else F.lit(None)).withColumnRenamed("id", id_col)
 
 
-def _shared_marks(docs: DataFrame, length: int) -> DataFrame:
-    """(id, marks): the fingerprints of each text that more than one row has."""
+def _repeated_segments(texts: DataFrame, length: int) -> DataFrame:
+    """(mark, id, start, n): ``n`` passages from ``start`` that an earlier document has (``mark`` is null), and
+    segments to compare with different ones of the same fingerprint ``mark``.
+
+    Equal segments of one batch are settled there, so a passage that very many documents have is moved
+    once per batch.
+    """
 
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column("id").to_pylist(), batch.column("text").to_pylist()
+            ids = batch.column("id").to_numpy()
+            order = np.argsort(ids, kind="stable")
+            ids = ids[order]
+            texts = batch.column("text").take(pa.array(order)).to_pylist()
             for low, high in groups(texts):
-                found = [np.unique(least) for least in least_hashes(texts[low:high], length)]
-                sizes = [len(f) for f in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(np.array(ids[low:high], np.int64), sizes)), pa.array(np.concatenate(found).view(np.int64))], ["id", "mark"]
-                )
-
-    marked = docs.mapInArrow(marks, "id long, mark long")
-    shared = marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    return marked.join(shared.hint("merge"), "mark").groupBy("id").agg(F.collect_set("mark").alias("marks"))
-
-
-def _segments_around(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame:
-    """(mark, hash, id, start, data): the text around each of a row's shared fingerprints."""
+                text, start, count, mark, value = segments(texts[low:high], length)
+                owner = ids[low + text]
+                # Segments come by rising id, so the first of each class has the smallest.
+                key = mix(mark ^ mix(value))
+                by_key = np.argsort(key, kind="stable")
+                first = np.concatenate(([True], key[by_key][1:] != key[by_key][:-1]))[: len(key)]
+                least = np.empty(len(key), np.int64)
+                least[by_key] = owner[by_key][first][np.cumsum(first) - 1]
+                known = owner != least
+                # Settled segments only travel along, spread evenly.
+                mark = np.where(known, mix(value ^ owner.astype(np.uint64)), mark).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (mark, value.view(np.int64), owner, start, count, known)], names)
+
+    names = ["mark", "hash", "id", "start", "n", "known"]
+    rows = texts.mapInArrow(cut, "mark long, hash long, id long, start long, n long, known boolean")
+    rows = rows.repartition("mark").sortWithinPartitions("mark", "hash", "id")
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Segments of the last fingerprint while it has one class only, and else its last class.
+        waiting, last = None, None
+        for batch in batches:
+            columns = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in names}
+            known = columns.pop("known")
+            yield _passages(columns["id"][known], columns["start"][known], columns["n"][known])
+            rows = [c[~known] for c in columns.values()]
+            if waiting is not None:
+                rows = [np.concatenate(pair) for pair in zip(waiting, rows)]
+            mark, value, ids, start, count = rows
+            if not len(mark):
+                continue
+            goes_on = last is not None and mark[0] == last[0]
+            new_mark = np.concatenate(([True], mark[1:] != mark[:-1]))
+            new_class = new_mark | np.concatenate(([True], value[1:] != value[:-1]))
+            group, kind = np.cumsum(new_mark) - 1, np.cumsum(new_class) - 1
+            least = ids[new_class]
+            if goes_on and value[0] == last[1]:
+                least[0] = last[2]
+            several = np.bincount(group, new_class) > 1
+            several[0] |= goes_on
+            repeated = ids != least[kind]
+            yield _passages(ids[repeated], start[repeated], count[repeated])
+            ask = ~repeated & several[group]
+            yield _passages(ids[ask], start[ask], count[ask], mark[ask])
+            open_rows = (group == group[-1]) & ~repeated
+            waiting, last = ([r[open_rows] for r in rows], None) if not several[-1] else (None, (mark[-1], value[-1], least[-1]))
+
+    return rows.mapInArrow(settle, "mark long, id long, start long, n long")
+
+
+def _passages(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, marks: np.ndarray | None = None) -> pa.RecordBatch:
+    marks = pa.nulls(len(ids), pa.int64()) if marks is None else pa.array(marks)
+    return pa.RecordBatch.from_arrays([marks, pa.array(ids), pa.array(starts), pa.array(counts)], ["mark", "id", "start", "n"])
+
+
+def _with_text(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """(mark, id, start, data): the bytes of the ``wanted`` segments."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, marks = (batch.column(c) for c in ("id", "text", "marks"))
-            ids, texts = ids.to_pylist(), texts.to_pylist()
-            for low, high in groups(texts):
-                columns: tuple[list, ...] = ([], [], [], [], [])
-                for i, least in enumerate(least_hashes(texts[low:high], length), low):
-                    wanted = np.sort(marks[i].values.to_numpy().view(np.uint64))
-                    first, last = _segments(least, wanted, length)
-                    data = [texts[i][a:b] for a, b in zip(first.tolist(), (last + length).tolist())]
-                    for column, more in zip(columns, (least[first].view(np.int64).tolist(), [xxhash.xxh64_intdigest(d) - (1 << 63) for d in data], [ids[i]] * len(data), first.tolist(), data)):
-                        column += more
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())], ["mark", "hash", "id", "start", "data"]
-                )
-
-    return docs.join(marks.hint("merge"), "id").select("id", "text", "marks").mapInArrow(cut, "mark long, hash long, id long, start long, data binary")
-
-
-def _first_documents(segments: DataFrame, length: int) -> DataFrame:
-    """(mark, hash, firsts): per passage of each segment the smallest id that has it."""
+            for i, text in enumerate(batch.column("text")):
+                text = text.as_py()
+                starts, counts, marks = (batch.column(c)[i].values.to_numpy() for c in ("starts", "counts", "marks"))
+                here = starts + counts - 1 + length <= len(text)
+                starts, counts, marks = starts[here], counts[here], marks[here]
+                data = [text[a:b] for a, b in zip(starts.tolist(), (starts + counts - 1 + length).tolist())]
+                ids = pa.array(np.full(len(data), batch.column("id")[i].as_py(), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(marks), ids, pa.array(starts), pa.array(data, pa.binary())], ["mark", "id", "start", "data"])
+
+    lists = [F.collect_list(c).alias(name) for c, name in (("start", "starts"), ("n", "counts"), ("mark", "marks"))]
+    wanted = wanted.groupBy("id").agg(*lists)
+    return texts.join(wanted.hint("merge"), "id").mapInArrow(cut, "mark long, id long, start long, data binary")
+
+
+def _earlier_passages(segments: DataFrame, length: int) -> DataFrame:
+    """(id, start, n): the runs of passages in ``segments`` that one with a smaller id and the same fingerprint has."""
     sizes = segments.groupBy("mark").agg(F.count("*").alias("n"), F.sum(F.length("data") + 1).alias("size"))
     crowded = sizes.where((F.col("n") > CROWDED) | (F.col("size") >= SORTED_BYTES)).select("mark", F.lit(True).alias("crowded"))
     rows = segments.join(crowded, "mark", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
     # One row per passage of a crowded fingerprint, reduced to the smallest id before it is moved.
     places = F.sequence(F.lit(0), F.length("data") - length)
-    parts = rows.where("crowded").select("mark", "hash", "id", "data", F.explode(places).alias("at"))
-    parts = parts.withColumn("data", F.substring("data", F.col("at") + 1, F.lit(length)))
-    single = parts.groupBy("data").agg(F.min("id").alias("first"))
-    single = parts.join(single, "data").select("mark", "hash", "at", F.array("first").alias("firsts"))
+    parts = rows.where("crowded").select("id", "start", "data", F.explode(places).alias("at"))
+    parts = parts.select("id", (F.col("start") + F.col("at")).alias("start"), F.substring("data", F.col("at") + 1, F.lit(length)).alias("data"))
+    firsts = parts.groupBy("data").agg(F.min("id").alias("first"))
+    single = parts.join(firsts, "data").where("first < id").select("id", "start", F.lit(1).cast("long").alias("n"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _chunks(batches):
-            # A segment alone with its fingerprint has no other to be compared with.
-            firsts = [np.full(len(r[3]) - length + 1, r[2], np.int64) for r in rows]
-            alone = Counter(r[0] for r in rows)
-            several = [k for k, r in enumerate(rows) if alone[r[0]] > 1]
-            if several:
-                found = first_ids([rows[k][3] for k in several], np.array([rows[k][2] for k in several], np.int64), length)
-                for k, least in zip(several, found):
-                    firsts[k] = least
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
-                ["mark", "hash", "firsts"],
-            )
+            ids = np.array([r[1] for r in rows], np.int64)
+            found: tuple[list, ...] = ([], [], [])
+            for row, least in zip(rows, first_ids([r[3] for r in rows], ids, length)):
+                turn = np.flatnonzero(np.diff(np.concatenate(([False], least < row[1], [False]))))
+                found[0].extend([row[1]] * (len(turn) // 2))
+                found[1].extend((turn[::2] + row[2]).tolist())
+                found[2].extend((turn[1::2] - turn[::2]).tolist())
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["id", "start", "n"])
 
-    whole = rows.where("NOT crowded").select("mark", "hash", "id", "data").repartition("mark").sortWithinPartitions("mark")
-    whole = whole.mapInArrow(sort, "mark long, hash long, firsts array<long>")
-    joined = F.transform(F.sort_array(F.collect_list(F.struct("at", "firsts"))), lambda p: p["firsts"][0])
-    return whole.unionByName(single.groupBy("mark", "hash").agg(joined.alias("firsts")))
+    whole = rows.where("NOT crowded").select("mark", "id", "start", "data").repartition("mark").sortWithinPartitions("mark")
+    return whole.mapInArrow(sort, "id long, start long, n long").unionByName(single)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Rows (mark, hash, id, data) in chunks of about SORTED_BYTES that keep equal marks together."""
+    """Rows (mark, id, start, data) in chunks of about SORTED_BYTES that keep equal marks together."""
     rows, size = [], 0
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("mark", "hash", "id", "data"))):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("mark", "id", "start", "data"))):
             if size > SORTED_BYTES and row[0] != rows[-1][0]:
                 yield rows
                 rows, size = [], 0

@@ -15,7 +15,7 @@ from sluice.llm.frames import connected_components
 from sluice.llm.languages import fit, languages
 from sluice.llm.near_duplicates import near_duplicates
 from sluice.llm.quality import quality_scores
-from sluice.llm.repeated_text import _first_documents, least_hashes, remove_repeats
+from sluice.llm.repeated_text import _earlier_passages, remove_repeats, segments
 from sluice.llm.suffixes import suffix_order
 from sluice.llm.tokens import Transducer, encode_and_decode
 
@@ -81,14 +81,26 @@ def test_suffix_order(size):
 
 
 @pytest.mark.parametrize("length", [16, 50, 160])
-def test_fingerprints_of_texts_of_every_length(length):
-    data = random.Random(length).randbytes(2 * length)
-    whole = list(least_hashes([data], length))[0]
-    for n in range(2 * length + 1):
+def test_segments_of_texts_of_every_length(length):
+    data = random.Random(length).randbytes(length) * 2 + b"a" * 3 * length
+    for n in range(len(data) + 1):
         for parts in ([data[:n]], [data[: n // 3], None, data[n // 3 : n]]):
-            found = list(least_hashes(parts, length))
-            assert [len(f) for f in found] == [max(0, len(p or b"") - length + 1) for p in parts]
-        assert (list(least_hashes([data[:n]], length))[0] == whole[: max(0, n - length + 1)]).all()
+            text, start, count, mark, value = segments(parts, length)
+            covered = sorted((t, s + k) for t, s, c in zip(text.tolist(), start.tolist(), count.tolist()) for k in range(c))
+            assert covered == [(i, k) for i, p in enumerate(parts) for k in range(len(p or b"") - length + 1)]
+            assert count.max(initial=0) <= length
+            # Equal bytes give equal fingerprints and hashes, different ones different hashes.
+            found = {parts[t][s : s + c - 1 + length]: (m, v) for t, s, c, m, v in zip(text, start, count, mark, value)}
+            assert len({v for _, v in found.values()}) == len(found)
+            assert all(found[parts[t][s : s + c - 1 + length]] == (m, v) for t, s, c, m, v in zip(text, start, count, mark, value))
+
+
+@pytest.mark.parametrize("sizes", [[0], [1], [49], [50], [51], [40, 40], [99, 20], [50, 50]])
+def test_repeats_in_tables_of_short_texts(spark, sizes):
+    rows = [(i, ("abcdefghij" * 10)[:n]) for i, n in enumerate(sizes)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=50)
+    want = {i: b"" if i and n == 50 == sizes[0] else t.encode() for (i, t), n in zip(rows, sizes)}
+    assert {r.doc_id: bytes(r.kept) for r in got.collect()} == want
 
 
 @pytest.mark.parametrize("crowded", [4096, 0])
@@ -113,12 +125,30 @@ def test_repeats_equal_brute_force(docs, texts, monkeypatch, crowded):
         assert r.n_bytes - len(r.kept) == sum(s.end - s.start for s in r.spans)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+def test_repeats_do_not_depend_on_batches(spark, monkeypatch, batch_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        line, pick = " ".join(words(5, 20)), random.Random(6)
+        # A passage that all texts have between different words, and copies.
+        rows = [(i, f"{pick.random()} {line} {pick.random()}") for i in range(25)]
+        rows += [(30 + i, rows[i][1]) for i in range(5)]
+        got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), length=50).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    kept = {r.doc_id: bytes(r.kept).decode() for r in got}
+    assert kept[0] == rows[0][1] and all(kept[i] == "" for i in range(30, 35))
+    for i in range(1, 25):
+        # Neighbouring characters may agree by chance.
+        assert line not in kept[i] and len(kept[i]) <= len(rows[i][1]) - len(line)
+
+
 def test_a_fingerprint_with_many_long_segments(spark):
     random_bytes = random.Random(5).randbytes
-    rows = [(1, i, i, random_bytes(599)) for i in range(3600)]
-    rows.append((1, 3600, 3600, rows[7][3][:595]))
-    got = _first_documents(spark.createDataFrame(rows, "mark long, hash long, id long, data binary"), 590).collect()
-    assert {r.hash: r.firsts for r in got} == {i: [i] * 10 for i in range(3600)} | {3600: [7] * 6}
+    rows = [(1, i, 3, random_bytes(599)) for i in range(3600)]
+    rows.append((1, 3600, 20, rows[7][3][:595]))
+    got = _earlier_passages(spark.createDataFrame(rows, "mark long, id long, start long, data binary"), 590).collect()
+    assert sorted(r.start + k for r in got for k in range(r.n)) == list(range(20, 26)) and {r.id for r in got} == {3600}
 
 
 def test_benchmark_passages_with_few_edits_are_found(spark, docs):
