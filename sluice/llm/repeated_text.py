@@ -10,6 +10,7 @@ suffixes by the difference-cover method and compares neighbours to find the firs
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,11 @@ from sluice.session import ship_package
 
 #: Bytes of segments sorted together.
 SORTED_BYTES = 1 << 20
-#: A fingerprint with more different segments, or with SORTED_BYTES of them, would fill a task; its
-#: passages are grouped by their bytes.  A chunk so stays below twice SORTED_BYTES, which can be sorted.
+#: A fingerprint with more segments, or with SORTED_BYTES of them, would fill a task; its passages are
+#: grouped by their bytes.  A chunk so stays below twice SORTED_BYTES, which can be sorted.
 CROWDED = 4096
+#: Passages found in more than one of so many rows are common; there are fewer than this.
+COMMON = 4096
 
 
 def _sums(data: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +97,8 @@ def remove_repeats(
     scratch = Scratch(docs.sparkSession, "repeated-text")
     texts = docs.select("id", "text").where("id IS NOT NULL")
     found = scratch.store(_repeated_segments(texts, length), "found")
-    compared = scratch.store(_earlier_passages(_with_text(texts, found.where("mark IS NOT NULL"), length), length), "compared")
+    alone, crowded = (_with_text(texts, found.where(kind), length) for kind in ("NOT crowded", "crowded"))
+    compared = scratch.store(_earlier_passages(alone, length).unionByName(_earlier_single_passages(crowded, scratch, length)), "compared")
     # Runs of passages that an earlier document has; they grow with the corpus, so they are never broadcast.
     taken = found.where("mark IS NULL").select("id", "start", "n").unionByName(compared)
     taken = taken.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
@@ -131,8 +135,8 @@ def remove_repeats(
 
 
 def _repeated_segments(texts: DataFrame, length: int) -> DataFrame:
-    """(mark, id, start, n): ``n`` passages from ``start`` that an earlier document has (``mark`` is null), and
-    segments to compare with different ones of the same fingerprint ``mark``.
+    """(mark, crowded, id, start, n): ``n`` passages from ``start`` that an earlier document has (``mark`` is null),
+    and segments to compare with different ones of the same fingerprint ``mark``, which may be ``crowded``.
 
     Equal segments of one batch are settled there, so a passage that very many documents have is moved
     once per batch.
@@ -162,41 +166,50 @@ def _repeated_segments(texts: DataFrame, length: int) -> DataFrame:
     rows = texts.mapInArrow(cut, "mark long, hash long, id long, start long, n long, known boolean")
     rows = rows.repartition("mark").sortWithinPartitions("mark", "hash", "id")
 
+    most = min(CROWDED, SORTED_BYTES // (2 * length))
+
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Segments of the last fingerprint while it has one class only, and else its last class.
-        waiting, last = None, None
-        for batch in batches:
-            columns = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in names}
-            known = columns.pop("known")
-            yield _passages(columns["id"][known], columns["start"][known], columns["n"][known])
-            rows = [c[~known] for c in columns.values()]
-            if waiting is not None:
-                rows = [np.concatenate(pair) for pair in zip(waiting, rows)]
+        # Undecided segments of the last fingerprint; once it is crowded, only that and its last class.
+        waiting, last = [np.zeros(0, np.int64)] * 5, None
+        for batch in chain(batches, [None]):
+            rows = waiting
+            if batch is not None:
+                columns = [batch.column(name).to_numpy(zero_copy_only=False) for name in names]
+                known = columns.pop()
+                yield _passages(*(c[known] for c in columns[2:]))
+                rows = [np.concatenate((w, c[~known])) for w, c in zip(waiting, columns)]
             mark, value, ids, start, count = rows
             if not len(mark):
                 continue
-            goes_on = last is not None and mark[0] == last[0]
             new_mark = np.concatenate(([True], mark[1:] != mark[:-1]))
             new_class = new_mark | np.concatenate(([True], value[1:] != value[:-1]))
             group, kind = np.cumsum(new_mark) - 1, np.cumsum(new_class) - 1
             least = ids[new_class]
+            goes_on = last is not None and mark[0] == last[0]
             if goes_on and value[0] == last[1]:
                 least[0] = last[2]
-            several = np.bincount(group, new_class) > 1
-            several[0] |= goes_on
             repeated = ids != least[kind]
             yield _passages(ids[repeated], start[repeated], count[repeated])
-            ask = ~repeated & several[group]
-            yield _passages(ids[ask], start[ask], count[ask], mark[ask])
-            open_rows = (group == group[-1]) & ~repeated
-            waiting, last = ([r[open_rows] for r in rows], None) if not several[-1] else (None, (mark[-1], value[-1], least[-1]))
-
-    return rows.mapInArrow(settle, "mark long, id long, start long, n long")
-
-
-def _passages(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, marks: np.ndarray | None = None) -> pa.RecordBatch:
+            several = np.bincount(group, new_class) > 1
+            crowded = np.bincount(group, ~repeated) > most
+            crowded[0] |= goes_on
+            ask = ~repeated & (several | crowded)[group]
+            last, waits = None, np.zeros(len(mark), bool)
+            if crowded[-1]:
+                last = mark[-1], value[-1], least[-1]
+            elif batch is not None:
+                waits = (group == group[-1]) & ~repeated
+            waiting = [r[waits] for r in rows]
+            ask &= ~waits
+            yield _passages(ids[ask], start[ask], count[ask], mark[ask], crowded[group[ask]])
+
+    return rows.mapInArrow(settle, "mark long, crowded boolean, id long, start long, n long")
+
+
+def _passages(ids, starts, counts, marks=None, crowded=None) -> pa.RecordBatch:
     marks = pa.nulls(len(ids), pa.int64()) if marks is None else pa.array(marks)
-    return pa.RecordBatch.from_arrays([marks, pa.array(ids), pa.array(starts), pa.array(counts)], ["mark", "id", "start", "n"])
+    crowded = pa.nulls(len(ids), pa.bool_()) if crowded is None else pa.array(crowded)
+    return pa.RecordBatch.from_arrays([marks, crowded, *map(pa.array, (ids, starts, counts))], ["mark", "crowded", "id", "start", "n"])
 
 
 def _with_text(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -220,29 +233,67 @@ def _with_text(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
 def _earlier_passages(segments: DataFrame, length: int) -> DataFrame:
     """(id, start, n): the runs of passages in ``segments`` that one with a smaller id and the same fingerprint has."""
-    sizes = segments.groupBy("mark").agg(F.count("*").alias("n"), F.sum(F.length("data") + 1).alias("size"))
-    crowded = sizes.where((F.col("n") > CROWDED) | (F.col("size") >= SORTED_BYTES)).select("mark", F.lit(True).alias("crowded"))
-    rows = segments.join(crowded, "mark", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
-    # One row per passage of a crowded fingerprint, reduced to the smallest id before it is moved.
-    places = F.sequence(F.lit(0), F.length("data") - length)
-    parts = rows.where("crowded").select("id", "start", "data", F.explode(places).alias("at"))
-    parts = parts.select("id", (F.col("start") + F.col("at")).alias("start"), F.substring("data", F.col("at") + 1, F.lit(length)).alias("data"))
-    firsts = parts.groupBy("data").agg(F.min("id").alias("first"))
-    single = parts.join(firsts, "data").where("first < id").select("id", "start", F.lit(1).cast("long").alias("n"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _chunks(batches):
-            ids = np.array([r[1] for r in rows], np.int64)
+            rows = _worth_sorting(rows, length)
             found: tuple[list, ...] = ([], [], [])
-            for row, least in zip(rows, first_ids([r[3] for r in rows], ids, length)):
+            ids = np.array([r[1] for r in rows], np.int64)
+            for row, least in zip(rows, first_ids([r[3] for r in rows], ids, length) if rows else ()):
                 turn = np.flatnonzero(np.diff(np.concatenate(([False], least < row[1], [False]))))
                 found[0].extend([row[1]] * (len(turn) // 2))
                 found[1].extend((turn[::2] + row[2]).tolist())
                 found[2].extend((turn[1::2] - turn[::2]).tolist())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["id", "start", "n"])
 
-    whole = rows.where("NOT crowded").select("mark", "id", "start", "data").repartition("mark").sortWithinPartitions("mark")
-    return whole.mapInArrow(sort, "id long, start long, n long").unionByName(single)
+    return segments.repartition("mark").sortWithinPartitions("mark").mapInArrow(sort, "id long, start long, n long")
+
+
+def _worth_sorting(rows: list[tuple], length: int) -> list[tuple]:
+    """The parts of segments (mark, id, start, data) that may hold a passage of another one.
+
+    Most segments share their fingerprint by chance.  A passage whose hash occurs once has no equal, so
+    every segment is cut down to what lies between its first and last passage with a repeated hash.
+    """
+    data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
+    total, inverse = _sums(data, 0x9FB21C651E98DF25)
+    hashes = mix((total[length:] - total[:-length]) * inverse[: len(data) - length + 1])
+    sizes = np.array([len(r[3]) for r in rows])
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(rows)), sizes)[: len(hashes)]
+    inside = np.flatnonzero(np.arange(length, length + len(hashes)) <= ends[owner])
+    hashes = hashes[inside]
+    ordered = np.sort(hashes)
+    low = U((1 << 22) - 1)
+    repeated = np.zeros(1 << 22, bool)
+    repeated[ordered[1:][ordered[1:] == ordered[:-1]] & low] = True
+    at = inside[repeated[hashes & low]]
+    of = owner[at]
+    first = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1]))[: len(of)])
+    last = np.concatenate((first[1:], [len(of)]))[: len(first)] - 1
+    begin = (ends - sizes)[of[first]]
+    out = []
+    for k, a, b in zip(of[first].tolist(), (at[first] - begin).tolist(), (at[last] - begin + length).tolist()):
+        mark, i, start, text = rows[k]
+        out.append((mark, i, start + a, text[a:b]))
+    return out
+
+
+def _earlier_single_passages(segments: DataFrame, scratch: Scratch, length: int) -> DataFrame:
+    """As :func:`_earlier_passages` for crowded fingerprints: every passage is a row and found by its bytes.
+
+    Passages that very many rows have are broadcast, as there are few such, and the others joined.
+    """
+    places = F.sequence(F.lit(0), F.length("data") - length)
+    parts = segments.select("id", "start", "data", F.explode(places).alias("at"))
+    parts = parts.select("id", (F.col("start") + F.col("at")).alias("start"), F.substring("data", F.col("at") + 1, F.lit(length)).alias("data"))
+    firsts = parts.groupBy("data").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    firsts = scratch.store(firsts, "single-passages")
+    total = firsts.agg(F.sum("rows")).first()[0] or 0
+    is_common = F.col("rows") * COMMON > total
+    common, rare = F.broadcast(firsts.where(is_common)), firsts.where(~is_common)
+    single = parts.join(common, "data").unionByName(parts.join(common.select("data"), "data", "left_anti").join(rare.hint("merge"), "data"))
+    return single.where("first < id").select("id", "start", F.lit(1).cast("long").alias("n"))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:

@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm.contamination import contaminated_passages, without_passages
-from sluice.llm.frames import connected_components
+from sluice.llm.frames import Scratch, connected_components
 from sluice.llm.languages import fit, languages
 from sluice.llm.near_duplicates import near_duplicates
 from sluice.llm.quality import quality_scores
-from sluice.llm.repeated_text import _earlier_passages, remove_repeats, segments
+from sluice.llm.repeated_text import _earlier_passages, _earlier_single_passages, remove_repeats, segments
 from sluice.llm.suffixes import suffix_order
 from sluice.llm.tokens import Transducer, encode_and_decode
 
@@ -125,8 +125,10 @@ def test_repeats_equal_brute_force(docs, texts, monkeypatch, crowded):
         assert r.n_bytes - len(r.kept) == sum(s.end - s.start for s in r.spans)
 
 
+@pytest.mark.parametrize("crowded", [4096, 5])
 @pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
-def test_repeats_do_not_depend_on_batches(spark, monkeypatch, batch_rows):
+def test_repeats_do_not_depend_on_batches(spark, monkeypatch, batch_rows, crowded):
+    monkeypatch.setattr("sluice.llm.repeated_text.CROWDED", crowded)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     try:
         line, pick = " ".join(words(5, 20)), random.Random(6)
@@ -143,12 +145,14 @@ def test_repeats_do_not_depend_on_batches(spark, monkeypatch, batch_rows):
         assert line not in kept[i] and len(kept[i]) <= len(rows[i][1]) - len(line)
 
 
-def test_a_fingerprint_with_many_long_segments(spark):
+def test_a_fingerprint_with_many_long_segments(spark, tmp_dir):
     random_bytes = random.Random(5).randbytes
     rows = [(1, i, 3, random_bytes(599)) for i in range(3600)]
     rows.append((1, 3600, 20, rows[7][3][:595]))
-    got = _earlier_passages(spark.createDataFrame(rows, "mark long, id long, start long, data binary"), 590).collect()
-    assert sorted(r.start + k for r in got for k in range(r.n)) == list(range(20, 26)) and {r.id for r in got} == {3600}
+    crowd = spark.createDataFrame(rows, "mark long, id long, start long, data binary")
+    for got in (_earlier_single_passages(crowd, Scratch(spark, "test"), 590), _earlier_passages(crowd.where("id IN (7, 8, 3600)"), 590)):
+        got = got.collect()
+        assert sorted(r.start + k for r in got for k in range(r.n)) == list(range(20, 26)) and {r.id for r in got} == {3600}
 
 
 def test_benchmark_passages_with_few_edits_are_found(spark, docs):
