@@ -4,7 +4,9 @@ Text and passages are compared in lower case, with single blanks for punctuation
 any script, as UTF-8 bytes.
 An occurrence of a passage of m characters with at most e edits keeps at least m - q + 1 - q * e of
 the passage's q-grams, all within e diagonals of each other.  Shared q-grams are counted in
-overlapping bands of diagonals; only regions that reach the bound are aligned.
+overlapping bands of diagonals; only regions that reach the bound are aligned.  Runs of one letter
+share a q-gram on every diagonal: of equal q-grams of a passage one per band is kept, and regions that
+overlap are aligned as one, so that such text takes time in proportion to its length.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ Q = 10
 EDITS_PERCENT = 8
 #: Passages are searched in blocks of about this many characters, each sent to the executors alone.
 BLOCK_CHARS = 1 << 23
+#: Shared q-grams counted at once.
+HITS = 1 << 21
 #: Code points from here on have neither case nor punctuation.
 CASELESS = 0x20000
 
@@ -141,6 +145,20 @@ def edits(passage: bytes, region: bytes, budget: int) -> tuple[int, int]:
     return int(row[end]), end
 
 
+def _merged(regions: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, low, high) regions in order, those that touch as one."""
+    last = None
+    for text, k, low, high in sorted(regions):
+        if last and last[:2] == (text, k) and low <= last[3]:
+            last = text, k, last[2], max(last[3], high)
+            continue
+        if last:
+            yield last
+        last = text, k, low, high
+    if last:
+        yield last
+
+
 class Passages:
     """The q-gram index of one block of passages."""
 
@@ -155,16 +173,21 @@ class Passages:
         used = values != 0
         offset = (np.arange(len(values)) - bounds[owner])[used]
         values, owner = values[used], owner[used]
-        order = np.argsort(values, kind="stable")
-        self.values, self.owner, self.offset = values[order], owner[order], offset[order]
-        self.bits = 24
-        self.filter = np.zeros(1 << self.bits, bool)
-        self.filter[self.values >> U(64 - self.bits)] = True
         self.length = np.array([len(t) for _, t in self.items], np.int64)
         self.budget = self.length * EDITS_PERCENT // 100
         # Short passages get no more edits than leave one shared q-gram.
         self.budget = np.clip(self.budget, 0, np.maximum(0, (self.length - Q) // Q))
         self.bound = np.maximum(1, self.length - Q + 1 - Q * self.budget)
+        # Of equal q-grams in one strip of a passage the first is enough.
+        width = self.budget[owner] + 1
+        order = np.lexsort((offset, owner, values))
+        values, owner, offset, strip = (c[order] for c in (values, owner, offset, offset // width))
+        first = np.ones(len(values), bool)
+        first[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1]) | (strip[1:] != strip[:-1])
+        self.values, self.owner, self.offset = values[first], owner[first], offset[first]
+        self.bits = 24
+        self.filter = np.zeros(1 << self.bits, bool)
+        self.filter[self.values >> U(64 - self.bits)] = True
         self.short = [k for k, n in enumerate(self.length) if n < Q]
 
     def search(self, texts: list[bytes | None]) -> Iterator[tuple[int, int, int, int, int]]:
@@ -172,7 +195,7 @@ class Passages:
         data, place, bounds = folded(texts)
         lengths = np.concatenate(([0], np.cumsum([len(t or b"") + 1 for t in texts])))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, k, low, high in sorted({*self._regions(data, bounds), *self._short(data, bounds)}):
+        for text, k, low, high in _merged([*self._regions(data, bounds), *self._short(data, bounds)]):
             low, high = max(low, bounds[text]), min(high, bounds[text + 1] - 1)
             n, end = edits(self.items[k][1], data[low:high].tobytes(), int(self.budget[k]))
             if n <= self.budget[k]:
@@ -192,23 +215,39 @@ class Passages:
         low, high = np.searchsorted(self.values, values[at], "left"), np.searchsorted(self.values, values[at], "right")
         count = high - low
         at, low, count = at[count > 0], low[count > 0], count[count > 0]
-        hit = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
-        at = np.repeat(at, count)
-        owner = self.owner[hit]
-        diagonal = at - self.offset[hit] + int(self.length.max(initial=0))
-        # A band is two strips wide, so that edits cannot part an occurrence.
-        strip = diagonal // (self.budget[owner] + 1)
-        keys = np.stack((np.tile(owner, 2), np.concatenate((strip, strip - 1))))
-        found, shared = np.unique(keys, axis=1, return_counts=True) if len(at) else (keys, ())
-        for (k, band), n in zip(found.T.tolist(), shared):
-            if n < self.bound[k]:
+        longest = int(self.length.max(initial=0))
+        found: list[np.ndarray] = []
+        shared: list[np.ndarray] = []
+        total = np.cumsum(count)
+        pieces = np.searchsorted(total, np.arange(HITS, total[-1] + HITS, HITS), "left") + 1 if len(at) else ()
+        start = 0
+        for stop in pieces:
+            part = slice(start, stop)
+            start, n = stop, count[part]
+            if not len(n):
                 continue
+            hit = np.repeat(low[part] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            owner = self.owner[hit]
+            strip = (np.repeat(at[part], n) - self.offset[hit] + longest) // (self.budget[owner] + 1)
+            # A band is three strips wide, so that neither edits nor left-out q-grams can part an occurrence.
+            keys = np.concatenate([owner << 40 | (strip + 2 - k) for k in range(3)])
+            for column, new in zip((found, shared), np.unique(keys, return_counts=True)):
+                column.append(new)
+        if not found:
+            return
+        keys, place = np.unique(np.concatenate(found), return_inverse=True)
+        shared_by = np.bincount(place, np.concatenate(shared))
+        enough = shared_by >= self.bound[keys >> 40]
+        for key in keys[enough].tolist():
+            k, band = key >> 40, (key & (1 << 40) - 1) - 2
             width = int(self.budget[k]) + 1
-            start = band * width - int(self.length.max())
-            first = start - width
-            middle = min(max(start + int(self.length[k]) // 2, 0), len(data) - 1)
-            text = int(np.searchsorted(bounds, middle, "right")) - 1
-            yield text, k, first, start + int(self.length[k]) + 3 * width
+            start = band * width - longest
+            # Occurrences may begin anywhere in the band.
+            first, last = start - width, start + int(self.length[k]) + 4 * width
+            low_text = int(np.searchsorted(bounds, max(first, 0), "right")) - 1
+            high_text = int(np.searchsorted(bounds, min(last, len(data)) - 1, "right")) - 1
+            for text in range(max(low_text, 0), min(high_text, len(bounds) - 2) + 1):
+                yield text, k, first, last
 
     def _short(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Passages too short for a q-gram must occur as they are, as whole words."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.llm.contamination import contaminated_passages, without_passages
+from sluice.llm.contamination import Passages, contaminated_passages, without_passages
 from sluice.llm.frames import Scratch, connected_components
 from sluice.llm.languages import fit, languages
 from sluice.llm.near_duplicates import near_duplicates
@@ -168,6 +169,43 @@ def test_benchmark_passages_with_few_edits_are_found(spark, docs):
     assert without_passages(docs, items.limit(0)).count() == docs.count()
 
 
+def fewest_edits(passage: str, text: str) -> int:
+    """Edits between the passage and the most similar part of the text, by the whole alignment table."""
+    row = [0] * (len(text) + 1)
+    for k, c in enumerate(passage, 1):
+        new = [k]
+        for j, d in enumerate(text):
+            new.append(min(row[j] + (c != d), row[j + 1] + 1, new[j] + 1))
+        row = new
+    return min(row)
+
+
+def test_leaks_equal_whole_alignment():
+    pick = random.Random(8)
+    letters = lambda n, kinds: "".join(pick.choices(kinds, k=n))
+    passages = [letters(60, "abcdefgh"), letters(110, "abcdefgh"), "a" * 70, "ab" * 40, "a" * 30 + "b" * 30]
+    texts = []
+    for p in passages:
+        for changes in (0, 1, 3, 5, 8, 12):
+            t = list(p)
+            for _ in range(changes):
+                at = pick.randrange(len(t))
+                t[at : at + 1] = pick.choice(["", "z", t[at] + "y"])
+            texts.append(letters(pick.randrange(90), "abcdefgh") + "".join(t) + letters(pick.randrange(90), "abcdefgh"))
+    texts += ["", "a" * 69, "a" * 500, "b" * 100]
+    index = Passages([(k, p.encode()) for k, p in enumerate(passages)])
+    got = {(t, k): n for t, k, _, _, n in index.search([t.encode() for t in texts])}
+    want = {(i, k): n for i, t in enumerate(texts) for k, p in enumerate(passages) if (n := fewest_edits(p, t)) <= index.budget[k]}
+    assert got == want and len(want) > 15
+
+
+def test_long_runs_of_one_letter_take_seconds():
+    index = Passages([(1, b"A" * 200), (2, b"A" * 100 + b"b" + b"A" * 99 + b"ccccccccccccc")])
+    began = time.process_time()
+    assert {(k, n) for _, k, _, _, n in index.search([b"A" * 1_000_000])} == {(1, 0), (2, 14)}
+    assert time.process_time() - began < 30
+
+
 def test_passages_in_other_type_and_capitals_are_found(spark):
     quoted = '"Well", she said - "it\'s the \'old\' mill", and "that\'s" all: "no more", "no less".'
     curly = "“Well”, she\u00a0said — “it’s the ‘old’ mill”, and “that’s” all: “no more”, “no\u2003less”."
