@@ -79,7 +79,7 @@ def segments(texts: list[bytes | None], length: int) -> tuple[np.ndarray, ...]:
 
 
 def remove_repeats(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50, carry: tuple[str, ...] = ()
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 50, carry: tuple[str, ...] = (), whole_characters: bool = False
 ) -> DataFrame:
     """(id, n_bytes, spans, kept, carried) per row: the text without passages that a smaller id also has.
 
@@ -87,7 +87,8 @@ def remove_repeats(
     overlap and are judged on the input.  ``spans`` are the removed (start, end) byte ranges, longest
     possible, and ``kept`` the remaining bytes.  Repeats inside one text stay.  Null, empty and shorter
     texts lose nothing; rows that share an id count as one document; a row with a null id is left
-    alone.  The columns named in ``carry`` are returned unchanged in the struct ``carried``, others are
+    alone.  With ``whole_characters`` a UTF-8 character that a cut would split goes as a whole, so that ``kept``
+    is text again.  The columns named in ``carry`` are returned unchanged in the struct ``carried``, others are
     ignored.
     """
     if length < 16:
@@ -119,6 +120,8 @@ def remove_repeats(
                 here = last <= len(data)
                 change = np.bincount(first[here], minlength=len(data) + 1) - np.bincount(last[here], minlength=len(data) + 1)
                 gone = np.cumsum(change[:-1]) > 0
+                if whole_characters:
+                    gone = np.logical_or.reduceat(gone, lead := np.flatnonzero(data & 0xC0 != 0x80))[np.searchsorted(lead, np.arange(len(data)), "right") - 1]
                 turn = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])))).tolist()
                 spans.append([{"start": a, "end": b} for a, b in zip(turn[::2], turn[1::2])])
                 kept.append(data[~gone].tobytes())

@@ -28,7 +28,8 @@ LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.9
 
-TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+#: A quote only opens a value right after the equals sign.
+TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|$)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.S)
 WORD = re.compile(r"[a-z]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,6 +44,15 @@ NAMES = set(
     "sidebar aside widget footer header masthead cookie cookies consent gdpr notice notices alert popup modal newsletter subscribe "
     "signup login share sharing social related recommended comment comments discussion replies respond disqus toolbar pagination pager".split()
 )
+#: Words that may stand beside those in a class or id; with any other word it means something else ("share-price").
+PLAIN = set(
+    "box block area section wrapper wrap container list item items link links text bar top bottom left right site page global inner outer "
+    "body content primary secondary unit slot zone js wp".split()
+).union(NAMES)
+#: What readers or the site add to an article; dropped inside one even if marked up as articles themselves.
+ADDED = set("related recommended comment comments discussion replies respond disqus".split())
+#: Words that may stand beside those.
+ADDED_TO = PLAIN | set("post entry article user reader".split())
 MAIN = set("article main".split())
 #: Classes and ids of these describe the page or the article ("has-sidebar", "comments-open").
 NEVER_NAMED = set("html body".split()) | MAIN
@@ -55,12 +65,12 @@ class Node:
     """An element with its path and its parts in order.
 
     It is furniture by element or role, or else ``named`` so by class or id, which does not count if it
-    ``holds`` an article or main element.  ``main`` is 0 outside those, 1 inside one that lies in a
+    ``holds`` an article or main element.  ``path`` is a hash of the tags and names down to it.  ``main`` is 0 outside those, 1 inside one that lies in a
     named element, else 2; ``grade`` is what ``main`` becomes for an article opened here.
     """
 
     tag: str
-    path: str
+    path: int
     furniture: bool = False
     named: bool = False
     main: int = 0
@@ -74,7 +84,7 @@ class Node:
 
 def parse(page: str) -> Node:
     """The element tree of a page; forgiving about unclosed, misnested and cut-off markup."""
-    root = Node("", "")
+    root = Node("", 0)
     stack, at = [root], 0
     while match := TAG.search(page, at):
         if match.start() > at:
@@ -120,24 +130,27 @@ def _element(tag: str, rest: str, parent: Node) -> Node:
     marks, named, furniture = "", False, tag in FURNITURE or (tag == "header" and not headline)
     if "=" in rest:
         values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(rest)}
-        words = set(WORD.findall(f"{values.get('class', '')} {values.get('id', '')}".lower()))
-        marks = " ".join(sorted(words))
-        if not headline and tag not in NEVER_NAMED:
-            found = words & NAMES
-            named = bool(found - {"header"} if parent.main else found)
+        names = f"{values.get('class', '')} {values.get('id', '')}".lower().split()
+        words = [set(WORD.findall(name)) for name in names]
+        marks = " ".join(sorted(set().union(*words)))
+        if tag not in NEVER_NAMED:
+            added = any(w & ADDED and w <= ADDED_TO for w in words)
+            furniture = furniture or bool(added and parent.main)
+            if not headline:
+                named = added or any(w & NAMES and w <= PLAIN and not (parent.main and w & NAMES == {"header"}) for w in words)
         furniture = furniture or values.get("role", "").lower() in ROLES or values.get("aria-hidden") == "true"
-    path = parent.path if tag in INLINE else f"{parent.path}/{tag}.{marks}"
+    path = parent.path if tag in INLINE else digest(f"{parent.path}/{tag}.{marks}")
     return Node(tag, path, furniture, named, parent.main or (parent.grade if tag in MAIN else 0), 1 if named else parent.grade)
 
 
-def blocks(node: Node, removed: set[int]) -> list[tuple[int, str]]:
-    """(main, text) of the blocks outside removed branches, white space folded, in page order."""
-    out: list[tuple[int, str]] = []
+def blocks(node: Node, removed: set[int]) -> list[tuple[int, bool, str]]:
+    """(main, is a headline, text) of the blocks outside removed branches, white space folded, in page order."""
+    out: list[tuple[int, bool, str]] = []
     text: list[str] = []
 
-    def flush(main: int) -> None:
+    def flush(block: Node) -> None:
         if line := " ".join(html.unescape("".join(text)).split()):
-            out.append((main, line))
+            out.append((block.main, block.tag == "h1", line))
         text.clear()
 
     stack = [iter(node.parts)]
@@ -148,15 +161,15 @@ def blocks(node: Node, removed: set[int]) -> list[tuple[int, str]]:
             stack.pop()
             last = nodes.pop()
             if last.tag not in INLINE:
-                flush(last.main)
+                flush(last)
         elif isinstance(part, str):
             text.append(part)
         else:
             if part.tag not in INLINE:
-                flush(nodes[-1].main)
+                flush(nodes[-1])
             elif part.tag == "br":
                 text.append(" ")
-            repeats = removed and not part.main and not part.holds and digest(part.path) in removed
+            repeats = removed and not part.main and not part.holds and part.path in removed
             if not part.dropped() and not repeats:
                 stack.append(iter(part.parts))
                 nodes.append(part)
@@ -167,17 +180,22 @@ def main_text(page: str, removed: set[int]) -> str:
     """The text of a page's article and main elements, or else of the whole page, a line per block.
 
     Articles that all lie in elements named as furniture may be teasers beside the text: they must
-    hold at least half of the page's text to stand for it.
+    hold at least half of the page's text to stand for it, and else go.  A headline right before the first
+    article belongs to it if it has none of its own.
     """
     found = blocks(parse(page), removed)
-    main = [line for grade, line in found if grade]
-    sure = any(grade == 2 for grade, _ in found)
-    if main and (sure or 2 * sum(map(len, main)) >= sum(len(line) for _, line in found)):
-        return "\n".join(main)
-    return "\n".join(line for _, line in found)
+    grade = max((main for main, _, _ in found), default=0)
+    if grade == 1 and 2 * sum(len(line) for main, _, line in found if main) < sum(len(line) for _, _, line in found):
+        grade = 0
+    chosen = [(headline, line) for main, headline, line in found if main == grade]
+    first = next((i for i, block in enumerate(found) if block[0] == grade), 0)
+    if grade and not any(headline for headline, _ in chosen):
+        chosen[:0] = [(True, line) for main, headline, line in found[:first] if headline and not main][-1:]
+    return "\n".join(line for _, line in chosen)
 
 
 def digest(text: str) -> int:
+    """A signed 64-bit hash."""
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
@@ -199,13 +217,13 @@ def branches(root: Node) -> list[tuple[int, int, int]]:
         # Large branches are passed upwards as digests, so that depth does not multiply their size.
         content[id(node)] = joined if node.tag in INLINE or len(joined) < 64 else f" {digest(joined)} "
         if node.path and node.tag not in INLINE and (not node.main or node.tag in MAIN) and joined.strip():
-            shape = " ".join(p.path for p in node.parts if not isinstance(p, str))
-            out.append((digest(node.path), digest(shape), digest(" ".join(joined.split()))))
+            shape = " ".join(str(p.path) for p in node.parts if not isinstance(p, str))
+            out.append((node.path, digest(shape), digest(" ".join(joined.split()))))
     return out
 
 
-def unimportant_branches(elements: DataFrame) -> DataFrame:
-    """(host, path) of low importance, from (host, path, shape, content, page) rows.
+def unimportant_branches(elements: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
+    """(host, path) of an importance below ``least``, from (host, path, shape, content, page) rows.
 
     Presentation and content entropy are relative to the pages that hold the branch: 1 when all
     differ, 0 when all agree.  Copies of one page count once.
@@ -219,15 +237,15 @@ def unimportant_branches(elements: DataFrame) -> DataFrame:
 
     found = entropy("shape").join(entropy("content").drop("m"), ["host", "path"]).where(F.col("m") >= LEAST_PAGES)
     importance = (1 - CONTENT_WEIGHT) * F.col("shape_entropy") + CONTENT_WEIGHT * F.col("content_entropy")
-    return found.where(importance < LEAST_IMPORTANCE).select("host", "path")
+    return found.where(importance < least).select("host", "path")
 
 
 def main_texts(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(id, url, text) per row: the page's main text, one line per block.
 
     Character references are decoded and white space inside a block is one blank.  Where a page has an
-    article or main element with text, only that counts, unless class or id name what is around it as
-    furniture and most text is elsewhere.  A null or empty page, or one of furniture
+    article or main element with text, only that counts, with the headline before it, unless class or id
+    name what is around it as furniture and most text is elsewhere.  A null or empty page, or one of furniture
     only, has an empty text.  Pages without a host are compared with each other.  Repeated rows each
     get their row; other columns are ignored.
     """

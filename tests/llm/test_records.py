@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 
 from sluice.llm.archives import read_archives, write_archives
 from sluice.llm.chats import chat_texts
-from sluice.llm.site_trees import main_texts
+from sluice.llm.site_trees import LEAST_PAGES, blocks, main_texts, parse, unimportant_branches
 from sluice.llm.vectors import vector_duplicates
 
 # Made-up pages of one site without an article element: the blocks named "phone" repeat on every page.
@@ -42,7 +46,7 @@ def test_names_of_the_layout_do_not_drop_the_article(spark):
         2: ("<p>o</p><article class='post comments-open'><header class='entry-header'><h1>T</h1></header><p>a</p></article>", "T\na"),
         3: ("<div id=page class=has-sidebar><p>o</p><article><div class=entry-header>T</div>a<p class=share>s</p></article></div>", "T\na"),
         4: ("<div class=with-menu><div class=menu>m</div><main id=comments-off>a</main></div>", "a"),
-        5: ("<p>the text of this page</p><div class=related><article>teaser</article></div>", "the text of this page\nteaser"),
+        5: ("<p>the text of this page</p><div class=related><article>teaser</article></div>", "the text of this page"),
         6: ("<header class=top><p>site</p></header><aside><article>x</article></aside><p>a</p>", "a"),
     }
     rows = [(i, f"http://{i}/", html) for i, (html, _) in pages.items()]
@@ -50,6 +54,48 @@ def test_names_of_the_layout_do_not_drop_the_article(spark):
     assert {r.page_id: r.text for r in got} == {i: text for i, (_, text) in pages.items()}
 
 
+# Made-up pages in the ways of common blog systems.
+def test_comments_go_and_similar_names_stay(spark):
+    pages = {
+        1: ("<article>post</article><div id=comments><article class=comment-body>c</article></div>", "post"),
+        2: ("<article><p>post</p><div class='post-comments'><article>c</article></div><ul class=related-items><li>r</ul></article>", "post"),
+        3: ("<article><div class=share-price>1</div><div class='social-science x'>2</div><div class=article-header>3</div></article>", "1\n2\n3"),
+        4: ("<nav><h1>site</h1></nav><h1>Head <b>line</b></h1><p>by me</p><article><h2>a</h2><p>b</p></article><h1>no</h1>", "Head line\na\nb"),
+        5: ("<h1>site</h1><article><h1>own</h1>text</article>", "own\ntext"),
+        6: ("<p title=don't>hello</p><p>it's</p>", "hello\nit's"),
+        7: ("<p title = 'a > b' alt=\"c > 'd'\">x</p><p title=\"open>y</p>", "x\ny"),
+        8: ("<p>a</p><div class='ad-box'>x</div><div class='right-sidebar'>y</div><div class='share-links'>z</div>", "a"),
+    }
+    rows = [(i, f"http://{i}/", html) for i, (html, _) in pages.items()]
+    got = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: text for i, (_, text) in pages.items()}
+
+
+def test_memory_of_deep_pages_grows_with_their_size():
+    tracemalloc.start()
+    root = parse("<div class=a>" * 40_000 + "x")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20 and blocks(root, set()) == [(0, False, "x")]
+
+
+def test_importance_equals_brute_force(spark):
+    pick = random.Random(3)
+    rows = [(f"h{pick.randrange(3)}", i % 4, pick.randrange(3), pick.choice([1] * (i % 4) * 3 + [i]), i) for i in range(300)]
+    want = set()
+    for host, path in {r[:2] for r in rows}:
+        own = [r for r in rows if r[:2] == (host, path)]
+
+        def entropy(column: int) -> float:
+            shares = [n / len(own) for n in Counter(r[column] for r in own).values()]
+            return -sum(p * math.log(p) for p in shares) / math.log(len(own))
+
+        if len(own) >= LEAST_PAGES and 0.1 * entropy(2) + 0.9 * entropy(3) < 0.55:
+            want.add((host, path))
+    frame = spark.createDataFrame(rows + rows[:50], "host string, path long, shape long, content long, page long")
+    assert {tuple(r) for r in unimportant_branches(frame, 0.55).collect()} == want and 0 < len(want) < 12
+
+
 def test_what_articles_of_a_site_repeat_stays(spark):
     pages = [(i, "http://a/", f"<div class=top>Call us</div><article><h2>Background</h2><p>text {i}</p></article>") for i in range(10)]
     # One article on every page, in an element that repeats as well.
