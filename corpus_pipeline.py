@@ -43,10 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     A character that a cut would split goes with the passage.
     """
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    found = remove_repeats(docs, length=REPEATED_BYTES, carry=others)
-    whole = F.size("spans") == 0
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
-    found = found.withColumn("text", F.when(whole, F.col("kept").cast("string")).otherwise(rest)).where(whole | (F.trim("text") != ""))
+    found = remove_repeats(docs, length=REPEATED_BYTES, carry=others, whole_characters=True)
+    found = found.withColumn("text", F.col("kept").cast("string")).where((F.size("spans") == 0) | (F.trim("text") != ""))
     changed = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return found.select([changed.get(c, F.col("carried")[c]).alias(c) for c in docs.columns])
 
