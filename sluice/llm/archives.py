@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.frames import table
+from sluice.llm.frames import for_each_part, part, parts_in_use, table
 from sluice.session import fresh_dir, ship_package
 from sluice.sinks.files import filesystem_for
 
@@ -77,10 +77,10 @@ def write_archives(
     bounds = sorted(r.id for r in sample.collect())[31::32]
     shard = _shard(bounds)
 
-    narrow = pages.select("id", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("size"))
+    narrow = pages.select("id", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("size"), part("id").alias("part"))
     narrow = narrow.where(F.col("size") >= REVISIT_BYTES)
-    firsts = narrow.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = narrow.join(firsts, "digest").where("id != first").select("id", F.col("first").alias("refers_to"), "digest").distinct()
+    firsts = narrow.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"), parts_in_use()).where("n > 1")
+    revisits = narrow.join(for_each_part(firsts), ["digest", "part"]).where("id != first").select("id", F.col("first").alias("refers_to"), "digest").distinct()
     # A page's revisit marks travel beside it and sort before it, so payloads are moved only once.
     rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
     rows = rows.withColumn("shard", shard(F.col("id"))).repartitionById(max(1, len(bounds) + 1), "shard")
@@ -177,7 +177,8 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
         "payload_digest": pa.string(), "refers_to": pa.int64(), "payload": pa.binary(),
     })
     found = "id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
-    return manifest.select("file").repartition("file").mapInArrow(read, found)
+    # By range and with a number of its own, so that every file gets a task.
+    return manifest.select("file").repartitionByRange(max(1, manifest.count()), "file").mapInArrow(read, found)
 
 
 def warc_records(data) -> Iterator[dict]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.frames import connected_components, stored, table
+from sluice.llm.frames import connected_components, for_each_part, part, parts_in_use, stored, table
 from sluice.llm.words import U, mix, shingle_sets
 from sluice.session import ship_package
 
@@ -85,20 +85,22 @@ def near_duplicates(
                 ["id", "n_shingles", "digest", "keys"],
             )
 
-    sketches = stored(docs.mapInArrow(sketch, "id long, n_shingles long, digest binary, keys array<long>"), "sketches")
+    sketches = docs.mapInArrow(sketch, "id long, n_shingles long, digest binary, keys array<long>")
+    sketches = stored(sketches.withColumn("part", part("id")), "sketches")
     # Texts with the same set are one class, compared once.
     classes = stored(
         sketches.where("digest IS NOT NULL AND id IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")),
+        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"), parts_in_use()),
         "classes",
     )
     links = stored(_links(docs, _clusters(classes), words, percent), "links")
-    joined = classes.select("digest", "id").join(
+    joined = classes.select("digest", "id", "parts").join(
         connected_components(links).withColumnRenamed("node", "id"), "id", "left"
     )
-    joined = joined.select("digest", F.coalesce("component", "id").alias("component"))
-    return sketches.join(joined, "digest", "left").select(
+    joined = for_each_part(joined.select("digest", "parts", F.coalesce("component", "id").alias("component")))
+    sketches = sketches.withColumn("digest", F.when(F.col("id").isNotNull(), F.col("digest")))
+    return sketches.join(joined, ["digest", "part"], "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
         F.coalesce("component", "id").alias("component_id"),
@@ -108,16 +110,16 @@ def near_duplicates(
 
 def _clusters(classes: DataFrame) -> DataFrame:
     """(id, cluster, block, blocks): classes reachable over shared bands, dealt into bounded blocks."""
-    keys = classes.select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = keys.join(shared, "key").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    keys = classes.select("id", F.explode("keys").alias("key"), part("id").alias("part"))
+    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"), parts_in_use()).where("n > 1")
+    pairs = keys.join(for_each_part(shared), ["key", "part"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     members = stored(
-        connected_components(pairs).withColumnRenamed("node", "id").join(classes.select("id", "n"), "id"), "members"
+        connected_components(pairs).withColumnRenamed("node", "id").join(classes.select("id", "n", part("id").alias("part")), "id"), "members"
     )
     sizes = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int").alias("blocks")
+        F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int").alias("blocks"), parts_in_use()
     )
-    return members.join(sizes, "component").select(
+    return members.join(for_each_part(sizes), ["component", "part"]).select(
         "id", F.col("component").alias("cluster"), F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "blocks"
     )
 

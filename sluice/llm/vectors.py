@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.frames import connected_components, stored, table
+from sluice.llm.frames import connected_components, for_each_part, part, parts_in_use, stored, table
 from sluice.session import ship_package
 
 #: Vectors from which the rotation is learnt, by a hash of their id; any rotation gives the same links.
@@ -86,15 +86,17 @@ def vector_duplicates(
     usable = F.col("label").isNotNull() & F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     # Equal vectors are one class, compared once.
     keyed = rows.withColumn("key", F.when(usable, F.sha2(F.concat_ws(",", F.transform("vector", lambda x: (x + 0.0).cast("string"))), 256)))
+    keyed = keyed.withColumn("part", part("id"))
     good = keyed.where("key IS NOT NULL")
-    classes = stored(good.groupBy("label", "key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
+    classes = stored(good.groupBy("label", "key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"), parts_in_use()), "vectors")
     found = stored(_compare(classes, cosine), "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b"))).withColumnRenamed("node", "id")
-    joined = classes.select("label", "key", "id", "copies").join(links, "id", "left").join(groups, "id", "left")
-    joined = joined.select("label", "key", F.coalesce("component", "id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    joined = classes.select("label", "key", "id", "copies", "parts").join(links, "id", "left").join(groups, "id", "left")
+    links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
+    joined = for_each_part(joined.select("label", "key", "parts", F.coalesce("component", "id").alias("component"), links))
     component = F.coalesce("component", "id")
-    return keyed.select("id", "label", "key").join(joined, ["label", "key"], "left").select(
+    return keyed.select("id", "label", "key", "part").join(joined, ["label", "key", "part"], "left").select(
         F.col("id").alias(id_col),
         F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
@@ -121,14 +123,14 @@ def _compare(classes: DataFrame, cosine: float) -> DataFrame:
 
     kind = classes.schema["label"].dataType.simpleString()
     placed = classes.select("label", "id", "copies", "vector").mapInArrow(place, f"label {kind}, id long, copies long, vector array<double>, strip int")
-    placed = placed.withColumn("size", F.size("vector"))
+    placed = placed.withColumn("size", F.size("vector")).withColumn("part", part("id"))
     key = ["label", "size", "strip"]
-    counts = placed.groupBy(*key).agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"))
+    counts = placed.groupBy(*key).agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"), parts_in_use())
     # Own strip and the one above: each touching pair of strips is met from its lower one.
     above = counts.select("label", "size", (F.col("strip") - 1).alias("strip"), F.col("blocks").alias("above"))
     below = counts.select("label", "size", (F.col("strip") + 1).alias("strip"), F.col("blocks").alias("below"))
     counts = counts.join(above, key, "left").join(below, key, "left").fillna(0, ["above", "below"])
-    placed = placed.join(counts, key).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = placed.join(for_each_part(counts), [*key, "part"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
 
     def tiles(count: str, strip: int, first, second):
         """One tile per block 0 .. count-1 of a strip: (lower strip, strips apart, block, block)."""
