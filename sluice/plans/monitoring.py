@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import unicode_words
-from sluice.operators.logs import severity_rank
+from sluice.operators.logs import severity_at_least, severity_rank
 from sluice.plans import table
 from sluice.plans.employees import parse_messages
 from sluice.plans.weather import outcomes
@@ -51,6 +51,28 @@ def log_delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def error_groups(entries: DataFrame) -> DataFrame:
+    """``(pattern, entries, instances, first_seen, last_seen)`` per error message, numbers aside.
+
+    ``pattern`` is the payload with every run of the digits 0-9 replaced by ``#``.  Only entries of severity ERROR or
+    higher with a payload count; rows equal in insert_id and timestamp count once.  Patterns are first counted
+    per instance, so one that very many entries have is spread over many tasks.
+    """
+    errors = entries.where(severity_at_least("ERROR") & F.col("payload").isNotNull()).dropDuplicates(["insert_id", "timestamp"])
+    pattern = F.regexp_replace("payload", "[0-9]+", "#")
+    per_instance = errors.groupBy(pattern.alias("pattern"), F.col("resource.instance_id").alias("instance")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    return per_instance.groupBy("pattern").agg(
+        F.sum("n").alias("entries"), F.count("instance").alias("instances"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
+    )
+
+
+def log_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of error messages over all log entries."""
+    return error_groups(table(spark, data_dir, "log_entries"))
+
+
 def duplicate_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log entries written more than once (same insert_id and timestamp) with their copy count."""
     entries = table(spark, data_dir, "log_entries").select("insert_id", "timestamp")
@@ -145,3 +167,11 @@ SELECT source_path, count(*) AS lines,
        max(length(value)) AS longest_line
 FROM text_lines GROUP BY source_path
 """
+
+LOG_ERROR_GROUPS_SQL = """
+SELECT regexp_replace(payload, '[0-9]+', '#', 'g') AS pattern, count(*) AS entries,
+       count(DISTINCT resource.instance_id) AS instances, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM (SELECT DISTINCT ON (insert_id, timestamp) * FROM log_entries)
+WHERE severity IN ('ERROR', 'CRITICAL', 'ALERT', 'EMERGENCY') AND payload IS NOT NULL
+GROUP BY pattern
+"""

@@ -1,10 +1,10 @@
-"""People listed in the daily dump files: a typed table, and dead letters for bad lines and files."""
+"""People listed in the daily dump files: a typed table, dead letters for bad lines and files, and each person's history."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice import schemas
@@ -14,9 +14,12 @@ from sluice.operators.records import quoted_records
 from sluice.operators.routing import error_records, fan_out, route_rows
 from sluice.plans.files import file_error_records
 from sluice.session import run_time
+from sluice.sinks.parts import PartTable
 from sluice.sinks.tables import dead_letter_sink, table_append
 
 FIELDS = ["name", "phone", "age", "sex"]
+# The day of a dump in its file name, as in dump_31_05_2024.csv.
+DUMP_DAY = r"(?:^|/)dump[_ ]([0-9]{2})[_ ]([0-9]{2})[_ ]([0-9]{4})(?![0-9])[^/]*$"
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -60,3 +63,42 @@ def job_people_load(files: DataFrame, target: str, error_table: str, at: datetim
         dead_letter_sink(file_error_records(df, at), error_table)
 
     fan_out(routed, [lines, bad_files])
+
+
+def people_days(spark: SparkSession, folder: str) -> PartTable:
+    """The table of what each day's dumps say about a person, known by phone: one row per phone and day.
+
+    Of different records of one day the last by name, then age, then sex counts.
+    """
+
+    def last(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("phone", "day").agg(F.max(F.struct("name", "age", "sex")).alias("last")).select("phone", "day", "last.*")
+
+    return PartTable(spark, folder, schemas.PERSON_DAY, F.col("day"), last)
+
+
+def job_people_history(files: DataFrame, folder: str) -> DataFrame:
+    """Add the people of all readable ``files`` to the table of days in ``folder`` and return everyone's history.
+
+    ``files`` is what :func:`sluice.plans.files.route_file_reads` returns; those without a calendar date in their
+    name take no part, nor do bad lines.  Dumps may come late, in any order and again.
+    """
+    days = people_days(files.sparkSession, folder)
+    date = F.concat_ws("-", *(F.regexp_extract("path", DUMP_DAY, i) for i in (3, 2, 1))).try_cast("date")
+    dated = files.where(F.col("status") == LOADED).withColumn("day", date).where("day IS NOT NULL")
+    lines = dated.select("day", F.explode(F.split("content", "\r?\n")).alias("value")).where("value != ''")
+    people = route_rows(parse_people(lines))[0].select("day", F.inline("people"))
+    days.add(days.fold(people.withColumn("age", F.col("age").cast("long"))))
+    return people_history(days.read())
+
+
+def people_history(days: DataFrame) -> DataFrame:
+    """``(phone, name, age, sex, valid_from, valid_to)``: one row per phone and run of listed days with equal details.
+
+    ``valid_to`` is the first day of the next run and null for the last; days that do not list a phone change
+    nothing.
+    """
+    in_order = Window.partitionBy("phone").orderBy("day")
+    details = F.struct("name", "age", "sex")
+    runs = days.withColumn("before", F.lag(details).over(in_order)).where(~details.eqNullSafe(F.col("before")))
+    return runs.select("phone", "name", "age", "sex", F.col("day").alias("valid_from"), F.lead("day").over(in_order).alias("valid_to"))

@@ -56,6 +56,25 @@ LOG_ENTRY = StructType(
     ]
 )
 
+# A log entry in the archive by day of the event.
+DAILY_LOG_ENTRY = StructType([*LOG_ENTRY.fields, StructField("day", DateType(), True)])
+
+# The message that an employee's current row comes from.
+EMPLOYEE_STATE = StructType(
+    [*EMPLOYEE.fields, StructField("publish_time", TimestampType(), True), StructField("message_id", StringType(), True)]
+)
+
+# What a dump says about a person on its day.
+PERSON_DAY = StructType(
+    [
+        StructField("phone", StringType(), True),
+        StructField("day", DateType(), True),
+        StructField("name", StringType(), True),
+        StructField("age", LongType(), True),
+        StructField("sex", StringType(), True),
+    ]
+)
+
 # One dead-letter schema shared by every load.
 ERROR = StructType(
     [

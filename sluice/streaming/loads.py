@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice import schemas
@@ -18,6 +19,7 @@ from sluice.plans.employees import parse_messages
 from sluice.plans.weather import classify
 from sluice.plans import CANNED_RUN_AT, table_path
 from sluice.session import fresh_dir
+from sluice.sinks.parts import PartTable
 from sluice.sinks.streams import append_once, await_all, stream_fan_out, stream_name, stream_table_append
 from sluice.sinks.tables import conform, read_table
 from sluice.sources.streams import parquet_stream
@@ -101,6 +103,39 @@ def job_message_dedup(
     return stream_table_append(deduped, target, None, checkpoint, trigger)
 
 
+def employee_table(spark: SparkSession, folder: str) -> PartTable:
+    """The table that :func:`job_employee_upsert` keeps: the newest message of every ``Name``."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        last = rows.groupBy("Name").agg(F.max(F.struct("publish_time", "message_id", "Age")).alias("last"))
+        return last.select("Name", "last.Age", "last.publish_time", "last.message_id")
+
+    return PartTable(spark, folder, schemas.EMPLOYEE_STATE, F.lit("all"), newest)
+
+
+def job_employee_upsert(
+    stream: DataFrame, target: str, checkpoint: str, error_table: str, at: datetime | None = None, trigger: str | None = "available"
+) -> StreamingQuery:
+    """Keep one row per employee, from the accepted message that was published last.
+
+    Of messages published at once the one with the last ``message_id`` counts.  The order of arrival does not
+    matter, so late and repeated messages undo nothing.  A micro-batch adds one row per name that it holds, and
+    the table is folded now and then, so a batch costs its own size and not that of the table.  Read the
+    rows with ``employee_table(spark, target).read()``.
+    """
+    name, session = stream_name(checkpoint), stream.sparkSession
+
+    def rows(batch: DataFrame, batch_id: int) -> None:
+        table = employee_table(batch.sparkSession, target)
+        table.add(table.fold(route_rows(batch)[0]), (name, batch_id))
+
+    def errors(batch: DataFrame, batch_id: int) -> None:
+        failed = error_records(route_rows(batch)[1], ["value"], at)
+        append_once(conform(failed, schemas.ERROR), error_table, f"{name}-{batch_id}-errors", session=session)
+
+    return stream_fan_out(parse_messages(stream), [rows, errors], checkpoint, trigger)
+
+
 # --- canned queries: the tables streamed from their Parquet files ------------------------------
 
 
@@ -134,3 +169,11 @@ def weather_csv_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = parquet_stream(spark, table_path(data_dir, "weather_csv_lines"))
     await_all(job_csv_stream_load(stream, target, fresh_dir(spark, "weather-cp"), errors, CANNED_RUN_AT))
     return read_table(spark, target, schemas.WEATHER)
+
+
+def employee_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the employee topic into a table of current employees; return the table."""
+    target = fresh_dir(spark, "employees")
+    stream = parquet_stream(spark, table_path(data_dir, "employee_messages"))
+    await_all([job_employee_upsert(stream, target, fresh_dir(spark, "upsert-cp"), fresh_dir(spark, "upsert-dead"), CANNED_RUN_AT)])
+    return employee_table(spark, target).read().select("Name", "Age", "publish_time")

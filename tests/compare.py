@@ -20,6 +20,7 @@ TABLES = [
     "message_deliveries",
     "subscriptions",
     "documents",
+    "benchmark",
 ]
 
 

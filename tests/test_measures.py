@@ -1,4 +1,4 @@
-"""Exact percentiles, keyword scores, running error counts and the typed log table, on small odd rows."""
+"""Percentiles, scores, error counts, incidents, backlogs and the typed log table against brute force, on small odd rows."""
 
 from __future__ import annotations
 
@@ -6,14 +6,16 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from sluice import schemas
 from sluice.operators.percentiles import exact_percentiles
+from sluice.plans import deliveries as D
 from sluice.plans import keywords as K
+from sluice.plans import search as S
 from sluice.plans import weather as W
 from sluice.sinks.streams import await_all
 from sluice.sinks.tables import read_table, table_append
@@ -90,6 +92,81 @@ def test_error_counts_are_corrected_by_late_entries(spark, tmp_dir):
         assert {(r[0], r[1]): [r[2], r[3]] for r in got} == groups and len(got) == len(groups)
 
 
+def test_late_errors_extend_and_join_incidents(spark, tmp_dir):
+    pick = random.Random(3)
+    start = datetime(1969, 12, 31, 20, tzinfo=timezone.utc)
+    levels = ["ERROR", "CRITICAL", "ALERT", "EMERGENCY"]
+    rows = []
+    for i in range(150):
+        time = start + timedelta(minutes=pick.randrange(0, 3000, 10), microseconds=pick.choice([0, 0, 1]))
+        rows.append((f"e{i}", time, time, pick.choice([*levels, "INFO", "error", None]), ("gce_instance", pick.choice(["a", "b", None]), None), "l", None))
+    rows += rows[:40]
+    seen = set()
+    for low in range(0, len(rows), 50):
+        spark.createDataFrame(rows[low : low + 50], schemas.LOG_ENTRY).write.mode("append").parquet(f"{tmp_dir}/in")
+        await_all([M.error_slots(parquet_stream(spark, f"{tmp_dir}/in"), f"{tmp_dir}/out", f"{tmp_dir}/cp")])
+        seen |= {(r[1], r[0], r[3], r[4][1]) for r in rows[low : low + 50] if r[3] in levels}
+        want = []
+        for instance in ("a", "b", None):
+            last = None
+            for time, _, severity, _ in sorted(e for e in seen if e[3] == instance):
+                if last is None or time - last > timedelta(minutes=30):
+                    want.append([instance, time, time, 0, severity])
+                want[-1][2:] = time, want[-1][3] + 1, max(want[-1][4], severity, key=levels.index)
+                last = time
+        got = M.current_incidents(spark, f"{tmp_dir}/out").collect()
+        got = [[r[0], *(t.astimezone(timezone.utc) for t in r[1:3]), *r[3:]] for r in got]
+        assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_backlog_equals_looking_at_every_entry_at_every_hour(spark):
+    pick = random.Random(4)
+    start = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    retention = {"short": 3600, "long": 40_000, "unused": 1}
+    moment = lambda hours: start + timedelta(minutes=pick.choice([0, 20, 59]), hours=pick.randrange(hours))
+    topic = [(f"e{i}", start, moment(30)) for i in range(60)]
+    sent = [(pick.choice(["short", "long", "long", "gone"]), *e, e[2] + timedelta(minutes=pick.choice([-1, 0, 40, 300]))) for e in topic for _ in range(pick.randrange(3))]
+    deliveries = spark.createDataFrame(sent, "subscription string, insert_id string, timestamp timestamp, publish_time timestamp, delivery_time timestamp")
+    entries = spark.createDataFrame(topic + topic[:9], "insert_id string, timestamp timestamp, publish_time timestamp")
+    want, hour = {}, start
+    while hour <= max(s[4] for s in sent):
+        for name, seconds in retention.items() if hour >= min(s[3] for s in sent) else ():
+            done = {s[1] for s in sent if s[0] == name and s[4] <= hour}
+            ages = [(hour - e[2]).total_seconds() for e in topic if e[0] not in done and 0 <= (hour - e[2]).total_seconds() <= seconds]
+            want[name, hour] = len(ages), max(ages, default=None)
+        hour += timedelta(hours=1)
+    got = D.hourly_backlog(entries, retention, deliveries).collect()
+    assert {(r.subscription, r.hour.astimezone(timezone.utc)): (r.waiting, r.oldest_seconds) for r in got} == want and len(got) == len(want)
+    assert D.hourly_backlog(entries, retention, deliveries.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("queries, scores", [(256, 1 << 20), (3, 8)])
+def test_search_equals_scoring_every_pair(spark, monkeypatch, queries, scores):
+    monkeypatch.setattr(S, "QUERIES", queries)
+    monkeypatch.setattr(S, "SCORES", scores)
+    pick = random.Random(5)
+    vocabulary = ["the", "The", "Ärger", "x'y", "b1c", "rare", "odd"]
+    texts = [" ".join(["all", *pick.choices(vocabulary, k=pick.randrange(9))]) for _ in range(70)] + [None, "", "12"]
+    asked = [" ".join(pick.choices([*vocabulary, "ALL", "unknown"], k=pick.randrange(5))) for _ in range(9)] + [None, "--"]
+    words = lambda t: Counter(w.lower() for w in re.findall(r"[^\W\d_]+", t or ""))
+    docs = {i: w for i, t in enumerate(texts) if (w := words(t))}
+    mean = sum(w.total() for w in docs.values()) / len(docs)
+    want = []
+    for q, text in enumerate(asked):
+        found = []
+        for i, w in docs.items():
+            score = 0.0
+            for word in words(text).keys() & w.keys():
+                n = sum(word in o for o in docs.values())
+                score += math.log(1 + (len(docs) - n + 0.5) / (n + 0.5)) * 2.2 * w[word] / (w[word] + 1.2 * (0.25 + 0.75 * w.total() / mean))
+            found += [(-round(score, 6), i)] * (score > 0)
+        want += [(q, r + 1, i, -s) for r, (s, i) in enumerate(sorted(found)[:10])]
+    frames = (spark.createDataFrame(list(enumerate(t)), f"{c} long, text string") for t, c in ((texts, "doc_id"), (asked, "item_id")))
+    docs, items = frames
+    assert sorted(map(tuple, S.best_documents(docs, items).collect())) == want
+    assert S.best_documents(docs, items.limit(0)).count() == S.best_documents(docs.limit(0), items).count() == 0
+
+
 def test_topic_table_keeps_every_value_and_routes_damaged_messages(spark, tmp_dir):
     rows = [e for wave in WAVES for e in wave] + [("", WAVES[0][0][1], None, "", (None, None, None), None, None)]
     entries = spark.createDataFrame(rows, schemas.LOG_ENTRY)
