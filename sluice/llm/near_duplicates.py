@@ -3,7 +3,8 @@
 Two permutations stand for all hash functions: the first scatters the shingles over a fixed
 universe, the second ranks the universe, and coordinate ``k`` of a signature reads the second one
 shifted by ``k`` places.  Documents that share a band of coordinates fall into one candidate
-cluster; inside a cluster full shingle sets are compared in tiles of bounded size.
+cluster; inside a cluster full shingle sets are compared in tiles of bounded size, first with the cluster's
+first document.  Only what that leaves unlinked has to meet the rest of a large cluster.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.frames import connected_components, for_each_part, part, parts_in_use, stored, table
@@ -109,64 +110,93 @@ def near_duplicates(
 
 
 def _clusters(classes: DataFrame) -> DataFrame:
-    """(id, cluster, block, blocks): classes reachable over shared bands, dealt into bounded blocks."""
+    """(id, cluster, n, part): classes reachable over shared bands; a cluster is named after its smallest id."""
     keys = classes.select("id", F.explode("keys").alias("key"), part("id").alias("part"))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"), parts_in_use()).where("n > 1")
     pairs = keys.join(for_each_part(shared), ["key", "part"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    members = stored(
-        connected_components(pairs).withColumnRenamed("node", "id").join(classes.select("id", "n", part("id").alias("part")), "id"), "members"
-    )
-    sizes = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int").alias("blocks"), parts_in_use()
-    )
-    return members.join(for_each_part(sizes), ["component", "part"]).select(
-        "id", F.col("component").alias("cluster"), F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "blocks"
-    )
+    nodes = connected_components(pairs).withColumnsRenamed({"node": "id", "component": "cluster"})
+    return stored(nodes.join(classes.select("id", "n", part("id").alias("part")), "id"), "members")
+
 
+def _blocks(members: Column) -> Column:
+    """Aggregate: blocks of bounded size for the rows where ``members`` holds."""
+    rows, shingles = F.count_if(members), F.sum(F.when(members, F.col("n")).otherwise(0))
+    return F.greatest(F.ceil(rows / TILE_ROWS), F.ceil(shingles / TILE_SHINGLES)).cast("int")
 
-def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+
+def _up_to(blocks: str) -> Column:
+    """0 .. ``blocks`` - 1."""
+    return F.filter(F.sequence(F.lit(0), F.col(blocks)), lambda k: k < F.col(blocks))
+
+
+def _links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Verified links (a, b) that connect what the full sets connect; a tree's worth per tile."""
+    block = lambda blocks: F.pmod(F.xxhash64("id"), F.greatest(F.col(blocks), F.lit(1))).cast("int")
+    tile = lambda i, j: F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"))
+    sizes = members.groupBy("cluster").agg(_blocks(F.lit(True)).alias("blocks"), parts_in_use())
+    dealt = members.join(for_each_part(sizes), ["cluster", "part"])
+    # The first document joins every block of its cluster.
+    own = F.when(F.col("id") == F.col("cluster"), _up_to("blocks")).otherwise(F.array(block("blocks")))
+    near = stored(_compared(docs, dealt.select("id", "cluster", F.transform(own, lambda k: tile(k, k)).alias("tiles")), words, percent), "near")
+
+    settled = near.where("to_first").select(F.col("b").alias("id"), F.lit(False).alias("loose")).distinct()
+    rest = dealt.where("blocks > 1").drop("blocks").join(settled.hint("merge"), "id", "left")
+    rest = stored(rest.withColumn("loose", F.coalesce("loose", F.col("id") != F.col("cluster"))), "unsettled")
+    sizes = rest.groupBy("cluster").agg(_blocks(F.col("loose")).alias("open"), _blocks(~F.col("loose")).alias("done"), parts_in_use()).where("open > 0")
+    if sizes.isEmpty():
+        return near.select("a", "b")
+    # Unlinked documents meet each other and all that are linked; these do not meet again.
+    rest = rest.join(for_each_part(sizes), ["cluster", "part"])
+    among = F.transform(_up_to("open"), lambda k: tile(F.least(k, block("open")), F.greatest(k, block("open"))))
+    across = F.transform(_up_to("done"), lambda k: tile(block("open"), -1 - k))
+    back = F.transform(_up_to("open"), lambda k: tile(k, -1 - block("done")))
+    rest = rest.select("id", "cluster", F.when(F.col("loose"), F.concat(among, across)).otherwise(back).alias("tiles"))
+    return near.select("a", "b").unionAll(_compared(docs, rest, words, percent).select("a", "b"))
+
+
+def _compared(docs: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b, to_first) per tile: links that connect what is linked in it, and whether they lead to the cluster's first."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("id", "cluster", "block", "blocks")] + [pa.array(found, pa.binary())],
-                ["id", "cluster", "block", "blocks", "shingles"],
+                [batch.column(c) for c in ("id", "cluster", "tiles")] + [pa.array(found, pa.binary())], ["id", "cluster", "tiles", "shingles"]
             )
 
     # Clusters grow with the corpus, so they are never broadcast.
-    rows = docs.join(clusters.hint("merge"), "id").select("id", "cluster", "block", "blocks", "text")
-    rows = rows.mapInArrow(sets, "id long, cluster long, block int, blocks int, shingles binary")
-    # Every pair of blocks meets in one tile; a cluster of one block is a single tile.
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select(
-        "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "block", "shingles"
-    )
-    tiles = rows.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
+    rows = docs.join(placed.hint("merge"), "id").select("id", "cluster", "tiles", "text")
+    rows = rows.mapInArrow(sets, "id long, cluster long, tiles array<struct<i:int,j:int>>, shingles binary")
+    rows = rows.select("cluster", F.inline("tiles"), "id", "shingles")
+    tiles = rows.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j", "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, shingles in _tiles(batches):
+        for cluster, ids, shingles in _tiles(batches):
             a, b = linked(ids, shingles, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            # A link's first end is reached before its second.
+            reached = {cluster}
+            for x, y in zip(a, b):
+                if x in reached:
+                    reached.add(y)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([x in reached for x in a], pa.bool_())], ["a", "b", "to_first"])
 
-    return tiles.mapInArrow(compare, "a long, b long")
+    return tiles.mapInArrow(compare, "a long, b long, to_first boolean")
 
 
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Consecutive rows of one (cluster, i, j)."""
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[np.ndarray]]]:
+    """Cluster, ids and sets of consecutive rows of one (cluster, i, j)."""
     key, ids, shingles = None, [], []
     for batch in batches:
         columns = [batch.column(c).to_pylist() for c in ("cluster", "i", "j", "id", "shingles")]
         for cluster, i, j, doc, data in zip(*columns):
             if (cluster, i, j) != key:
                 if len(ids) > 1:
-                    yield ids, shingles
+                    yield key[0], ids, shingles
                 key, ids, shingles = (cluster, i, j), [], []
             ids.append(doc)
             shingles.append(np.frombuffer(data, np.uint64))
     if len(ids) > 1:
-        yield ids, shingles
+        yield key[0], ids, shingles
 
 
 def linked(ids: list[int], shingles: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]:

@@ -55,7 +55,20 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert got == {**dict.fromkeys(range(31), 0), **dict.fromkeys(range(100, 160), 100), 200: 200, 201: 200}
 
 
-def test_near_duplicates_equal_brute_force(docs, texts):
+def test_chains_and_copies_in_clusters_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("sluice.llm.near_duplicates.TILE_ROWS", 4)
+    words = [f"w{i}" for i in range(400)]
+    # Neighbours of the chain are alike, its ends are not; the others are near or exact copies of document 100.
+    rows = [(i, " ".join(words[3 * i : 3 * i + 100])) for i in range(40)]
+    rows += [(100 + i, " ".join(["x", *words[200:390], f"y{i // 2}"])) for i in range(30)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85).collect()}
+    assert got == {i: 0 if i < 100 else 100 for i, _ in rows}
+
+
+@pytest.mark.parametrize("tile_rows", [512, 2])
+def test_near_duplicates_equal_brute_force(docs, texts, monkeypatch, tile_rows):
+    monkeypatch.setattr("sluice.llm.near_duplicates.TILE_ROWS", tile_rows)
+
     def shingles(text):
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(w[i : i + 3]) for i in range(len(w) - 2)} if len(w) > 2 else {tuple(w)} - {()}
