@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from sluice.llm.contamination import Passages, contaminated_passages, without_passages
 from sluice.llm.frames import Scratch, connected_components
-from sluice.llm.languages import fit, languages
+from sluice.llm.languages import document_languages, fit, languages
 from sluice.llm.near_duplicates import near_duplicates
-from sluice.llm.quality import quality_scores
+from sluice.llm.quality import document_quality, quality_scores
 from sluice.llm.repeated_text import _earlier_passages, _earlier_single_passages, remove_repeats, segments
 from sluice.llm.suffixes import suffix_order
 from sluice.llm.tokens import Transducer, encode_and_decode
@@ -294,3 +295,10 @@ def test_empty_tables(spark, docs):
         languages(none, model), encode_and_decode(none, VOCABULARY),
     ):
         assert found.count() == 0
+
+
+def test_held_out_documents_follow_their_id(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for query, parts, rest in ((document_quality, 3, 1), (document_languages, 4, 2)):
+        rows = query(spark, folder).select("doc_id", "held_out").collect()
+        assert rows and all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % parts == rest) for r in rows)
