@@ -115,7 +115,8 @@ def _clusters(classes: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"), parts_in_use()).where("n > 1")
     pairs = keys.join(for_each_part(shared), ["key", "part"]).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     nodes = connected_components(pairs).withColumnsRenamed({"node": "id", "component": "cluster"})
-    return stored(nodes.join(classes.select("id", "n", part("id").alias("part")), "id"), "members")
+    sizes = classes.groupBy("id").agg(F.sum("n").alias("n"))
+    return stored(nodes.join(sizes, "id").withColumn("part", part("id")), "members")
 
 
 def _blocks(members: Column) -> Column:
@@ -135,9 +136,12 @@ def _links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Dat
     tile = lambda i, j: F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"))
     sizes = members.groupBy("cluster").agg(_blocks(F.lit(True)).alias("blocks"), parts_in_use())
     dealt = members.join(for_each_part(sizes), ["cluster", "part"])
+    # The whole corpus is shuffled once, to pick the texts that have anything to meet.  Clusters grow with
+    # the corpus, so they are never broadcast.
+    texts = stored(docs.join(dealt.select("id", "cluster", "blocks").hint("merge"), "id"), "texts")
     # The first document joins every block of its cluster.
     own = F.when(F.col("id") == F.col("cluster"), _up_to("blocks")).otherwise(F.array(block("blocks")))
-    near = stored(_compared(docs, dealt.select("id", "cluster", F.transform(own, lambda k: tile(k, k)).alias("tiles")), words, percent), "near")
+    near = stored(_compared(texts.select("id", "cluster", F.transform(own, lambda k: tile(k, k)).alias("tiles"), "text"), words, percent), "near")
 
     settled = near.where("to_first").select(F.col("b").alias("id"), F.lit(False).alias("loose")).distinct()
     rest = dealt.where("blocks > 1").drop("blocks").join(settled.hint("merge"), "id", "left")
@@ -151,11 +155,15 @@ def _links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> Dat
     across = F.transform(_up_to("done"), lambda k: tile(block("open"), -1 - k))
     back = F.transform(_up_to("open"), lambda k: tile(k, -1 - block("done")))
     rest = rest.select("id", "cluster", F.when(F.col("loose"), F.concat(among, across)).otherwise(back).alias("tiles"))
-    return near.select("a", "b").unionAll(_compared(docs, rest, words, percent).select("a", "b"))
+    rest = texts.where("blocks > 1").select("id", "text").join(rest.hint("merge"), "id")
+    return near.select("a", "b").unionAll(_compared(rest, words, percent).select("a", "b"))
 
 
-def _compared(docs: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
-    """(a, b, to_first) per tile: links that connect what is linked in it, and whether they lead to the cluster's first."""
+def _compared(placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b, to_first) per tile: links that connect what is linked in it, and whether they lead to the cluster's first.
+
+    ``placed`` holds (id, cluster, tiles, text).
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,9 +172,7 @@ def _compared(docs: DataFrame, placed: DataFrame, words: int, percent: int) -> D
                 [batch.column(c) for c in ("id", "cluster", "tiles")] + [pa.array(found, pa.binary())], ["id", "cluster", "tiles", "shingles"]
             )
 
-    # Clusters grow with the corpus, so they are never broadcast.
-    rows = docs.join(placed.hint("merge"), "id").select("id", "cluster", "tiles", "text")
-    rows = rows.mapInArrow(sets, "id long, cluster long, tiles array<struct<i:int,j:int>>, shingles binary")
+    rows = placed.select("id", "cluster", "tiles", "text").mapInArrow(sets, "id long, cluster long, tiles array<struct<i:int,j:int>>, shingles binary")
     rows = rows.select("cluster", F.inline("tiles"), "id", "shingles")
     tiles = rows.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j", "id")
 

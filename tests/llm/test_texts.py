@@ -66,6 +66,22 @@ def test_chains_and_copies_in_clusters_of_many_blocks(spark, monkeypatch):
     assert got == {i: 0 if i < 100 else 100 for i, _ in rows}
 
 
+def test_near_duplicates_read_the_corpus_twice_even_with_large_clusters(spark, monkeypatch):
+    monkeypatch.setattr("sluice.llm.near_duplicates.TILE_ROWS", 4)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[3 * i : 3 * i + 100])) for i in range(40)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates(docs.mapInArrow(counted, docs.schema), words=3, percent=85).collect()} == {0}
+    assert read.value == 2 * len(rows)
+
+
 @pytest.mark.parametrize("tile_rows", [512, 2])
 def test_near_duplicates_equal_brute_force(docs, texts, monkeypatch, tile_rows):
     monkeypatch.setattr("sluice.llm.near_duplicates.TILE_ROWS", tile_rows)
