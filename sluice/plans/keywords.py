Keyword scores: split every text into words once

Symptom: document_keyword_scores read the documents four times and split every text into words three times, for the word frequencies, the common words and the rare ones.
Evidence: Over 0.51 GB of documents the three stages that split texts took 902 task seconds, and the query read 12,555,072 rows, most of them word frequencies read four times.
Fix: Store each document's word counts once and let all later steps read those. Word frequencies are stored apart for common and rare words, so each join reads only its own.
Effect: at 1 GB of input CPU 2043 -> 1354 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.89 GB, longest task 51 -> 54 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 10689 -> 6747 s, shuffle 14.58 -> 14.58 GB, spill 0.00 -> 0.00 GB, read 23.92 -> 23.55 GB, longest task 78 -> 69 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 629 -> 431 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.79 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -14,33 +14,43 @@ from sluice.session import fresh_dir
 COMMON = 4096
 
 
-def document_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, word, n, words)`` per document and distinct word: its count, and that of all words.
+def document_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, words, distinct, counts)`` per document: how many words and distinct words it has, and each one's count.
 
     Words are counted inside each row, without a shuffle.
     """
     tokens = docs.select(id_col, unicode_words(text_col).alias("tokens"))
     counted = line_token_counts(tokens, "tokens", "counts")
-    terms = counted.select(id_col, F.size("tokens").alias("words"), F.inline_outer("counts")).where("token IS NOT NULL")
+    return counted.select(id_col, F.size("tokens").alias("words"), F.size("counts").alias("distinct"), "counts")
+
+
+def document_terms(counted: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``(id, word, n, words)`` per document of :func:`document_words` and distinct word: its count, and that of all words."""
+    terms = counted.select(id_col, "words", F.inline("counts"))
     return terms.select(id_col, F.col("token").alias("word"), F.col("n").cast("long").alias("n"), "words")
 
 
 def keyword_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, word, n, docs, score)``: score = n / words of the document * ln(documents / documents with the word).
 
-    Each row is a document of its own; rows without words (or text) do not count.  A common word occurs in
-    too many rows for one task, but fewer than COMMON words can be that common, so these are broadcast; the
-    others are joined by word.
+    Each row is a document of its own; rows without words (or text) do not count.  Texts are split into words
+    once: the counts are stored, and all that follows reads those.  A common word occurs in too many rows for
+    one task, but fewer than COMMON words can be that common, so these are broadcast; the others are joined by
+    word.
     """
     spark = docs.sparkSession
-    terms = document_terms(docs, id_col, text_col)
+    stored = fresh_dir(spark, "document-words")
+    document_words(docs, id_col, text_col).write.parquet(stored)
+    counted = spark.read.parquet(stored)
+    terms = document_terms(counted, id_col)
+    total, pairs = counted.where("words > 0").agg(F.count(F.lit(1)), F.sum("distinct")).first()
     stored = fresh_dir(spark, "document-frequencies")
-    terms.groupBy("word").agg(F.count(F.lit(1)).alias("docs")).write.parquet(stored)
-    frequencies = spark.read.parquet(stored)
-    pairs = frequencies.agg(F.sum("docs")).first()[0] or 0
-    total = docs.where(F.col(text_col).rlike(r"\p{L}")).count()
-    is_common = F.col("docs") * COMMON > pairs
-    common, rare = F.broadcast(frequencies.where(is_common)), frequencies.where(~is_common)
+    frequencies = terms.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    is_common = F.col("docs") * COMMON > (pairs or 0)
+    frequencies.withColumn("common", is_common).write.partitionBy("common").parquet(stored)
+    frequencies = spark.read.schema("word string, docs long, common boolean").parquet(stored)
+    common = F.broadcast(frequencies.where("common").drop("common"))
+    rare = frequencies.where("NOT common").drop("common")
     rare_terms = terms.join(common.select("word"), "word", "left_anti").join(rare.hint("merge"), "word")
     scored = terms.join(common, "word").unionByName(rare_terms)
     score = F.col("n") / F.col("words") * F.log(F.lit(float(total)) / F.col("docs"))

@@ -62,6 +62,27 @@ def test_a_word_of_every_document_is_not_shuffled_to_one_task(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
 
 
+def test_keyword_scores_split_every_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i: int) -> str:
+        read.add(1)
+        return "all " + "abcdefghij"[i % 10] * (i % 7)
+
+    docs = spark.range(60).select("id", text("id").alias("text"))
+    assert K.keyword_scores(docs, "id").count() == 60 + sum(i % 7 > 0 for i in range(60))
+    assert read.value == 60
+
+
+def test_keyword_scores_take_repeated_and_missing_ids_as_documents(spark):
+    rows = [(1, "a b a"), (1, "a b a"), (None, "a c"), (None, None), (2, "")]
+    got = K.keyword_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    b, c = pytest.approx(math.log(3 / 2) / 3), pytest.approx(math.log(3) / 2)
+    want = [(1, "a", 2, 3, 0.0), (1, "a", 2, 3, 0.0), (1, "b", 1, 2, b), (1, "b", 1, 2, b), (None, "a", 1, 3, 0.0), (None, "c", 1, 1, c)]
+    assert sorted(map(tuple, got), key=lambda r: (r[0] is None, r[1])) == want
+
+
 # Made-up log entries: late, repeated at once and much later, without instance, with odd severities.
 def entry(i: int, time: str, severity: str | None, instance: str | None) -> tuple:
     at = datetime.fromisoformat(f"2024-05-01T{time}+00:00")
